@@ -21,7 +21,8 @@ def build_session(master: str = "local[*]", app: str = "visionlab",
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.sql.execution.arrow.pyspark.enabled", "true")
          .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
-         .config("spark.ui.enabled", "false"))
+         .config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in (extra or {}).items():
@@ -52,3 +53,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df
+
+
+WORK_DIR_KEY = "spark.visionlab.workDir"
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh output folder for a job that writes files.
+
+    The base is the folder named by ``spark.visionlab.workDir`` or, failing
+    that, the shared checkpoint folder; each call gets its own sub-folder so
+    concurrent or repeated jobs never overwrite each other. Only a local
+    session without either setting falls back to a new temporary folder.
+    """
+    import tempfile
+    import uuid
+
+    base = spark.conf.get(WORK_DIR_KEY, None) or checkpoint_dir(spark)
+    if base:
+        return f"{base.rstrip('/')}/visionlab-{name}-{uuid.uuid4().hex[:12]}"
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix=f"visionlab-{name}-")
+    raise RuntimeError(f"set {WORK_DIR_KEY} or spark.checkpoint.dir to a shared folder")
