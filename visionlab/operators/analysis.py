@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.names import PRESETS, clean_level, clean_model
+from ..sources.matrices import READ_CONFUSION_MATRICES_SQL
 from .ranking import global_positions
 
 FACTORS = ("model", "experiment", "augmentation")
@@ -165,6 +166,17 @@ def findings(runs: DataFrame) -> DataFrame:
     return run_rows.unionByName(_best_worst_from_levels(levels))
 
 
+def extreme_run_confusion(runs: DataFrame, matrix_cells: DataFrame) -> DataFrame:
+    """Stored matrix cells of the best and worst run; runs without a file give no rows.
+
+    Files are matched by run id, never by the stored path text. The two
+    extreme runs are a table of at most two rows, so it is broadcast.
+    """
+    ext = best_worst_run(runs).select("kind", "run_id")
+    return (matrix_cells.join(F.broadcast(ext), "run_id")
+            .select("kind", "run_id", "true_class", "predicted_class", "n"))
+
+
 def approx_accuracy_quantiles(runs: DataFrame, probs=(0.1, 0.5, 0.9),
                               accuracy: int = 10000) -> DataFrame:
     """Approximate accuracy quantiles per (scenario, preset).
@@ -289,3 +301,13 @@ UNION ALL
 SELECT p.factor, p.kind, p.level, o.test_accuracy, o.test_macro_f1
 FROM picked p JOIN ok o ON o.factor = p.factor AND o.level = p.level
 """
+
+EXTREME_RUN_CONFUSION_SQL = "WITH " + PREPARED_RUNS_SQL + """,
+ok AS (SELECT * FROM prepared WHERE test_accuracy IS NOT NULL),
+picked AS (
+  SELECT 'best' AS kind, arg_min(run_id, (-test_accuracy, run_id)) AS run_id FROM ok
+  UNION ALL SELECT 'worst', arg_min(run_id, (test_accuracy, run_id)) FROM ok
+),
+cells AS (""" + READ_CONFUSION_MATRICES_SQL + """)
+SELECT p.kind, c.run_id, c.true_class, c.predicted_class, c.n FROM picked p JOIN cells c USING (run_id)
+"""
