@@ -37,18 +37,21 @@ def labelled_features(features: DataFrame) -> tuple[DataFrame, list[str]]:
 class ScenarioFits:
     """Classifier heads of the scenarios, fitted once each and scored on the test rows."""
 
+    CONCURRENT_FITS = 4
+
     def __init__(self, features: DataFrame, experiments, max_iter: int = MAX_ITER, seed: int = SEED):
         labelled, self.names = labelled_features(features)
         self.k = len(self.names)
         self.membership = datasets.scenario_membership(
             labelled, seed, extra_cols=("label", "embedding")).persist(StorageLevel.MEMORY_AND_DISK)
+        self.membership.count()  # materialise once before the fits read it concurrently
         exps = sorted(set(experiments))
 
         def fit(e):
             train = self.membership.filter((F.col("experiment") == e) & (F.col("role") == "train"))
             return e, classifier.fit_softmax(train, self.k, max_iter)
 
-        with ThreadPoolExecutor(max_workers=max(1, min(4, len(exps)))) as pool:
+        with ThreadPoolExecutor(max_workers=self.CONCURRENT_FITS) as pool:
             fitted = dict(pool.map(fit, exps))
         self.models = {e: m for e, (m, _) in fitted.items()}
         self.seconds = {e: s for e, (_, s) in fitted.items()}
