@@ -161,18 +161,24 @@ def score_runs(predictions: DataFrame, keys=RUN) -> DataFrame:
     """Every run of a prediction log scored at once.
 
     n_scored, n_correct, test_accuracy, test_macro_f1, and n_dropped = input
-    rows not used (repeated scores and null predictions).
+    rows not used (repeated scores and null predictions). The log is reduced
+    once; every figure then comes from one small per-run cell table (a kept
+    null prediction is a cell of its own), whose exchange the two branches
+    share.
     """
     ks = _keys(keys)
     reduced = reduce_predictions(predictions, ks)
-    scored = reduced.filter(F.col("prediction").isNotNull())
-    counts = (reduced.groupBy(*ks)
-              .agg(F.sum("n_input").alias("n_input"),
-                   F.count("prediction").alias("n_scored"),
-                   F.count_if(F.col("prediction") == F.col("label")).alias("n_correct")))
-    f1 = macro_f1_from_cells(pair_cells(scored, ks), ks)
+    cells = reduced.groupBy(*ks, "label", "prediction").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("n_input").alias("n_input"))
+    scored = F.col("prediction").isNotNull()
+    counts = cells.groupBy(*ks).agg(
+        F.sum("n_input").alias("n_input"),
+        F.sum(F.when(scored, F.col("n")).otherwise(F.lit(0))).alias("n_scored"),
+        F.sum(F.when(F.col("prediction") == F.col("label"), F.col("n")).otherwise(F.lit(0))).alias("n_correct"))
+    f1 = macro_f1_from_cells(cells.filter(scored).select(*ks, "label", "prediction", "n"), ks)
     return (counts.join(f1, ks, "left")
-            .select(*ks, "n_scored", "n_correct",
+            .select(*ks, F.col("n_scored").cast("bigint").alias("n_scored"),
+                    F.col("n_correct").cast("bigint").alias("n_correct"),
                     F.try_divide(F.col("n_correct").cast("double"), F.col("n_scored")).alias("test_accuracy"),
                     "test_macro_f1",
                     (F.col("n_input") - F.col("n_scored")).cast("bigint").alias("n_dropped")))

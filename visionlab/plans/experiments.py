@@ -109,8 +109,8 @@ def extract_features(spark: SparkSession, folder: str, backbone: str = "pooled_r
 
     samples = image_files.scan_labeled_images(read_table(spark, folder, "image_files"),
                                               image_files.DEFAULT_ROOT, keep_content=True)
-    decoded = image_files.decode_images(samples, mode="flag").filter("ok").drop("ok")
-    tensors = images.apply_steps(decoded, ["resize", "tensor", "normalize"], ["sample_id"], 224)
+    tensors = images.apply_steps(images.spread(samples), ["decode", "resize", "tensor", "normalize"],
+                                 ["sample_id"], 224)
     return classifier.extract_features(tensors, backbone, size=224)
 
 

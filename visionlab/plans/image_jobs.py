@@ -18,12 +18,17 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "image_files")
 
 
-def _decoded(spark: SparkSession, folder: str, splits=None) -> DataFrame:
-    """Decodable images of the tree; undecodable files are skipped."""
+def _encoded(spark: SparkSession, folder: str, splits=None) -> DataFrame:
+    """Image files of the tree with their bytes, spread over the cores."""
     samples = files.scan_labeled_images(_files(spark, folder), ROOT, keep_content=True)
     if splits:
         samples = samples.filter(F.col("split").isin(*splits))
-    return files.decode_images(samples, mode="flag").filter("ok").drop("ok")
+    return images.spread(samples)
+
+
+def _decoded(spark: SparkSession, folder: str, splits=None) -> DataFrame:
+    """Decodable images of the tree; undecodable files are skipped."""
+    return files.decode_images(_encoded(spark, folder, splits), mode="flag").filter("ok").drop("ok")
 
 
 def filter_image_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,42 +82,55 @@ def build_training_sets(spark: SparkSession, folder: str, seed: int = 42) -> Dat
 
 def flip_images(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded horizontal flips of every decodable image (epoch 1)."""
-    return images.flip_images(_decoded(spark, folder))
+    x = images.flip_params(_encoded(spark, folder).withColumn("epoch", F.lit(1)))
+    return images.apply_steps(x, ["decode", "flip"], ["sample_id", "flipped"]).select(
+        "sample_id", "flipped", "height", "width", "data")
 
 
 def rotate_images(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded rotations of every decodable image (epoch 1)."""
-    return images.rotate_images(_decoded(spark, folder))
+    x = images.rotate_params(_encoded(spark, folder).withColumn("epoch", F.lit(1)))
+    return images.apply_steps(x, ["decode", "rotate"], ["sample_id", "angle"]).select(
+        "sample_id", "angle", "height", "width", "data")
 
 
 def jitter_colors(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded colour jitter of every decodable image (epoch 1)."""
-    return images.jitter_colors(_decoded(spark, folder))
+    x = images.jitter_params(_encoded(spark, folder).withColumn("epoch", F.lit(1)))
+    keep = ["sample_id", "brightness", "contrast", "saturation", "hue"]
+    return images.apply_steps(x, ["decode", "jitter"], keep).select(*keep, "data")
 
 
 def blur_images(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded Gaussian blur of every decodable image (epoch 1)."""
-    return images.blur_images(_decoded(spark, folder))
+    x = images.blur_params(_encoded(spark, folder).withColumn("epoch", F.lit(1)))
+    return images.apply_steps(x, ["decode", "blur"], ["sample_id", "sigma"]).select(
+        "sample_id", "sigma", "height", "width", "data")
 
 
 def grayscale_images(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded random grayscale of every decodable image (epoch 1)."""
-    return images.grayscale_images(_decoded(spark, folder))
+    x = images.gray_params(_encoded(spark, folder).withColumn("epoch", F.lit(1)))
+    return images.apply_steps(x, ["decode", "gray"], ["sample_id", "gray"]).select(
+        "sample_id", "gray", "height", "width", "data")
 
 
 def resize_images(spark: SparkSession, folder: str) -> DataFrame:
     """Every decodable image resized to 224 x 224."""
-    return images.resize_images(_decoded(spark, folder), 224)
+    return images.apply_steps(_encoded(spark, folder), ["decode", "resize"], ["sample_id"], 224).select(
+        "sample_id", "height", "width", "data")
 
 
 def images_to_tensors(spark: SparkSession, folder: str) -> DataFrame:
     """Every decodable image as a channel-first [0, 1] tensor at its own size."""
-    return images.images_to_tensors(_decoded(spark, folder))
+    return images.apply_steps(_encoded(spark, folder), ["decode", "tensor"]).select(
+        "sample_id", "height", "width", "values")
 
 
 def normalize_tensors(spark: SparkSession, folder: str) -> DataFrame:
     """Every decodable image as a normalised tensor."""
-    return images.normalize_tensors(_decoded(spark, folder))
+    return images.apply_steps(_encoded(spark, folder), ["decode", "tensor", "normalize"]).select(
+        "sample_id", "height", "width", "values")
 
 
 def erase_patches(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +140,7 @@ def erase_patches(spark: SparkSession, folder: str) -> DataFrame:
 
 def augment_images(spark: SparkSession, folder: str, preset: str = "A2", epochs: int = 2) -> DataFrame:
     """Preset A2 on the real training images for two epochs, plain chain on test images."""
-    decoded = _decoded(spark, folder, splits=(REAL, TEST))
-    with_role = decoded.withColumn(
-        "role", F.when(F.split(F.col("sample_id"), "/")[0] == TEST, F.lit("test")).otherwise(F.lit("train")))
+    encoded = _encoded(spark, folder, splits=(REAL, TEST))
+    with_role = encoded.withColumn(
+        "role", F.when(F.col("split") == TEST, F.lit("test")).otherwise(F.lit("train")))
     return images.augment_images(with_role, preset, epochs)
