@@ -242,6 +242,19 @@ def scenario_class_counts(membership: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("n_rows") / total)
 
 
+def scenario_class_balance(membership: DataFrame) -> DataFrame:
+    """Per scenario's training rows: classes present, smallest and largest class share.
+
+    Shows how far the unstratified E4 sample drifts from the class balance of
+    the synthetic split it is drawn from.
+    """
+    counts = scenario_class_counts(membership.filter(F.col("role") == "train"))
+    return counts.groupBy("experiment").agg(
+        F.count(F.lit(1)).alias("n_classes"), F.sum("n_rows").alias("n_rows"),
+        F.min("share").alias("min_share"), F.max("share").alias("max_share"),
+        (F.max("share") / F.min("share")).alias("imbalance"))
+
+
 # ------------------------------------------------- DuckDB statements of the same results
 
 ENCODE_LABELS_SQL = """
@@ -339,3 +352,9 @@ WITH m AS (""" + BUILD_SCENARIOS_SQL + """),
 c AS (SELECT experiment, role, class_name, count(*)::BIGINT AS n_rows FROM m GROUP BY ALL)
 SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY experiment, role) AS share FROM c
 """
+
+SCENARIO_CLASS_BALANCE_SQL = "WITH c AS (" + SCENARIO_CLASS_COUNTS_SQL + """)
+SELECT experiment, count(*)::BIGINT AS n_classes, sum(n_rows)::BIGINT AS n_rows, min(share) AS min_share,
+       max(share) AS max_share, max(share) / min(share) AS imbalance
+FROM c WHERE role = 'train' GROUP BY experiment
+"""

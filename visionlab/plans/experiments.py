@@ -260,3 +260,19 @@ def analyze_results(spark: SparkSession, folder: str, out: str | None = None) ->
     analysis.extreme_run_confusion(runs, cells).write.mode("overwrite").parquet(f"{out}/extreme_matrices")
     analysis.findings(runs).write.mode("overwrite").parquet(f"{out}/findings")
     return spark.read.parquet(f"{out}/findings")
+
+
+# ------------------------------------------------- DuckDB statements of the same results
+
+TRAIN_TIME_SUMMARY_SQL = "WITH " + analysis.PREPARED_RUNS_SQL + """,
+m AS (""" + datasets.BUILD_SCENARIOS_SQL + """),
+sizes AS (SELECT experiment, count(*) AS n_train FROM m WHERE role = 'train' GROUP BY experiment),
+agg AS (
+  SELECT model, experiment, count(*)::BIGINT AS n_runs, avg(train_time_sec) AS mean_train_time_sec,
+         avg(epochs) AS mean_epochs
+  FROM prepared WHERE model IS NOT NULL AND experiment IS NOT NULL GROUP BY model, experiment
+)
+SELECT a.model, a.experiment, a.n_runs, a.mean_train_time_sec, a.mean_epochs,
+       s.n_train * a.mean_epochs / a.mean_train_time_sec AS throughput
+FROM agg a LEFT JOIN sizes s USING (experiment)
+"""

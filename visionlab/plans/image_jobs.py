@@ -59,7 +59,7 @@ def validate_image_catalog(spark: SparkSession, folder: str, out: str | None = N
     ``<out>/samples`` (Parquet); the returned frame reads both back.
     """
     out = out or work_folder(spark, "catalog")
-    catalog = files.validate_image_catalog(_files(spark, folder), ROOT)
+    catalog = files.validate_image_catalog(images.spread(_files(spark, folder), "file_id"), ROOT)
     catalog.write.mode("overwrite").partitionBy("status").parquet(f"{out}/catalog")
     stored = spark.read.parquet(f"{out}/catalog")
     stored.filter(F.col("status") == "rejected").write.mode("overwrite").parquet(f"{out}/quarantine")

@@ -7,6 +7,7 @@ folder below the session's work folder (see ``session.work_folder``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import analysis, metrics
 from ..operators.datasets import class_names
@@ -81,3 +82,31 @@ def write_run_records(spark: SparkSession, folder: str, out: str | None = None)
     grid = metrics.confusion_from_cells(cells, len(names))
     records = matrices.run_records(grid, names, scores)
     return matrices.write_run_records(records, out or work_folder(spark, "records"))
+
+
+def reconcile_run_scores(spark: SparkSession, folder: str, tolerance: float = 1e-9) -> DataFrame:
+    """Recorded accuracy and macro-F1 of each run next to those recomputed from its matrix file.
+
+    Runs without a stored matrix are left out; ``agrees`` is false when either
+    metric differs by more than ``tolerance`` or is missing on one side.
+    """
+    runs = analysis.prepare_runs(_runs(spark, folder)).select("run_id", "test_accuracy", "test_macro_f1")
+    stored = matrices.metrics_from_matrix_cells(_matrix_cells(spark, folder))
+    joined = runs.join(stored, "run_id")
+    d_acc = F.abs(F.col("test_accuracy") - F.col("accuracy"))
+    d_f1 = F.abs(F.col("test_macro_f1") - F.col("macro_f1"))
+    return joined.select(
+        "run_id", "test_accuracy", "test_macro_f1",
+        F.col("accuracy").alias("matrix_accuracy"), F.col("macro_f1").alias("matrix_macro_f1"),
+        d_acc.alias("accuracy_diff"), d_f1.alias("macro_f1_diff"),
+        F.coalesce((d_acc <= tolerance) & (d_f1 <= tolerance), F.lit(False)).alias("agrees"))
+
+
+RECONCILE_RUN_SCORES_SQL = "WITH " + analysis.PREPARED_RUNS_SQL + """,
+m AS (""" + matrices.METRICS_FROM_MATRIX_FILES_SQL + """)
+SELECT p.run_id, p.test_accuracy, p.test_macro_f1, m.accuracy AS matrix_accuracy, m.macro_f1 AS matrix_macro_f1,
+       abs(p.test_accuracy - m.accuracy) AS accuracy_diff, abs(p.test_macro_f1 - m.macro_f1) AS macro_f1_diff,
+       coalesce(abs(p.test_accuracy - m.accuracy) <= 1e-9 AND abs(p.test_macro_f1 - m.macro_f1) <= 1e-9, false)
+         AS agrees
+FROM prepared p JOIN m USING (run_id)
+"""

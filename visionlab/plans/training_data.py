@@ -77,3 +77,8 @@ def pending_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Planned runs that have no finished row yet."""
     return grid.pending_runs(grid.experiment_grid(read_table(spark, folder, "experiment_plan")),
                              read_table(spark, folder, "run_results"))
+
+
+def scenario_class_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Smallest and largest class share of each scenario's training rows."""
+    return datasets.scenario_class_balance(datasets.build_scenarios(_features(spark, folder)))
