@@ -59,6 +59,16 @@ def prepare_runs(runs: DataFrame) -> DataFrame:
     return out
 
 
+def stable_mean(col: str):
+    """Mean rounded to 12 places.
+
+    A double sum depends on the order partial sums are combined in, which
+    changes with partitioning; rounding far below the metrics' own precision
+    makes the reported mean identical on any cluster size.
+    """
+    return F.round(F.avg(col), 12)
+
+
 def factor_levels(prepared: DataFrame, factors=FACTORS) -> DataFrame:
     """One row per (factor, non-null level): n_runs and mean metrics."""
     long = prepared.unpivot(ids=list(METRICS), values=list(factors),
@@ -66,8 +76,8 @@ def factor_levels(prepared: DataFrame, factors=FACTORS) -> DataFrame:
     return (long.filter(F.col("level").isNotNull())
             .groupBy("factor", "level")
             .agg(F.count(F.lit(1)).alias("n_runs"),
-                 F.avg("test_accuracy").alias("test_accuracy"),
-                 F.avg("test_macro_f1").alias("test_macro_f1")))
+                 stable_mean("test_accuracy").alias("test_accuracy"),
+                 stable_mean("test_macro_f1").alias("test_macro_f1")))
 
 
 def factor_summary(runs: DataFrame) -> DataFrame:
@@ -91,7 +101,7 @@ def grouped_means(runs: DataFrame, group_cols=("model", "experiment"),
     prepared = prepare_runs(runs)
     label = F.concat_ws(" | ", *[F.coalesce(F.col(c).cast("string"), F.lit("nan")) for c in g])
     return (prepared.groupBy(*g)
-            .agg(F.count(F.lit(1)).alias("n_runs"), F.avg(metric).alias("mean"))
+            .agg(F.count(F.lit(1)).alias("n_runs"), stable_mean(metric).alias("mean"))
             .select(*g, label.alias("label"), "n_runs", "mean")
             .orderBy(F.desc_nulls_last("mean")))
 
@@ -105,7 +115,7 @@ def pivot_means(runs: DataFrame, presets=PRESETS) -> DataFrame:
                 .filter(F.col("experiment").isNotNull() & F.col("augmentation").isNotNull()))
     long = prepared.unpivot(ids=["experiment", "augmentation"], values=list(METRICS),
                             variableColumnName="metric", valueColumnName="value")
-    wide = long.groupBy("metric", "experiment").pivot("augmentation", list(presets)).agg(F.avg("value"))
+    wide = long.groupBy("metric", "experiment").pivot("augmentation", list(presets)).agg(stable_mean("value"))
     filled = F.greatest(*[F.col(p).isNotNull() for p in presets])
     return wide.filter(filled).select("metric", "experiment", *presets)
 
@@ -219,8 +229,8 @@ prepared AS (
   FROM latest
 ),
 levels AS (
-  SELECT factor, level, count(*)::BIGINT AS n_runs, avg(test_accuracy) AS test_accuracy,
-         avg(test_macro_f1) AS test_macro_f1 FROM (
+  SELECT factor, level, count(*)::BIGINT AS n_runs, round(avg(test_accuracy), 12) AS test_accuracy,
+         round(avg(test_macro_f1), 12) AS test_macro_f1 FROM (
     SELECT 'model' AS factor, model AS level, test_accuracy, test_macro_f1 FROM prepared
     UNION ALL SELECT 'experiment', experiment, test_accuracy, test_macro_f1 FROM prepared
     UNION ALL SELECT 'augmentation', augmentation, test_accuracy, test_macro_f1 FROM prepared)
@@ -237,7 +247,7 @@ FROM levels
 
 GROUPED_MEANS_SQL = "WITH " + PREPARED_RUNS_SQL + """
 SELECT model, experiment, coalesce(model, 'nan') || ' | ' || coalesce(experiment, 'nan') AS label,
-       count(*)::BIGINT AS n_runs, avg(test_accuracy) AS mean
+       count(*)::BIGINT AS n_runs, round(avg(test_accuracy), 12) AS mean
 FROM prepared GROUP BY model, experiment
 """
 
@@ -248,8 +258,8 @@ long AS (
 )
 SELECT * FROM (
   SELECT metric, experiment,
-         avg(v) FILTER (WHERE augmentation = 'A1') AS A1, avg(v) FILTER (WHERE augmentation = 'A2') AS A2,
-         avg(v) FILTER (WHERE augmentation = 'A3') AS A3, avg(v) FILTER (WHERE augmentation = 'A4') AS A4
+         round(avg(v) FILTER (WHERE augmentation = 'A1'), 12) AS A1, round(avg(v) FILTER (WHERE augmentation = 'A2'), 12) AS A2,
+         round(avg(v) FILTER (WHERE augmentation = 'A3'), 12) AS A3, round(avg(v) FILTER (WHERE augmentation = 'A4'), 12) AS A4
   FROM long WHERE experiment IS NOT NULL AND augmentation IS NOT NULL GROUP BY metric, experiment)
 WHERE A1 IS NOT NULL OR A2 IS NOT NULL OR A3 IS NOT NULL OR A4 IS NOT NULL
 """

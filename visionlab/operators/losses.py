@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.logits import cross_entropy, predicted_label
-from .metrics import accuracy_from_cells, macro_f1_from_cells
+from .metrics import run_scores
 
 
 def _with_logits(test_logits: DataFrame) -> DataFrame:
@@ -26,21 +26,19 @@ def cross_entropy_losses(test_logits: DataFrame) -> DataFrame:
 
 
 def score_logit_runs(test_logits: DataFrame) -> DataFrame:
-    """n, accuracy, macro-F1 and mean loss per run, in one aggregation.
+    """n, accuracy, macro-F1 and mean loss per run, in one pass.
 
-    Each (label, prediction) cell carries its loss sum, so accuracy, F1 and
-    the mean loss all come from the same small cell table.
+    Every row with logits is scored; a vector without a maximum (no finite
+    entry) predicts -1, which is wrong for every label. The loss sum rides
+    along the per-class aggregate, so the logits are read and shuffled once.
     """
     rows = _with_logits(test_logits).select(
-        "run_id", "label", predicted_label("logits").alias("prediction"),
-        cross_entropy("logits", "label").alias("loss"))
-    cells = rows.groupBy("run_id", "label", "prediction").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("loss").alias("loss_sum"), F.count("loss").alias("loss_n"))
-    acc = accuracy_from_cells(cells)
-    loss = cells.groupBy("run_id").agg(
-        F.try_divide(F.sum("loss_sum"), F.sum("loss_n")).alias("mean_loss"))
-    return (acc.join(macro_f1_from_cells(cells), "run_id").join(loss, "run_id")
-            .select("run_id", "n", "test_accuracy", "test_macro_f1", "mean_loss"))
+        "run_id", "label", F.coalesce(predicted_label("logits"), F.lit(-1)).alias("prediction"),
+        F.lit(1).alias("n"), cross_entropy("logits", "label").alias("loss_sum"))
+    rows = rows.withColumn("loss_n", F.col("loss_sum").isNotNull().cast("bigint"))
+    scores = run_scores(rows, "run_id", {"loss_sum": "double", "loss_n": "bigint"})
+    return scores.select("run_id", F.col("n_scored").alias("n"), "test_accuracy", "test_macro_f1",
+                         F.try_divide(F.col("loss_sum"), F.col("loss_n")).alias("mean_loss"))
 
 
 def approx_loss_quantiles(test_logits: DataFrame, probs=(0.25, 0.5, 0.75, 0.95),
@@ -114,7 +112,7 @@ FROM (SELECT run_id, sample_id, label, logits::DOUBLE[] AS z FROM test_logits WH
 
 SCORE_LOGIT_RUNS_SQL = """
 WITH rows AS (
-  SELECT run_id, label, (list_position(logits, list_max(logits)) - 1)::INTEGER AS prediction,
+  SELECT run_id, label, coalesce((list_position(logits, list_max(logits)) - 1)::INTEGER, -1) AS prediction,
          list_max(z) + ln(list_sum(list_transform(z, lambda x: exp(x - list_max(z))))) - z[label + 1] AS loss
   FROM (SELECT *, logits::DOUBLE[] AS z FROM test_logits WHERE logits IS NOT NULL)
 ),

@@ -157,31 +157,58 @@ def per_class_report(predictions: DataFrame, keys=RUN) -> DataFrame:
     return per_class_from_cells(pair_cells(scored_pairs(predictions, keys), keys), keys)
 
 
+def run_scores(cells: DataFrame, keys=RUN, sums: dict[str, str] | None = None) -> DataFrame:
+    """Scored count, correct count, accuracy and macro-F1 per run in one pass.
+
+    ``cells`` holds (keys, label, prediction, n) rows, any mix of raw rows with
+    ``n = 1`` and pre-counted cells; a null prediction means "not scored" and
+    only adds to the ``sums`` columns (name -> SQL type), which are summed per
+    run. Every row is split into its label side and its prediction side, then
+    aggregated per (run, class) -- combined map-side, at most K + 1 rows per
+    run and partition -- and once more per run. No branch is joined back, so
+    the input is scanned and shuffled once.
+    """
+    ks = _keys(keys)
+    sums = dict(sums or {})
+    n = F.col("n").cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    scored = F.col("prediction").isNotNull()
+    n_scored = F.when(scored, n).otherwise(zero)
+    tp = F.when(F.col("label") == F.col("prediction"), n).otherwise(zero)
+    label_side = F.struct(F.when(scored, F.col("label")).alias("c"), n_scored.alias("support"),
+                          zero.alias("predicted"), tp.alias("tp"),
+                          *[F.col(c).cast(t).alias(c) for c, t in sums.items()])
+    prediction_side = F.struct(F.col("prediction").alias("c"), zero.alias("support"),
+                               n_scored.alias("predicted"), zero.alias("tp"),
+                               *[F.lit(None).cast(t).alias(c) for c, t in sums.items()])
+    per_class = (cells.select(*ks, F.explode(F.array(label_side, prediction_side)).alias("s"))
+                 .groupBy(*ks, F.col("s.c").alias("c"))
+                 .agg(F.sum("s.support").alias("support"), F.sum("s.predicted").alias("predicted"),
+                      F.sum("s.tp").alias("tp"), *[F.sum(f"s.{c}").alias(c) for c in sums]))
+    f1 = F.when(F.col("c").isNotNull(),
+                _ratio(2 * F.col("tp"), F.col("support") + F.col("predicted")))
+    per_run = per_class.groupBy(*ks).agg(
+        F.sum("support").cast("bigint").alias("n_scored"), F.sum("tp").cast("bigint").alias("n_correct"),
+        F.count(f1).cast("int").alias("n_classes"), F.avg(f1).alias("test_macro_f1"),
+        *[F.sum(c).alias(c) for c in sums])
+    return per_run.withColumn(
+        "test_accuracy", F.try_divide(F.col("n_correct").cast("double"), F.col("n_scored")))
+
+
 def score_runs(predictions: DataFrame, keys=RUN) -> DataFrame:
     """Every run of a prediction log scored at once.
 
     n_scored, n_correct, test_accuracy, test_macro_f1, and n_dropped = input
     rows not used (repeated scores and null predictions). The log is reduced
-    once; every figure then comes from one small per-run cell table (a kept
-    null prediction is a cell of its own), whose exchange the two branches
-    share.
+    once per (run, sample) -- the only shuffle of raw rows, spread over
+    samples so a run holding a third of the log is cut into many tasks --
+    and the reduced rows are scored in one pass.
     """
     ks = _keys(keys)
-    reduced = reduce_predictions(predictions, ks)
-    cells = reduced.groupBy(*ks, "label", "prediction").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("n_input").alias("n_input"))
-    scored = F.col("prediction").isNotNull()
-    counts = cells.groupBy(*ks).agg(
-        F.sum("n_input").alias("n_input"),
-        F.sum(F.when(scored, F.col("n")).otherwise(F.lit(0))).alias("n_scored"),
-        F.sum(F.when(F.col("prediction") == F.col("label"), F.col("n")).otherwise(F.lit(0))).alias("n_correct"))
-    f1 = macro_f1_from_cells(cells.filter(scored).select(*ks, "label", "prediction", "n"), ks)
-    return (counts.join(f1, ks, "left")
-            .select(*ks, F.col("n_scored").cast("bigint").alias("n_scored"),
-                    F.col("n_correct").cast("bigint").alias("n_correct"),
-                    F.try_divide(F.col("n_correct").cast("double"), F.col("n_scored")).alias("test_accuracy"),
-                    "test_macro_f1",
-                    (F.col("n_input") - F.col("n_scored")).cast("bigint").alias("n_dropped")))
+    reduced = reduce_predictions(predictions, ks).withColumn("n", F.lit(1))
+    scores = run_scores(reduced, ks, {"n_input": "bigint"})
+    return scores.select(*ks, "n_scored", "n_correct", "test_accuracy", "test_macro_f1",
+                         (F.col("n_input") - F.col("n_scored")).cast("bigint").alias("n_dropped"))
 
 
 def top_confusions(predictions: DataFrame, k: int = 3, num_classes: int = 8, keys=RUN) -> DataFrame:

@@ -78,7 +78,7 @@ def write_run_records(spark: SparkSession, folder: str, out: str | None = None)
     names = _prediction_names(spark, folder)
     preds = read_table(spark, folder, "predictions")
     cells = metrics.pair_cells(metrics.scored_pairs(preds))
-    scores = metrics.accuracy_from_cells(cells).join(metrics.macro_f1_from_cells(cells), "run_id")
+    scores = metrics.run_scores(cells).withColumnRenamed("n_scored", "n")
     grid = metrics.confusion_from_cells(cells, len(names))
     records = matrices.run_records(grid, names, scores)
     return matrices.write_run_records(records, out or work_folder(spark, "records"))
