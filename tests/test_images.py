@@ -128,3 +128,17 @@ def test_erase_box_fits_and_preset_shapes(spark):
     assert len(rows) == 8 and all(len(r["values"]) == 3 * 8 * 8 for r in rows)
     with pytest.raises(ValueError):
         images.augment_images(_decoded(spark, 1).withColumn("role", F.lit("train")), "A9")
+
+
+def test_augment_keeps_test_rows_plain(spark):
+    """Training rows repeat per epoch; test rows appear once, resized, tensored and normalised."""
+    src = _decoded(spark, 6).withColumn(
+        "role", F.when(F.col("sample_id").isin("s0", "s1"), "test").otherwise("train"))
+    rows = images.augment_images(src, "A2", epochs=3, size=5).collect()
+    train = [r for r in rows if r["role"] == "train"]
+    test = {r["sample_id"]: r for r in rows if r["role"] == "test"}
+    assert len(train) == 4 * 3 and sorted({r["epoch"] for r in train}) == [1, 2, 3]
+    assert set(test) == {"s0", "s1"} and all(r["epoch"] == 0 for r in test.values())
+    for i in (0, 1):
+        plain = pixels.normalize(pixels.to_tensor(pixels.resize(np.roll(IMG, i), 5, 5)))
+        assert np.allclose(np.array(test[f"s{i}"]["values"]), plain.reshape(-1), atol=1e-5)
