@@ -52,6 +52,20 @@ def test_restarted_epoch_keeps_last_logged_value(spark):
     assert math.isnan(got[2])
 
 
+def test_epoch_loss_trend_skips_nan_epochs(spark):
+    later = T0 + datetime.timedelta(hours=1)
+    rows = [("r", 1, 0, 4, 2.0, T0), ("r", 2, 0, 4, 5.0, T0), ("r", 2, 0, 4, 0.5, later),
+            ("r", 3, 0, 4, float("nan"), T0), ("r", 4, 0, 4, 0.5, T0), ("r", 5, 0, 4, 0.8, T0),
+            ("s", 1, 0, 4, float("nan"), T0)]
+    got = {r["run_id"]: r for r in losses.epoch_loss_trend(_log(spark, rows)).collect()}
+    r = got["r"]
+    assert (r["n_epochs"], r["first_epoch"], r["last_epoch"], r["best_epoch"]) == (5, 1, 5, 2)
+    assert (r["first_loss"], r["last_loss"], r["best_loss"]) == (2.0, 0.8, 0.5)
+    assert r["improvement"] == pytest.approx(1.2)
+    s = got["s"]
+    assert s["best_epoch"] is None and s["best_loss"] is None and math.isnan(s["first_loss"])
+
+
 def test_score_logit_runs_agrees_with_its_parts(spark, sf001):
     logits = spark.read.parquet(f"{sf001}/test_logits.parquet")
     runs = {r["run_id"]: r for r in losses.score_logit_runs(logits).collect()}

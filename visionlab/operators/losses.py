@@ -96,6 +96,26 @@ def epoch_loss(batch_losses: DataFrame) -> DataFrame:
     return epoch_loss_from_clean(clean_loss_log(by_epoch))
 
 
+def epoch_loss_trend(batch_losses: DataFrame) -> DataFrame:
+    """Per run: loss of the first and the last logged epoch and the epoch of the lowest loss.
+
+    Built on ``epoch_loss`` (mean of batch means after resolving re-logged
+    batches). ``best_epoch`` ignores NaN epochs and takes the earliest epoch on
+    ties; ``improvement`` is first minus last loss, positive when training
+    lowered the loss. The per-run aggregate reads one small row per epoch.
+    """
+    epochs = epoch_loss(batch_losses)
+    finite = F.col("epoch_loss").isNotNull() & ~F.isnan("epoch_loss")
+    best_key = F.when(finite, F.struct("epoch_loss", "epoch"))
+    return (epochs.groupBy("run_id")
+            .agg(F.count(F.lit(1)).alias("n_epochs"),
+                 F.min("epoch").alias("first_epoch"), F.min_by("epoch_loss", "epoch").alias("first_loss"),
+                 F.max("epoch").alias("last_epoch"), F.max_by("epoch_loss", "epoch").alias("last_loss"),
+                 F.min_by("epoch", best_key).alias("best_epoch"),
+                 F.min(F.when(finite, F.col("epoch_loss"))).alias("best_loss"))
+            .withColumn("improvement", F.col("first_loss") - F.col("last_loss")))
+
+
 # ------------------------------------------------- DuckDB statements of the same results
 
 PREDICT_LABELS_SQL = """
@@ -143,3 +163,13 @@ SELECT run_id, epoch, count(*)::BIGINT AS n_batches, sum(batch_rows)::BIGINT AS
        avg(loss) AS epoch_loss, sum(loss * batch_rows) / sum(batch_rows) AS sample_loss
 FROM clean GROUP BY run_id, epoch
 """
+
+EPOCH_LOSS_TREND_SQL = "WITH epochs AS (" + EPOCH_LOSS_SQL + """)
+SELECT run_id, count(*)::BIGINT AS n_epochs,
+       min(epoch) AS first_epoch, arg_min(epoch_loss, epoch) AS first_loss,
+       max(epoch) AS last_epoch, arg_max(epoch_loss, epoch) AS last_loss,
+       arg_min(epoch, (epoch_loss, epoch)) FILTER (WHERE NOT isnan(epoch_loss)) AS best_epoch,
+       min(epoch_loss) FILTER (WHERE NOT isnan(epoch_loss)) AS best_loss,
+       arg_min(epoch_loss, epoch) - arg_max(epoch_loss, epoch) AS improvement
+FROM epochs GROUP BY run_id
+"""

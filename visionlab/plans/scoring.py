@@ -68,3 +68,8 @@ def clean_loss_log(spark: SparkSession, folder: str) -> DataFrame:
 def epoch_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Mean-of-batches and per-sample training loss per run and epoch."""
     return losses.epoch_loss(read_table(spark, folder, "batch_losses"))
+
+
+def epoch_loss_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """First, last and best epoch loss of every run's training log."""
+    return losses.epoch_loss_trend(read_table(spark, folder, "batch_losses"))
