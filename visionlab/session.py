@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -55,6 +56,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df
 
 
+def compute_once(df: DataFrame) -> DataFrame:
+    """``df`` computed a single time for several consumers.
+
+    Spark re-evaluates a shared sub-plan in every branch that reads it, and
+    it cannot move filters through Python steps; when the sub-plan runs
+    Python over large columns that repeats the expensive part. With a shared
+    checkpoint folder the rows are written there (and survive the loss of an
+    executor); otherwise they are cached in memory and on disk, and a lost
+    block is recomputed from the deterministic plan.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 WORK_DIR_KEY = "spark.visionlab.workDir"
 
 

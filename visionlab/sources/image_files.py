@@ -23,6 +23,7 @@ from pyspark.sql.types import BooleanType
 
 from ..functions.codecs import ImageDecodeError, decode_rgb, is_decodable
 from ..operators.datasets import SPLITS, class_names, split_counts, with_labels
+from ..session import compute_once
 
 # File suffixes the file-count check accepts.
 COUNT_SUFFIXES = ("png", "jpg", "jpeg")
@@ -112,7 +113,9 @@ def validate_image_catalog(files: DataFrame, root: str = DEFAULT_ROOT, splits=SP
     checks). Copies are found by grouping on a SHA-256 of the bytes: the
     aggregate keeps one (hash, smallest id) pair per distinct content and is
     combined map-side, so a content copied a million times costs one row; the
-    join back is skew-split by adaptive execution.
+    join back is skew-split by adaptive execution. The bytes are read and
+    test-decoded once: the per-file result, without the bytes, is computed
+    once and shared by the aggregate and the join.
     """
     rel = relative_path(root)
     ok, split, _ = _tree_parts(rel)
@@ -126,8 +129,10 @@ def validate_image_catalog(files: DataFrame, root: str = DEFAULT_ROOT, splits=SP
     checked = base.withColumn(
         "_early", F.when(F.col("_early").isNull() & ~decodable("content"), F.lit("undecodable"))
         .otherwise(F.col("_early")))
-    keyed = (checked.withColumn("_h", F.when(F.col("_early").isNull(), F.sha2("content", 256)))
-             .drop("content"))
+    # The byte-level checks run once; both branches below read the small result.
+    keyed = compute_once(
+        checked.withColumn("_h", F.when(F.col("_early").isNull(), F.sha2("content", 256)))
+        .drop("content"))
     first = (keyed.filter(F.col("_h").isNotNull()).groupBy("_h")
              .agg(F.min("file_id").alias("_first")))
     joined = keyed.join(first, "_h", "left")
