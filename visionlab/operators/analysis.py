@@ -46,13 +46,25 @@ def latest_per_run(runs: DataFrame, key: str = "run_id") -> DataFrame:
         *[F.col(f"_m.row.{c}").alias(c) for c in cols])
 
 
-def prepare_runs(runs: DataFrame) -> DataFrame:
-    """Latest row per run, names cleaned, NaN metrics turned into null."""
-    latest = latest_per_run(runs)
-    out = latest
+RESOLVE_COLUMNS = ("run_id", "finished_at") + METRICS
+
+
+def prepare_runs(runs: DataFrame, keep=None) -> DataFrame:
+    """Latest row per run, names cleaned, NaN metrics turned into null.
+
+    ``keep`` names the columns a report reads; the scan is then pruned to
+    them plus the columns that choose the latest row. Kept columns stay in
+    table order, so the tie-break picks the same row as on the whole table.
+    """
+    if keep is not None:
+        wanted = set(keep) | set(RESOLVE_COLUMNS)
+        runs = runs.select(*[c for c in runs.columns if c in wanted])
+    out = latest_per_run(runs)
     for c in ("experiment", "augmentation"):
-        out = out.withColumn(c, clean_level(c))
-    out = out.withColumn("model", clean_model("model"))
+        if c in out.columns:
+            out = out.withColumn(c, clean_level(c))
+    if "model" in out.columns:
+        out = out.withColumn("model", clean_model("model"))
     for m in METRICS + ("train_time_sec",):
         if m in out.columns:
             out = out.withColumn(m, F.nanvl(F.col(m), F.lit(None).cast("double")))
@@ -87,7 +99,7 @@ def factor_summary(runs: DataFrame) -> DataFrame:
     places so float summation order cannot split ties), then by level. The
     window is partitioned by factor and sees one row per level.
     """
-    levels = factor_levels(prepare_runs(runs))
+    levels = factor_levels(prepare_runs(runs, FACTORS))
     w = Window.partitionBy("factor").orderBy(
         F.desc_nulls_last(F.round("test_accuracy", 12)), F.asc("level"))
     return levels.withColumn("rank", F.row_number().over(w).cast("int")).select(
@@ -98,7 +110,7 @@ def grouped_means(runs: DataFrame, group_cols=("model", "experiment"),
                   metric: str = "test_accuracy") -> DataFrame:
     """Mean of ``metric`` per key combination, null keys kept and labelled 'nan'."""
     g = list(group_cols)
-    prepared = prepare_runs(runs)
+    prepared = prepare_runs(runs, [*g, metric])
     label = F.concat_ws(" | ", *[F.coalesce(F.col(c).cast("string"), F.lit("nan")) for c in g])
     return (prepared.groupBy(*g)
             .agg(F.count(F.lit(1)).alias("n_runs"), stable_mean(metric).alias("mean"))
@@ -111,7 +123,7 @@ def pivot_means(runs: DataFrame, presets=PRESETS) -> DataFrame:
 
     The pivot values are given, so Spark does not run a job to discover them.
     """
-    prepared = (prepare_runs(runs)
+    prepared = (prepare_runs(runs, ("experiment", "augmentation"))
                 .filter(F.col("experiment").isNotNull() & F.col("augmentation").isNotNull()))
     long = prepared.unpivot(ids=["experiment", "augmentation"], values=list(METRICS),
                             variableColumnName="metric", valueColumnName="value")
@@ -122,7 +134,7 @@ def pivot_means(runs: DataFrame, presets=PRESETS) -> DataFrame:
 
 def rank_runs(runs: DataFrame, metric: str = "test_accuracy") -> DataFrame:
     """Runs ordered by ``metric`` ascending, nulls last, ties by run id."""
-    prepared = prepare_runs(runs).select("run_id", F.col(metric).alias("value"))
+    prepared = prepare_runs(runs, [metric]).select("run_id", F.col(metric).alias("value"))
     return global_positions(prepared, [F.asc_nulls_last("value"), F.asc("run_id")]).select(
         "run_id", "value", "position")
 
@@ -133,7 +145,7 @@ BEST_WORST_COLUMNS = ("run_id", "model", "experiment", "augmentation",
 
 def best_worst_run(runs: DataFrame, metric: str = "test_accuracy") -> DataFrame:
     """Whole rows of the best and worst run by ``metric``; ties go to the smallest run id."""
-    prepared = prepare_runs(runs).filter(F.col(metric).isNotNull())
+    prepared = prepare_runs(runs, BEST_WORST_COLUMNS).filter(F.col(metric).isNotNull())
     row = F.struct(*[F.col(c) for c in BEST_WORST_COLUMNS])
     ext = prepared.agg(
         F.min_by(row, F.struct((-F.col(metric)).alias("k"), F.col("run_id"))).alias("best"),
@@ -147,7 +159,7 @@ def best_worst_run(runs: DataFrame, metric: str = "test_accuracy") -> DataFrame:
 
 def best_worst_levels(runs: DataFrame) -> DataFrame:
     """Best model, best and worst scenario and preset by mean accuracy."""
-    levels = factor_levels(prepare_runs(runs)).filter(F.col("test_accuracy").isNotNull())
+    levels = factor_levels(prepare_runs(runs, FACTORS)).filter(F.col("test_accuracy").isNotNull())
     return _best_worst_from_levels(levels).select("factor", "kind", "level", "test_accuracy")
 
 
@@ -172,7 +184,7 @@ def findings(runs: DataFrame) -> DataFrame:
     run_rows = best_worst_run(runs).select(
         F.lit("run").alias("factor"), "kind", F.col("run_id").alias("level"),
         "test_accuracy", "test_macro_f1")
-    levels = factor_levels(prepare_runs(runs)).filter(F.col("test_accuracy").isNotNull())
+    levels = factor_levels(prepare_runs(runs, FACTORS)).filter(F.col("test_accuracy").isNotNull())
     return run_rows.unionByName(_best_worst_from_levels(levels))
 
 
@@ -195,7 +207,7 @@ def approx_accuracy_quantiles(runs: DataFrame, probs=(0.1, 0.5, 0.9),
     sketches map-side, so groups of any size cost the same memory. Its default
     accuracy of 10,000 keeps the rank error under 1/10,000 of a group.
     """
-    prepared = prepare_runs(runs).filter(
+    prepared = prepare_runs(runs, ("experiment", "augmentation")).filter(
         F.col("experiment").isNotNull() & F.col("augmentation").isNotNull()
         & F.col("test_accuracy").isNotNull())
     q = F.percentile_approx("test_accuracy", list(probs), accuracy)

@@ -227,7 +227,8 @@ def sanity_run(spark: SparkSession, folder: str, out: str | None = None,
 
 def train_time_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Mean training time and throughput (images per second) per model and scenario."""
-    prepared = analysis.prepare_runs(read_table(spark, folder, "run_results")).filter(
+    prepared = analysis.prepare_runs(read_table(spark, folder, "run_results"),
+                                     ("model", "experiment", "train_time_sec", "epochs")).filter(
         F.col("model").isNotNull() & F.col("experiment").isNotNull())
     sizes = (datasets.build_scenarios(read_table(spark, folder, "features"))
              .filter(F.col("role") == "train").groupBy("experiment")

@@ -90,7 +90,8 @@ def reconcile_run_scores(spark: SparkSession, folder: str, tolerance: float = 1e
     Runs without a stored matrix are left out; ``agrees`` is false when either
     metric differs by more than ``tolerance`` or is missing on one side.
     """
-    runs = analysis.prepare_runs(_runs(spark, folder)).select("run_id", "test_accuracy", "test_macro_f1")
+    runs = analysis.prepare_runs(_runs(spark, folder), ()).select(
+        "run_id", "test_accuracy", "test_macro_f1")
     stored = matrices.metrics_from_matrix_cells(_matrix_cells(spark, folder))
     joined = runs.join(stored, "run_id")
     d_acc = F.abs(F.col("test_accuracy") - F.col("accuracy"))
