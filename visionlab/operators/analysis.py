@@ -145,7 +145,11 @@ BEST_WORST_COLUMNS = ("run_id", "model", "experiment", "augmentation",
 
 def best_worst_run(runs: DataFrame, metric: str = "test_accuracy") -> DataFrame:
     """Whole rows of the best and worst run by ``metric``; ties go to the smallest run id."""
-    prepared = prepare_runs(runs, BEST_WORST_COLUMNS).filter(F.col(metric).isNotNull())
+    return _best_worst_rows(prepare_runs(runs, BEST_WORST_COLUMNS), metric)
+
+
+def _best_worst_rows(prepared: DataFrame, metric: str = "test_accuracy") -> DataFrame:
+    prepared = prepared.filter(F.col(metric).isNotNull())
     row = F.struct(*[F.col(c) for c in BEST_WORST_COLUMNS])
     ext = prepared.agg(
         F.min_by(row, F.struct((-F.col(metric)).alias("k"), F.col("run_id"))).alias("best"),
@@ -180,11 +184,16 @@ def _best_worst_from_levels(levels: DataFrame) -> DataFrame:
 
 
 def findings(runs: DataFrame) -> DataFrame:
-    """Headline facts: best and worst run, best model, best and worst scenario and preset."""
-    run_rows = best_worst_run(runs).select(
+    """Headline facts: best and worst run, best model, best and worst scenario and preset.
+
+    Both parts read one prepared run table, so the run table is scanned and
+    its re-runs resolved once; the two aggregates share that exchange.
+    """
+    prepared = prepare_runs(runs, BEST_WORST_COLUMNS)
+    run_rows = _best_worst_rows(prepared).select(
         F.lit("run").alias("factor"), "kind", F.col("run_id").alias("level"),
         "test_accuracy", "test_macro_f1")
-    levels = factor_levels(prepare_runs(runs, FACTORS)).filter(F.col("test_accuracy").isNotNull())
+    levels = factor_levels(prepared).filter(F.col("test_accuracy").isNotNull())
     return run_rows.unionByName(_best_worst_from_levels(levels))
 
 
