@@ -86,3 +86,53 @@ def test_top_confusions_rank_ties_by_cell(spark):
     rows = [(r["rank"], r["label"], r["prediction"], r["n"]) for r in
             metrics.top_confusions(pred, 3, 3).orderBy("rank").collect()]
     assert rows == [(1, 0, 1, 2), (2, 1, 0, 2), (3, 2, 0, 1)]
+
+
+def _brute_force_scores(rows):
+    """score_runs by hand: latest score per (run, sample), then smallest prediction, nulls last."""
+    kept, n_input = {}, {}
+    for run, sample, label, pred, t in rows:
+        n_input[run] = n_input.get(run, 0) + 1
+        key = (-t.timestamp(), pred is None, pred if pred is not None else 0, label)
+        if (run, sample) not in kept or key < kept[(run, sample)][0]:
+            kept[(run, sample)] = (key, label, pred)
+    out = {}
+    for run in n_input:
+        pairs = [(l, p) for (r, _), (_, l, p) in kept.items() if r == run and p is not None]
+        correct = sum(l == p for l, p in pairs)
+        classes = {l for l, _ in pairs} | {p for _, p in pairs}
+        f1s = []
+        for c in classes:
+            tp = sum(l == c and p == c for l, p in pairs)
+            sup = sum(l == c for l, _ in pairs)
+            pred = sum(p == c for _, p in pairs)
+            f1s.append(0.0 if tp == 0 else 2 * tp / (sup + pred))
+        out[run] = (len(pairs), correct, correct / len(pairs) if pairs else None,
+                    sum(f1s) / len(f1s) if f1s else None, n_input[run] - len(pairs))
+    return out
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_score_runs_matches_brute_force(spark, seed):
+    """Random logs with repeated scores, null and out-of-range predictions, one dominant run."""
+    import random
+
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(400):
+        run = "hot" if rnd.random() < 0.5 else f"r{rnd.randrange(5)}"
+        sample = f"s{rnd.randrange(60)}"
+        label = rnd.randrange(4)
+        pred = rnd.choice([None, -1, 0, 1, 2, 3, 3, label, label])
+        t = T0 + datetime.timedelta(minutes=rnd.randrange(3))
+        rows.append((run, sample, label, pred, t))
+    df = spark.createDataFrame(rows, "run_id string, sample_id string, label int, prediction int, "
+                                     "scored_at timestamp").repartition(5)
+    got = {r["run_id"]: r for r in metrics.score_runs(df).collect()}
+    want = _brute_force_scores(rows)
+    assert set(got) == set(want)
+    for run, (n, correct, acc, f1, dropped) in want.items():
+        r = got[run]
+        assert (r["n_scored"], r["n_correct"], r["n_dropped"]) == (n, correct, dropped)
+        assert r["test_accuracy"] == pytest.approx(acc) if acc is not None else r["test_accuracy"] is None
+        assert r["test_macro_f1"] == pytest.approx(f1) if f1 is not None else r["test_macro_f1"] is None
