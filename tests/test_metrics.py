@@ -136,3 +136,20 @@ def test_score_runs_matches_brute_force(spark, seed):
         assert (r["n_scored"], r["n_correct"], r["n_dropped"]) == (n, correct, dropped)
         assert r["test_accuracy"] == pytest.approx(acc) if acc is not None else r["test_accuracy"] is None
         assert r["test_macro_f1"] == pytest.approx(f1) if f1 is not None else r["test_macro_f1"] is None
+
+
+def test_class_scores_average_runs_that_hold_the_class(spark):
+    """Two E2 runs and one oddly named run; class 1 is absent from the second run's labels."""
+    rows = [("m__e2__A1", "s0", 0, 0), ("m__e2__A1", "s1", 1, 0), ("m__e2__A1", "s2", 1, 1),
+            ("x__E2__A3", "s0", 0, 1), ("x__E2__A3", "s1", 0, 0), ("x__E2__A3", "s2", 0, -1),
+            ("no-scenario", "s0", 0, 0)]
+    df = spark.createDataFrame([(r, s, l, p, T0) for r, s, l, p in rows],
+                               "run_id string, sample_id string, label int, prediction int, scored_at timestamp")
+    got = {(r["experiment"], r["class_label"]): r for r in metrics.class_scores_by_scenario(df, 4).collect()}
+    assert set(got) == {("E2", 0), ("E2", 1), (None, 0)}
+    c0 = got[("E2", 0)]
+    assert (c0["n_runs"], c0["support"]) == (2, 4)
+    assert c0["mean_recall"] == pytest.approx((1.0 + 1 / 3) / 2)
+    assert c0["mean_f1"] == pytest.approx((2 / 3 + 0.5) / 2)
+    c1 = got[("E2", 1)]
+    assert (c1["n_runs"], c1["support"], c1["mean_recall"]) == (1, 2, 0.5)

@@ -26,6 +26,15 @@ def run_id(model, experiment, augmentation) -> Column:
     return F.translate(F.concat_ws("__", *cols), "/", "_")
 
 
+def scenario_of_run(run_id_col="run_id") -> Column:
+    """The cleaned scenario part of ``model__experiment__augmentation``; null if the id has no such part.
+
+    Counted from the right, so a model name that itself contains '__' still parses.
+    """
+    parts = F.split(F.col(run_id_col) if isinstance(run_id_col, str) else run_id_col, "__")
+    return F.when(F.size(parts) >= 3, clean_level(F.element_at(parts, -2)))
+
+
 def clean_level_value(name: str, allowed: tuple[str, ...], what: str) -> str:
     """Driver-side check of one parameter value, with the same cleaning rule."""
     v = (name or "").strip(" ").upper()

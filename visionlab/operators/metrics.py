@@ -225,6 +225,26 @@ def top_confusions(predictions: DataFrame, k: int = 3, num_classes: int = 8, key
             .select(*ks, "rank", "label", "prediction", "n"))
 
 
+def class_scores_by_scenario(predictions: DataFrame, num_classes: int = 8) -> DataFrame:
+    """experiment, class_label, n_runs, support, mean_recall, mean_f1.
+
+    Shows which classes a training scenario serves badly: each run's
+    per-class recall and F1 come from its cells, and are averaged over the
+    runs of the scenario (read from the run id) whose test rows contain the
+    class. Means are rounded to 12 places like every reported mean.
+    """
+    from ..functions.names import scenario_of_run
+
+    per = per_class_from_cells(pair_cells(scored_pairs(predictions)))
+    seen = per.filter((F.col("support") > 0) & F.col("class_label").between(0, num_classes - 1))
+    return (seen.withColumn("experiment", scenario_of_run("run_id"))
+            .groupBy("experiment", "class_label")
+            .agg(F.count(F.lit(1)).alias("n_runs"), F.sum("support").cast("bigint").alias("support"),
+                 F.round(F.avg("recall"), 12).alias("mean_recall"),
+                 F.round(F.avg("f1"), 12).alias("mean_f1"))
+            .orderBy("experiment", "class_label"))
+
+
 # ------------------------------------------------- DuckDB statements of the same results
 
 # Scored pairs: latest scored_at per (run, sample), then smallest prediction, nulls last.
@@ -291,3 +311,13 @@ SELECT run_id, rank::INTEGER AS rank, label, prediction, n::BIGINT AS n FROM (
   FROM cells WHERE label <> prediction AND label BETWEEN 0 AND 7 AND prediction BETWEEN 0 AND 7)
 WHERE rank <= 3
 """
+
+CLASS_SCORES_BY_SCENARIO_SQL = "WITH " + SCORED_PAIRS_SQL + """
+SELECT CASE WHEN len(string_split(run_id, '__')) >= 3
+            THEN upper(trim(string_split(run_id, '__')[-2])) END AS experiment,
+       class_label::INTEGER AS class_label, count(*)::BIGINT AS n_runs, sum(support)::BIGINT AS support,
+       round(avg(tp / support), 12) AS mean_recall,
+       round(avg(CASE WHEN tp = 0 THEN 0.0 ELSE 2.0 * tp / (support + predicted) END), 12) AS mean_f1
+FROM classes WHERE support > 0 AND class_label BETWEEN 0 AND 7
+GROUP BY ALL
+"""

@@ -40,6 +40,11 @@ def top_confusions(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.top_confusions(read_table(spark, folder, "predictions"), 3, NUM_CLASSES)
 
 
+def class_scores_by_scenario(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean per-class recall and F1 of each training scenario over its logged runs."""
+    return metrics.class_scores_by_scenario(read_table(spark, folder, "predictions"), NUM_CLASSES)
+
+
 def predict_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Arg-max label of every stored logit vector."""
     return losses.predict_labels(read_table(spark, folder, "test_logits"))
