@@ -96,3 +96,19 @@ def test_rank_runs_is_a_total_order(spark):
     assert values == sorted(values)
     ties = [r["run_id"] for r in ranked if r["value"] == 1.0]
     assert ties == sorted(ties)
+
+
+def test_scenario_gaps_from_stored_study_runs(spark):
+    got = {(r["model"], r["augmentation"]): r for r in analysis.scenario_gaps(study_runs(spark)).collect()}
+    assert len(got) == 8
+    e = got[("efficientnet_b0", "A1")]
+    assert (e["E1"], e["E2"], e["E3"], e["E4"]) == (1.0, 0.8, 0.9, 0.65)
+    assert (e["synthetic_gap"], e["matched_gap"], e["combined_gain"]) == (-0.1, -0.25, 0.1)
+    assert got[("shufflenet_v2_x1_0", "A4")]["synthetic_gap"] == -0.35
+
+
+def test_scenario_gap_is_null_without_real_runs(spark):
+    rows = [("m__E2__A1", "M ", " e2", "a1", 0.5, 0.5, 1.0, 20, T0)]
+    r = analysis.scenario_gaps(spark.createDataFrame(rows, SCHEMA)).first()
+    assert (r["model"], r["augmentation"], r["E2"]) == ("m", "A1", 0.5)
+    assert r["E3"] is None and r["synthetic_gap"] is None

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.names import PRESETS, clean_level, clean_model
+from ..functions.names import PRESETS, SCENARIOS, clean_level, clean_model
 from ..sources.matrices import READ_CONFUSION_MATRICES_SQL
 from .ranking import global_positions
 
@@ -132,6 +132,28 @@ def pivot_means(runs: DataFrame, presets=PRESETS) -> DataFrame:
     return wide.filter(filled).select("metric", "experiment", *presets)
 
 
+def scenario_gaps(runs: DataFrame) -> DataFrame:
+    """Mean accuracy of each scenario per (model, preset), and the gaps to real-only training.
+
+    ``synthetic_gap`` is E2 - E3 (synthetic only against real only),
+    ``matched_gap`` is E4 - E3 (as many synthetic images as real ones) and
+    ``combined_gain`` is E1 - E3 (adding synthetic to real). A gap is null
+    when either scenario has no scored run. The pivot values are given, so no
+    job runs to discover them; the output has one row per (model, preset).
+    """
+    prepared = (prepare_runs(runs, FACTORS)
+                .filter(F.col("model").isNotNull() & F.col("augmentation").isNotNull()
+                        & F.col("experiment").isin(*SCENARIOS) & F.col("test_accuracy").isNotNull()))
+    wide = (prepared.groupBy("model", "augmentation")
+            .pivot("experiment", list(SCENARIOS)).agg(stable_mean("test_accuracy")))
+    def gap(a: str, b: str) -> F.Column:
+        return F.round(F.col(a) - F.col(b), 12)
+
+    return wide.select("model", "augmentation", *SCENARIOS,
+                       gap("E2", "E3").alias("synthetic_gap"), gap("E4", "E3").alias("matched_gap"),
+                       gap("E1", "E3").alias("combined_gain"))
+
+
 def rank_runs(runs: DataFrame, metric: str = "test_accuracy") -> DataFrame:
     """Runs ordered by ``metric`` ascending, nulls last, ties by run id."""
     prepared = prepare_runs(runs, [metric]).select("run_id", F.col(metric).alias("value"))
@@ -342,3 +364,20 @@ picked AS (
 cells AS (""" + READ_CONFUSION_MATRICES_SQL + """)
 SELECT p.kind, c.run_id, c.true_class, c.predicted_class, c.n FROM picked p JOIN cells c USING (run_id)
 """
+
+SCENARIO_GAPS_SQL = "WITH " + PREPARED_RUNS_SQL + """,
+w AS (
+  SELECT model, augmentation,
+         round(avg(test_accuracy) FILTER (WHERE experiment = 'E1'), 12) AS E1,
+         round(avg(test_accuracy) FILTER (WHERE experiment = 'E2'), 12) AS E2,
+         round(avg(test_accuracy) FILTER (WHERE experiment = 'E3'), 12) AS E3,
+         round(avg(test_accuracy) FILTER (WHERE experiment = 'E4'), 12) AS E4
+  FROM prepared
+  WHERE model IS NOT NULL AND augmentation IS NOT NULL AND test_accuracy IS NOT NULL
+    AND experiment IN ('E1', 'E2', 'E3', 'E4')
+  GROUP BY model, augmentation
+)
+SELECT model, augmentation, E1, E2, E3, E4, round(E2 - E3, 12) AS synthetic_gap,
+       round(E4 - E3, 12) AS matched_gap, round(E1 - E3, 12) AS combined_gain
+FROM w
+"""

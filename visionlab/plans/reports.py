@@ -22,6 +22,11 @@ def grouped_means(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.grouped_means(_runs(spark, folder))
 
 
+def scenario_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model and preset: accuracy of E1-E4 and the gaps to real-only training."""
+    return analysis.scenario_gaps(_runs(spark, folder))
+
+
 def pivot_means(spark: SparkSession, folder: str) -> DataFrame:
     """Scenario x preset means of accuracy and macro-F1."""
     return analysis.pivot_means(_runs(spark, folder))
