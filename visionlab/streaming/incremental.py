@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..operators.metrics import macro_f1_from_cells
+from ..operators.metrics import run_scores
 from ..sources import image_files
 
 VERSION_PREFIX = "v="
@@ -114,18 +114,16 @@ def _order(row):
 
 
 def scores_from_cells(cells: DataFrame) -> DataFrame:
-    """score_runs columns from the (run, label, prediction, n, n_input) summary."""
-    pairs = cells.filter(F.col("label").isNotNull() & (F.col("n") != 0))
-    per_run = cells.groupBy("run_id").agg(
-        F.sum(F.when(F.col("label").isNotNull(), F.col("n")).otherwise(0)).alias("n_scored"),
-        F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)).alias("n_correct"),
-        F.sum("n_input").alias("n_input"))
-    f1 = macro_f1_from_cells(pairs.select("run_id", "label", "prediction", "n"))
-    return per_run.join(f1, "run_id", "left").select(
-        "run_id", F.col("n_scored").cast("bigint").alias("n_scored"),
-        F.col("n_correct").cast("bigint").alias("n_correct"),
-        F.try_divide(F.col("n_correct").cast("double"), F.col("n_scored")).alias("test_accuracy"),
-        "test_macro_f1", (F.col("n_input") - F.col("n_scored")).cast("bigint").alias("n_dropped"))
+    """score_runs columns from the (run, label, prediction, n, n_input) summary.
+
+    Rows with a null prediction carry only input counts; retracted cells that
+    reached zero are skipped so they add no class to macro-F1.
+    """
+    live = cells.filter(F.col("prediction").isNull() | (F.col("n") != 0))
+    scores = run_scores(live, "run_id", {"n_input": "bigint"})
+    return scores.select(
+        "run_id", "n_scored", "n_correct", "test_accuracy", "test_macro_f1",
+        (F.col("n_input") - F.col("n_scored")).cast("bigint").alias("n_dropped"))
 
 
 def streaming_run_scores(predictions: DataFrame, state_root: str) -> DataFrame:
