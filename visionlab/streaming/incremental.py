@@ -82,30 +82,32 @@ CELL_SCHEMA = "run_id string, label int, prediction int, n long, n_input long"
 
 
 def _pair_winner(key, batches, state):
-    """Resolve one (run, sample): latest scored_at, then smallest prediction, nulls last."""
+    """Resolve one (run, sample): latest scored_at, then smallest prediction, nulls last.
+
+    Called once per key and micro-batch, so it compares plain tuples over the
+    column lists instead of building and sorting a pandas frame per key.
+    """
     run_id = key[0]
-    old = state.get if state.exists else None
-    best = tuple(old) if old else None
+    old = tuple(state.get) if state.exists else None
+    best = old
     added = 0
     for pdf in batches:
         added += len(pdf)
-        missing = pdf["prediction"].isna()
-        cand = pd.DataFrame({"t": pdf["t"], "missing": missing,
-                             "p": pdf["prediction"].fillna(0).astype("int64"), "l": pdf["label"]})
-        top = cand.sort_values(["t", "missing", "p", "l"]).iloc[0]
-        row = (int(top["t"]), bool(top["missing"]),
-               None if bool(top["missing"]) else int(top["p"]), int(top["l"]))
-        if best is None or _order(row) < _order(best):
-            best = row
-    out = [(run_id, None, None, 0, added)]
-    if best != (tuple(old) if old else None):
-        if old and not old[1]:
-            out.append((run_id, int(old[3]), int(old[2]), -1, 0))
+        pred = pdf["prediction"]
+        missing = pred.isna().tolist()
+        for t, miss, p, label in zip(pdf["t"].tolist(), missing, pred.tolist(), pdf["label"].tolist()):
+            row = (int(t), miss, None if miss else int(p), int(label))
+            if best is None or _order(row) < _order(best):
+                best = row
+    run, lab, prd, d_pairs, d_input = [run_id], [None], [None], [0], [added]
+    if best != old:
+        if old is not None and not old[1]:
+            run.append(run_id), lab.append(int(old[3])), prd.append(int(old[2])), d_pairs.append(-1), d_input.append(0)
         if not best[1]:
-            out.append((run_id, best[3], best[2], 1, 0))
+            run.append(run_id), lab.append(best[3]), prd.append(best[2]), d_pairs.append(1), d_input.append(0)
         state.update(best)
-    yield pd.DataFrame(out, columns=["run_id", "label", "prediction", "d_pairs", "d_input"]).astype(
-        {"label": "Int32", "prediction": "Int32", "d_pairs": "int64", "d_input": "int64"})
+    yield pd.DataFrame({"run_id": run, "label": pd.array(lab, dtype="Int32"),
+                        "prediction": pd.array(prd, dtype="Int32"), "d_pairs": d_pairs, "d_input": d_input})
 
 
 def _order(row):
@@ -179,18 +181,21 @@ def _batch_winner(key, batches, state):
     old = tuple(state.get) if state.exists else None
     best = old
     for pdf in batches:
-        for t, loss, rows in zip(pdf["t"], pdf["loss"], pdf["batch_rows"]):
+        for t, loss, rows in zip(pdf["t"].tolist(), pdf["loss"].tolist(), pdf["batch_rows"].tolist()):
             row = (int(t), float(loss), int(rows))
             if best is None or _loss_key(row) < _loss_key(best):
                 best = row
     out = []
     if best != old:
         if old is not None:
-            out.append((run_id, epoch, *_contribution(old, -1)))
-        out.append((run_id, epoch, *_contribution(best, 1)))
+            out.append(_contribution(old, -1))
+        out.append(_contribution(best, 1))
         state.update(best)
-    yield pd.DataFrame(out, columns=["run_id", "epoch", "d_batches", "d_rows", "d_nan", "d_loss",
-                                     "d_weighted"]).astype({"epoch": "int32"})
+    cols = list(zip(*out)) if out else [[]] * 5
+    yield pd.DataFrame({"run_id": [run_id] * len(out), "epoch": pd.array([epoch] * len(out), dtype="int32"),
+                        "d_batches": pd.array(cols[0], dtype="int64"), "d_rows": pd.array(cols[1], dtype="int64"),
+                        "d_nan": pd.array(cols[2], dtype="int64"), "d_loss": pd.array(cols[3], dtype="float64"),
+                        "d_weighted": pd.array(cols[4], dtype="float64")})
 
 
 def epoch_loss_from_summary(summary: DataFrame) -> DataFrame:
