@@ -13,7 +13,9 @@ def build_session(master: str = "local[*]", app: str = "visionlab",
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions;
     skew-join splitting protects the hot runs of a prediction log. The UI is
-    off because batch jobs do not need it.
+    off because batch jobs do not need it. Arrow batches to Python are capped
+    by bytes as well as rows: a normalised 224 x 224 tensor is about 600 KB, so
+    a row cap alone would let image batches outgrow executor direct memory.
     """
     b = (SparkSession.builder.master(master).appName(app)
          .config("spark.sql.adaptive.enabled", "true")
@@ -22,6 +24,7 @@ def build_session(master: str = "local[*]", app: str = "visionlab",
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.sql.execution.arrow.pyspark.enabled", "true")
          .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
+         .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 << 20))
          .config("spark.ui.enabled", "false")
          .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
