@@ -117,6 +117,27 @@ def test_fused_steps_equal_step_by_step(spark):
         assert pixels.rotate(x, r["angle"]).tobytes() == fused[r["sample_id"]]
 
 
+def test_backbone_in_pass_equals_backbone_over_tensors(spark):
+    from visionlab.operators import classifier
+
+    # 20 rows with one undecodable file: more than one output chunk, and a dropped row
+    rows = [(f"s{i}", bytearray(encode_png(np.roll(IMG, i)))) for i in range(19)] + [("bad", bytearray(b"xx"))]
+    df = spark.createDataFrame(rows, "sample_id string, content binary").repartition(3)
+    steps = ["decode", "resize", "tensor", "normalize"]
+    fused = {r["sample_id"]: np.array(r["features"])
+             for r in images.apply_steps(df, steps, ["sample_id"], 32, embed=classifier.backbone("pooled_rgb_4"))
+             .collect()}
+    tensors = images.apply_steps(df, steps, ["sample_id"], 32)
+    apart = {r["sample_id"]: np.array(r["features"])
+             for r in classifier.extract_features(tensors, "pooled_rgb_4", size=32).collect()}
+    assert set(fused) == set(apart) == {f"s{i}" for i in range(19)}
+    for k in apart:
+        assert fused[k].shape == (48,)
+        np.testing.assert_allclose(fused[k], apart[k], atol=1e-6)
+    with pytest.raises(ValueError):
+        images.apply_steps(df, ["decode", "resize"], embed=classifier.backbone("pooled_rgb_4"))
+
+
 def test_erase_box_fits_and_preset_shapes(spark):
     erased = images.erase_patches(_decoded(spark, 20)).collect()
     for r in erased:

@@ -104,14 +104,17 @@ def evaluate_classifier(spark: SparkSession, folder: str, max_iter: int = MAX_IT
 
 
 def extract_features(spark: SparkSession, folder: str, backbone: str = "pooled_rgb_4") -> DataFrame:
-    """Backbone features of every decodable image of the tree, from normalised 224 x 224 tensors."""
+    """Backbone features of every decodable image of the tree, from normalised 224 x 224 tensors.
+
+    Decoding, resizing, normalising and the backbone share one Python pass per
+    partition, so only file bytes go in and feature vectors come out.
+    """
     from ..operators import images
 
     samples = image_files.scan_labeled_images(read_table(spark, folder, "image_files"),
                                               image_files.DEFAULT_ROOT, keep_content=True)
-    tensors = images.apply_steps(images.spread(samples), ["decode", "resize", "tensor", "normalize"],
-                                 ["sample_id"], 224)
-    return classifier.extract_features(tensors, backbone, size=224)
+    return images.apply_steps(images.spread(samples), ["decode", "resize", "tensor", "normalize"],
+                              ["sample_id"], 224, embed=classifier.backbone(backbone))
 
 
 # ---------------------------------------------------------------- grids of runs
