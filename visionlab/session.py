@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import re
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,44 +37,39 @@ def build_session(master: str = "local[*]", app: str = "visionlab",
     return b.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder: the one the cluster names, else a new one of a local session."""
     d = spark.sparkContext.getCheckpointDir()
     if d:
         return d
     d = spark.conf.get("spark.checkpoint.dir", None)
-    if d:
-        spark.sparkContext.setCheckpointDir(d)
-    return d or None
+    if not d:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        d = tempfile.mkdtemp(prefix="visionlab-checkpoints-")
+    spark.sparkContext.setCheckpointDir(d)
+    return d
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder when one is set.
+    """``df`` computed once into the shared checkpoint folder.
 
-    Used where later stages read the same rows twice and must see exactly the
-    same partition contents even if an executor is lost in between. Without a
-    checkpoint folder the plan is returned as is; every plan that calls this
-    is built from deterministic expressions, so a recomputation yields the
-    same rows.
+    Every later reader sees the same rows in the same partitions, and they
+    survive the loss of an executor.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def compute_once(df: DataFrame) -> DataFrame:
-    """``df`` computed a single time for several consumers.
-
-    Spark re-evaluates a shared sub-plan in every branch that reads it, and
-    it cannot move filters through Python steps; when the sub-plan runs
-    Python over large columns that repeats the expensive part. With a shared
-    checkpoint folder the rows are written there (and survive the loss of an
-    executor); otherwise they are cached in memory and on disk, and a lost
-    block is recomputed from the deterministic plan.
+    """``df`` written once as Parquet in the shared work folder, for several consumers.
+
+    Spark re-evaluates a shared sub-plan in every branch that reads it. Unlike a
+    checkpoint, the written table lets each consumer read only its columns.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    folder = work_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 WORK_DIR_KEY = "spark.visionlab.workDir"
@@ -82,15 +80,7 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
     The base is the folder named by ``spark.visionlab.workDir`` or, failing
     that, the shared checkpoint folder; each call gets its own sub-folder so
-    concurrent or repeated jobs never overwrite each other. Only a local
-    session without either setting falls back to a new temporary folder.
+    concurrent or repeated jobs never overwrite each other.
     """
-    import tempfile
-    import uuid
-
     base = spark.conf.get(WORK_DIR_KEY, None) or checkpoint_dir(spark)
-    if base:
-        return f"{base.rstrip('/')}/visionlab-{name}-{uuid.uuid4().hex[:12]}"
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix=f"visionlab-{name}-")
-    raise RuntimeError(f"set {WORK_DIR_KEY} or spark.checkpoint.dir to a shared folder")
+    return f"{base.rstrip('/')}/visionlab-{name}-{uuid.uuid4().hex[:12]}"
