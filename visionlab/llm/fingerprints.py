@@ -66,7 +66,7 @@ def fingerprint_column(text, words_per_shingle: int = 3, seed: int = 42):
 def part_counts(fingerprints: np.ndarray) -> np.ndarray:
     """Bit counts of the 16-bit parts, highest part first, as rows of four."""
     parts = fingerprints.astype(">u8").view(">u2").reshape(-1, PARTS)
-    return np.bitwise_count(parts.astype(np.uint16)).astype(np.int64)
+    return np.bitwise_count(parts.astype(np.uint16)).astype(np.int8)
 
 
 def cut_tiles(fingerprints: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -121,12 +121,20 @@ def tile_pairs(tiles: DataFrame, radius: int) -> DataFrame:
 
 
 def linked_in_tiles(first: np.ndarray, second: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect all fingerprints of two tiles within ``radius`` bits of each other."""
+    """Links that connect all fingerprints of two tiles within ``radius`` bits of each other.
+
+    Tiles are sorted, so a strip of one has nearly equal bit counts; it is only
+    compared with those of the other whose counts come within the radius.
+    """
     forest = LinkForest(len(first) + len(second))
+    counts, others = part_counts(first), part_counts(second)
     for i in range(0, len(first), STRIP_ROWS):
-        far = np.bitwise_count(first[i:i + STRIP_ROWS, None] ^ second[None, :])
+        strip = counts[i:i + STRIP_ROWS]
+        gaps = np.maximum(np.maximum(strip.min(axis=0) - others, others - strip.max(axis=0)), 0)
+        near = np.flatnonzero(gaps.sum(axis=1) <= radius)
+        far = np.bitwise_count(first[i:i + STRIP_ROWS, None] ^ second[None, near])
         a, b = np.nonzero(far <= radius)
-        forest.add(a + i, b + len(first))
+        forest.add(a + i, near[b] + len(first))
     values = np.concatenate((first, second))
     child, root = forest.edges()
     return values[child], values[root]
