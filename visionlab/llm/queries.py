@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import fingerprints
+from . import bpe, fingerprints
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shingle fingerprint and the smallest id of its near-duplicate group."""
     found = fingerprints.near_duplicate_documents(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of each document, and digests of its token ids and of the text they decode to."""
+    definition = bpe.broadcast_definition(spark, _tokenizer("word_bpe_49k.json"))
+    ids = read_table(spark, folder, "documents").select("doc_id", bpe.encode_column(F.col("text"), definition).alias("ids"))
+    decoded = ids.select("doc_id", "ids", bpe.decode_column(F.col("ids"), definition).alias("decoded"))
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
