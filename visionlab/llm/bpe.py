@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 BLOCK = 128
 #: Words, and pieces of words, whose ids each Python worker remembers.
 CACHED_WORDS = 1 << 18
+#: Texts whose ids are sent back to Spark together.
+OUTPUT_ROWS = 256
 #: Control characters that Python's ``split`` takes for white space and Unicode does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -158,15 +160,21 @@ def _transducer(definition: str) -> Transducer:
 
 
 def encode_column(text, definition):
-    """Ids of each text as ``array<int>``; null is an empty text. ``definition`` is a broadcast tokenizer file."""
+    """``ids`` (array<int>) of each text and the text that they decode to, ``decoded``.
 
-    @F.arrow_udf("array<int>")
+    Null is an empty text. ``definition`` is a broadcast tokenizer file.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _transducer(definition.value)
         for batch in texts:
-            packed = [coder.encode(t.as_py() or "") for t in batch]
-            ends = np.cumsum([0, *map(len, packed)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            for i in range(0, len(batch), OUTPUT_ROWS):
+                packed = [np.frombuffer(coder.encode(t.as_py() or ""), np.int32) for t in batch.slice(i, OUTPUT_ROWS)]
+                ends = np.cumsum([0, *map(len, packed)])
+                ids = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.concatenate(packed)))
+                decoded = pa.array([coder.decode(p.tolist()) for p in packed], pa.string())
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
     return encode.asNondeterministic()(text)
 
@@ -178,7 +186,7 @@ def decode_column(ids, definition):
     def decode(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _transducer(definition.value)
         for batch in lists:
-            yield pa.array([None if x.as_py() is None else coder.decode(x.values.to_numpy().tolist()) for x in batch], pa.string())
+            yield pa.array([coder.decode(x.values.to_pylist()) if x.is_valid else None for x in batch], pa.string())
 
     return decode(ids)
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, fingerprints
+from . import bpe, fingerprints, quality, secret_scan, toxicity
+from .labelled import held_out
 
 
 def _tokenizer(name: str) -> str:
@@ -24,8 +25,50 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of each document, and digests of its token ids and of the text they decode to."""
     definition = bpe.broadcast_definition(spark, _tokenizer("word_bpe_49k.json"))
-    ids = read_table(spark, folder, "documents").select("doc_id", bpe.encode_column(F.col("text"), definition).alias("ids"))
-    decoded = ids.select("doc_id", "ids", bpe.decode_column(F.col("ids"), definition).alias("decoded"))
-    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = read_table(spark, folder, "documents").select(
+        "doc_id", bpe.encode_column(F.col("text"), definition).alias("coded")).select("doc_id", "coded.*")
+    return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of each document: counts of the known kinds, and where all spans lie."""
+    ranks = bpe.broadcast_definition(spark, _tokenizer("byte_bpe_50k.tiktoken"))
+    found = read_table(spark, folder, "documents").select(
+        "doc_id", secret_scan.spans_column(F.col("text"), ranks).alias("spans"))
+    known = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.KNOWN_KINDS))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in secret_scan.KNOWN_KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts of form, and whether it passes the fixed and the learned quality rules."""
+    docs = read_table(spark, folder, "documents")
+    rules = quality.fit_rules(docs, read_table(spark, folder, "labels"))
+    return quality.judge_documents(docs.select("doc_id", "text"), rules).select(
+        "doc_id", *[f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                             "base_failed", "kept", "rule")])
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is of good quality."""
+    docs = read_table(spark, folder, "documents")
+    model = quality.fit_scores(docs, read_table(spark, folder, "labels"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality.score_column(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic."""
+    docs = read_table(spark, folder, "documents")
+    model = spark.sparkContext.broadcast(toxicity.fit(docs, read_table(spark, folder, "labels")))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.score_column(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
