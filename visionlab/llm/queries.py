@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, fingerprints, quality, secret_scan, toxicity
+from . import bpe, curve_packing, fingerprints, quality, secret_scan, toxicity
 from .labelled import held_out
 
 
@@ -72,3 +72,10 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = spark.sparkContext.broadcast(toxicity.fit(docs, read_table(spark, folder, "labels")))
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.score_column(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents in training sequences of at most 1,024 tokens."""
+    definition = bpe.broadcast_definition(spark, _tokenizer("byte_bpe_50k.json"))
+    pieces = curve_packing.pack_documents(read_table(spark, folder, "documents"), definition)
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -1,10 +1,11 @@
 """Toxic texts by two Kneser-Ney word models, one of toxic and one of ordinary documents.
 
-Both models discount their counts and give the discounted share to one backoff
-distribution that they have in common: in how many different documents of
-either class a word occurs. A rare word therefore speaks for neither class.
-A text is judged by its log-likelihood ratio per word, over the whole text and
-over its most toxic passages, so that length neither helps nor hides.
+Words are counted by the different contexts they occur in, so that a passage
+copied into many documents counts once. Both models discount their counts and
+give the discounted share to one backoff distribution that they have in common,
+the counts of both classes together. A rare word therefore speaks for neither
+class. A text is judged by log-likelihood ratios per word, over the whole text
+and over its most toxic words, so that length neither helps nor hides.
 """
 
 from __future__ import annotations
@@ -22,8 +23,12 @@ from .labelled import SAMPLE_ROWS, attach_labels, labelled_sample, training_labe
 
 #: Words are counted by hash in this many slots, which bounds both models to 8 MB.
 SLOTS = 1 << 20
-#: Words of the passages whose best likelihood ratio counts, besides the whole text.
-PASSAGES = (1, 8)
+#: Contexts of a word in a class are told apart by this many bits.
+CONTEXT_BITS = 64
+#: What counts of 0, 1, 2 and of 3 or more lose to the backoff: only a word met more often speaks for a class.
+DISCOUNTS = np.array([0.0, 1.0, 2.0, 3.0])
+#: Besides all words, so many of the most toxic ones are judged together.
+WORST_WORDS = (1, 3)
 
 _WORD_BYTES = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
 
@@ -34,31 +39,43 @@ def word_slots(text: str | None) -> np.ndarray:
     return np.fromiter(map(crc32, words), np.int64, len(words)) % SLOTS
 
 
-def count_documents(labelled: DataFrame) -> DataFrame:
-    """In how many documents of each ``label`` (0 or 1) the words of a slot occur: ``slot, ordinary, toxic``."""
+def count_words(labelled: DataFrame) -> DataFrame:
+    """For each slot and ``label``, the documents with its words and the contexts these have there.
+
+    Returns ``slot``, ``documents0``, ``documents1`` and ``contexts0``,
+    ``contexts1``: bits set by the hashes of the words before.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, SLOTS), np.int64)
+        documents, contexts = np.zeros((2, SLOTS), np.int64), np.zeros((2, SLOTS), np.uint64)
         for batch in batches:
             for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                counts[label, np.unique(word_slots(text.as_py()))] += 1
-        slots = np.flatnonzero(counts.any(axis=0))
-        for i in range(0, len(slots), 1 << 16):
-            part = slots[i:i + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(part), *map(pa.array, counts[:, part])], ["slot", "ordinary", "toxic"])
+                slots = word_slots(text.as_py())
+                documents[label, np.unique(slots)] += 1
+                before = np.concatenate(([0], slots[:-1]))[:len(slots)] % CONTEXT_BITS
+                np.bitwise_or.at(contexts[label], slots, np.uint64(1) << before.astype(np.uint64))
+        found = np.flatnonzero(documents.any(axis=0))
+        for i in range(0, len(found), 1 << 16):
+            part = found[i:i + (1 << 16)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part), *map(pa.array, documents[:, part]), *map(pa.array, contexts[:, part].view(np.int64))],
+                ["slot", "documents0", "documents1", "contexts0", "contexts1"])
 
     parts = labelled.select("text", F.when(F.col("label") > 0, 1).otherwise(0)).mapInArrow(
-        count, "slot bigint, ordinary bigint, toxic bigint")
-    return parts.groupBy("slot").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+        count, "slot bigint, documents0 bigint, documents1 bigint, contexts0 bigint, contexts1 bigint")
+    return parts.groupBy("slot").agg(*[F.sum(f"documents{i}").alias(f"documents{i}") for i in (0, 1)],
+                                     *[F.bit_or(f"contexts{i}").alias(f"contexts{i}") for i in (0, 1)])
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """What to take off counts of 0, 1, 2 and of 3 or more, from how many words have each count."""
-    n1, n2, n3, n4 = (int((counts == k).sum()) for k in (1, 2, 3, 4))
-    if not n1 or not n2 or not n3:
-        return np.array([0, 0.75, 0.75, 0.75])
-    y = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 1, 2, 3])
+def context_counts(documents: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Different contexts of words, estimated from the bits they set.
+
+    When nearly all bits are set, the word is common and its documents count.
+    """
+    bits = np.bitwise_count(contexts).astype(np.int64)
+    few = bits < CONTEXT_BITS - 4
+    estimate = np.rint(-CONTEXT_BITS * np.log1p(-np.where(few, bits, 0) / CONTEXT_BITS)).astype(np.int64)
+    return np.where(few, np.minimum(documents, estimate), documents)
 
 
 class WordModels:
@@ -66,25 +83,23 @@ class WordModels:
 
     def __init__(self, counts: np.ndarray):
         self.counts = counts
-        self.off = [discounts(c) for c in counts]
         self.total = np.maximum(counts.sum(axis=1), 1)
-        self.spare = [off[np.minimum(c, 3)].sum() / n if c.any() else 1.0 for off, c, n in zip(self.off, counts, self.total)]
+        self.spare = [DISCOUNTS[np.minimum(c, 3)].sum() / n if c.any() else 1.0 for c, n in zip(counts, self.total)]
 
     def ratio(self, counts: np.ndarray) -> np.ndarray:
         """Log of toxic over ordinary probability of words with these counts in the two classes."""
         shared = (counts.sum(axis=0) + 0.1) / (self.total.sum() + 0.1 * SLOTS)
-        ordinary, toxic = ((c - off[np.minimum(c, 3)]) / n + spare * shared
-                           for c, off, n, spare in zip(counts, self.off, self.total, self.spare))
+        ordinary, toxic = ((c - DISCOUNTS[np.minimum(c, 3)]) / n + max(spare, 1e-6) * shared
+                           for c, n, spare in zip(counts, self.total, self.spare))
         return np.log(toxic / ordinary)
 
 
 def evidence(ratios: np.ndarray) -> list[float]:
-    """Log-likelihood ratio per word of the best passage of each length and of the whole; no words say nothing."""
+    """Mean log ratio of the most toxic words and of all words; a text without words says nothing."""
     if not len(ratios):
-        return [0.0] * (len(PASSAGES) + 1)
-    sums = np.concatenate(([0], np.cumsum(ratios, dtype=np.float64)))
-    best = [float((sums[w:] - sums[:-w]).max() / w) for w in (min(p, len(ratios)) for p in PASSAGES)]
-    return [*best, float(sums[-1] / len(ratios))]
+        return [0.0] * (len(WORST_WORDS) + 1)
+    worst = np.sort(ratios)[::-1]
+    return [*(float(worst[:k].mean()) for k in WORST_WORDS), float(ratios.mean())]
 
 
 def fit_weights(rows: np.ndarray, label: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -118,9 +133,10 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
     Without labelled documents every text scores one half.
     """
     known = attach_labels(docs.select("doc_id", "text"), training_labels(labels, "toxic"))
-    table = count_documents(known).toPandas()  # one row per slot at most
+    table = count_words(known).toPandas()  # one row per slot at most
+    documents, contexts = (np.stack([table[f"{c}{i}"].to_numpy(np.int64) for i in (0, 1)]) for c in ("documents", "contexts"))
     counts = np.zeros((2, SLOTS), np.int32)
-    counts[:, table["slot"].to_numpy(np.int64)] = table[["ordinary", "toxic"]].to_numpy().T
+    counts[:, table["slot"].to_numpy(np.int64)] = context_counts(documents, contexts.view(np.uint64))
     models = WordModels(counts)
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
@@ -130,14 +146,14 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
             for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
                 slots = word_slots(text.as_py())
                 others = shared.value.counts[:, slots].copy()
-                others[int(label > 0)] -= 1
+                others[int(label > 0)] = np.maximum(others[int(label > 0)] - 1, 0)
                 found.append(evidence(shared.value.ratio(others)))
             yield pa.RecordBatch.from_pydict({"evidence": pa.array(found, pa.list_(pa.float64())),
                                               "label": batch.column(1).cast(pa.int64())})
 
     sample = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", sample_rows).select("text", "label")
     seen = sample.mapInArrow(weigh, "evidence array<double>, label bigint").toPandas()
-    rows = np.array(seen["evidence"].tolist(), float).reshape(-1, len(PASSAGES) + 1)
+    rows = np.array(seen["evidence"].tolist(), float).reshape(-1, len(WORST_WORDS) + 1)
     weights = fit_weights(rows, (seen["label"].to_numpy() > 0).astype(float))
     shared.unpersist()
     return ToxicityModel(models.ratio(counts).astype(np.float32), weights)
