@@ -8,8 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, curve_packing, fingerprints, quality, secret_scan, toxicity
+from . import bpe, chat_windows, curve_packing, fingerprints, quality, secret_scan, toxicity
 from .labelled import held_out
+from .url_rules import UrlRule, judge_urls
+
+#: Verdicts for hosts with their subdomains, by the start of the path.
+SITE_RULES = [UrlRule("||org/", "allow", 1), UrlRule("||example.org/es/", "block", 1), UrlRule("||example.org/en/1", "block", 1),
+              UrlRule("||com/fr/", "allow", 1), UrlRule("||com/de/", "block", 1)]
+#: Names of hosts and folders that only unwanted pages have; they decide where no site rule does.
+UNWANTED = [UrlRule(p, "block") for p in (".spam-farm.", "||spam-farm.", ".link-farm.", "||link-farm.", "/casino/", ".casino.",
+                                          "||casino.", "/porn/", ".porn.", "||porn.", "/viagra/", "/doubleclick/")]
 
 
 def _tokenizer(name: str) -> str:
@@ -79,3 +87,29 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     definition = bpe.broadcast_definition(spark, _tokenizer("byte_bpe_50k.json"))
     pieces = curve_packing.pack_documents(read_table(spark, folder, "documents"), definition)
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which site rule."""
+    judged = judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), SITE_RULES + UNWANTED)
+    rule = F.when(F.col("judged.rule").isin([r.text for r in SITE_RULES]), F.col("judged.rule"))
+    return judged.select("page_id", "judged.host", "judged.path", rule.alias("rule"), "judged.verdict")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """What the training windows of each conversation hold, read back from their text.
+
+    One digest covers all turns once, repeated ones left out, and one the text
+    under the loss mask. A digest needs the whole conversation in one row.
+    """
+    windows = chat_windows.format_windows(conversations, max_tokens=1024, history_tokens=256)
+    turns = chat_windows.read_turns(F.substring("text", F.col("new_from") + 1, F.length("text")))
+    said = F.array_join(F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = F.array_join(chat_windows.read_targets(F.col("text"), F.col("targets")), "")
+    read = windows.select("conv_id", "window", F.size(turns).alias("n"), said.alias("said"), learned.alias("learned"),
+                          F.length("text").alias("chars"))
+    whole = read.groupBy("conv_id").agg(F.sum("n").alias("n_turns"), F.sum("chars").alias("formatted_chars"),
+                                        F.sum(F.length("learned")).alias("loss_chars"),
+                                        F.sort_array(F.collect_list(F.struct("window", "said", "learned"))).alias("w"))
+    return whole.select("conv_id", "n_turns", F.sha2(F.array_join("w.said", ""), 256).alias("turns_sha256"), "loss_chars",
+                        F.sha2(F.array_join("w.learned", ""), 256).alias("loss_sha256"), "formatted_chars")
