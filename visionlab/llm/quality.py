@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from . import additive_model, decision_list
 from .labelled import SAMPLE_ROWS, labelled_sample
-from .text_stats import FEATURES, count_text, counts_column, ratio_columns, ratios
+from .text_stats import COUNTS, FEATURES, count_text, counts_column, ratio_columns, ratios
 
 #: A document with fewer words is rejected before any learned rule.
 LEAST_WORDS = 20
@@ -22,8 +22,8 @@ MOST_REPEATED = 30
 def _labelled_features(docs: DataFrame, labels: DataFrame, sample_rows: int) -> tuple[np.ndarray, np.ndarray]:
     sample = labelled_sample(docs.select("doc_id", "text"), labels, "quality", sample_rows)
     found = sample.select("doc_id", "label", counts_column(F.col("text")).alias("c")).select("doc_id", "label", "c.*")
-    rows = found.toPandas().sort_values("doc_id", kind="stable")
-    return ratios(rows.drop(columns=["doc_id", "label"]).to_numpy(np.int64)), rows["label"].to_numpy() > 0
+    rows = found.toArrow().sort_by("doc_id")
+    return ratios(np.stack([rows[c].to_numpy() for c in COUNTS], axis=1)), rows["label"].to_numpy() > 0
 
 
 def fit_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[list[decision_list.Condition]]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, chat_windows, curve_packing, fingerprints, quality, secret_scan, toxicity
+from . import bpe, chat_windows, curve_packing, fingerprints, quality, secret_scan, toxicity, vector_duplicates
 from .labelled import held_out
 from .url_rules import UrlRule, judge_urls
 
@@ -113,3 +113,9 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
                                         F.sort_array(F.collect_list(F.struct("window", "said", "learned"))).alias("w"))
     return whole.select("conv_id", "n_turns", F.sha2(F.array_join("w.said", ""), 256).alias("turns_sha256"), "loss_chars",
                         F.sha2(F.array_join("w.learned", ""), 256).alias("loss_sha256"), "formatted_chars")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near duplicates, and whether it is the one of its group to keep."""
+    found = vector_duplicates.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+    return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))

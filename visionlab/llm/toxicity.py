@@ -133,10 +133,10 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
     Without labelled documents every text scores one half.
     """
     known = attach_labels(docs.select("doc_id", "text"), training_labels(labels, "toxic"))
-    table = count_words(known).toPandas()  # one row per slot at most
-    documents, contexts = (np.stack([table[f"{c}{i}"].to_numpy(np.int64) for i in (0, 1)]) for c in ("documents", "contexts"))
+    table = count_words(known).toArrow()  # one row per slot at most
+    documents, contexts = (np.stack([table[f"{c}{i}"].to_numpy() for i in (0, 1)]) for c in ("documents", "contexts"))
     counts = np.zeros((2, SLOTS), np.int32)
-    counts[:, table["slot"].to_numpy(np.int64)] = context_counts(documents, contexts.view(np.uint64))
+    counts[:, table["slot"].to_numpy()] = context_counts(documents, contexts.view(np.uint64))
     models = WordModels(counts)
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
@@ -152,8 +152,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
                                               "label": batch.column(1).cast(pa.int64())})
 
     sample = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", sample_rows).select("text", "label")
-    seen = sample.mapInArrow(weigh, "evidence array<double>, label bigint").toPandas()
-    rows = np.array(seen["evidence"].tolist(), float).reshape(-1, len(WORST_WORDS) + 1)
+    seen = sample.mapInArrow(weigh, "evidence array<double>, label bigint").toArrow()
+    rows = np.array(seen["evidence"].to_pylist(), float).reshape(-1, len(WORST_WORDS) + 1)
     weights = fit_weights(rows, (seen["label"].to_numpy() > 0).astype(float))
     shared.unpersist()
     return ToxicityModel(models.ratio(counts).astype(np.float32), weights)
