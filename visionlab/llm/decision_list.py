@@ -35,6 +35,14 @@ def _covered(rule: list[Condition], rows: dict[str, np.ndarray]) -> np.ndarray:
     return keep
 
 
+def _centred(condition: Condition, values: np.ndarray) -> Condition:
+    """The same split of ``values`` with the threshold in the middle of the gap."""
+    above = values > condition.threshold
+    if above.all() or not above.any():
+        return condition
+    return Condition(condition.feature, condition.above, float(values[above].min() + values[~above].max()) / 2)
+
+
 def _grow(rows: dict[str, np.ndarray], bad: np.ndarray, cuts: dict[str, np.ndarray], longest: int) -> list[Condition]:
     """Add the condition of greatest gain, weighted by the bad rows it keeps, while good rows remain."""
     rule, inside = [], np.ones(len(bad), bool)
@@ -53,6 +61,7 @@ def _grow(rows: dict[str, np.ndarray], bad: np.ndarray, cuts: dict[str, np.ndarr
                     best, gain = Condition(feature, above, float(thresholds[i])), gains[i]
         if best is None:
             break
+        best = _centred(best, rows[best.feature][inside])
         rule.append(best)
         inside &= best.holds(rows[best.feature])
     return rule
