@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 #: Symbols that a piece may have to be merged in one go; longer ones are streamed.
 BLOCK = 128
 #: Words, and pieces of words, whose ids each Python worker remembers.
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 17
 #: Texts whose ids are sent back to Spark together.
 OUTPUT_ROWS = 256
 #: Control characters that Python's ``split`` takes for white space and Unicode does not.
