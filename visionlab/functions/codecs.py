@@ -22,13 +22,20 @@ class ImageDecodeError(ValueError):
 
 
 def decode_rgb(data: bytes) -> np.ndarray:
-    """Decode PNG or BMP bytes to a (height, width, 3) uint8 RGB array."""
+    """Decode PNG or BMP bytes to a (height, width, 3) uint8 RGB array.
+
+    Headers of corrupt files can contradict the data in any way, so whatever
+    reading them runs into is reported as an ``ImageDecodeError``.
+    """
     if not data:
         raise ImageDecodeError("empty file")
-    if data[:8] == PNG_SIGNATURE:
-        return _decode_png(data)
-    if data[:2] == b"BM":
-        return _decode_bmp(data)
+    try:
+        if data[:8] == PNG_SIGNATURE:
+            return _decode_png(data)
+        if data[:2] == b"BM":
+            return _decode_bmp(data)
+    except (ValueError, IndexError, struct.error, MemoryError, OverflowError) as exc:
+        raise exc if isinstance(exc, ImageDecodeError) else ImageDecodeError(f"corrupt image: {exc}") from exc
     raise ImageDecodeError("not a PNG or BMP image")
 
 
@@ -62,50 +69,43 @@ def _png_chunks(data: bytes):
     raise ImageDecodeError("PNG without IEND")
 
 
-def _paeth_row(line: np.ndarray, prev: np.ndarray, bpp: int) -> np.ndarray:
-    out = bytearray(len(line))
-    for i in range(len(line)):
-        a = out[i - bpp] if i >= bpp else 0
-        b = int(prev[i])
-        c = int(prev[i - bpp]) if i >= bpp else 0
-        p = a + b - c
-        pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-        pred = a if pa <= pb and pa <= pc else (b if pb <= pc else c)
-        out[i] = (int(line[i]) + pred) & 0xFF
-    return np.frombuffer(bytes(out), dtype=np.uint8)
-
-
-def _average_row(line: np.ndarray, prev: np.ndarray, bpp: int) -> np.ndarray:
-    out = bytearray(len(line))
-    for i in range(len(line)):
-        a = out[i - bpp] if i >= bpp else 0
-        out[i] = (int(line[i]) + ((a + int(prev[i])) >> 1)) & 0xFF
-    return np.frombuffer(bytes(out), dtype=np.uint8)
-
-
-def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
+def _unfilter_diagonals(rows: np.ndarray, kinds: np.ndarray, channels: int) -> np.ndarray:
+    """Undo any mix of row filters, one diagonal of pixels at a time.
+
+    A pixel needs its neighbours to the left, above and above left, which all
+    lie on earlier diagonals, so the pixels of one diagonal are independent.
+    """
+    height, width = rows.shape[0], rows.shape[1] // channels
+    line = rows.reshape(height, width, channels)
+    out = np.zeros((height + 1, width + 1, channels), np.int16)  # with an empty row above and column before
+    for d in range(height + width - 1):
+        y = np.arange(max(0, d - width + 1), min(height, d + 1))
+        x = d - y
+        left, up, corner = out[y + 1, x], out[y, x + 1], out[y, x]
+        guess = left + up - corner
+        a, b, c = abs(guess - left), abs(guess - up), abs(guess - corner)
+        paeth = np.where((a <= b) & (a <= c), left, np.where(b <= c, up, corner))
+        kind = kinds[y][:, None]
+        out[y + 1, x + 1] = (line[y, x] + np.choose(kind, [0, left, up, (left + up) >> 1, paeth])) & 0xFF
+    return out[1:, 1:].astype(np.uint8).reshape(height, -1)
+
+
+def _unfilter(raw: bytes, height: int, stride: int, channels: int) -> np.ndarray:
     need = height * (stride + 1)
     if len(raw) < need:
         raise ImageDecodeError("PNG pixel data is truncated")
-    rows = np.frombuffer(raw[:need], dtype=np.uint8).reshape(height, stride + 1)
+    lines = np.frombuffer(raw[:need], dtype=np.uint8).reshape(height, stride + 1)
+    kinds, rows = lines[:, 0], lines[:, 1:]
+    if kinds.max() > 4:
+        raise ImageDecodeError(f"unknown PNG filter {kinds.max()}")
+    if kinds.max() > 2:
+        return _unfilter_diagonals(rows, kinds, channels)
     out = np.zeros((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.uint8)
     for y in range(height):
-        kind, line = rows[y, 0], rows[y, 1:]
-        if kind == 0:
-            cur = line
-        elif kind == 1:
-            cur = np.cumsum(line.reshape(-1, bpp), axis=0, dtype=np.uint8).reshape(-1)
-        elif kind == 2:
-            cur = line + prev
-        elif kind == 3:
-            cur = _average_row(line, prev, bpp)
-        elif kind == 4:
-            cur = _paeth_row(line, prev, bpp)
+        if kinds[y] == 1:
+            out[y] = np.cumsum(rows[y].reshape(-1, channels), axis=0, dtype=np.uint8).reshape(-1)
         else:
-            raise ImageDecodeError(f"unknown PNG filter {kind}")
-        out[y] = cur
-        prev = out[y]
+            out[y] = rows[y] + out[y - 1] if kinds[y] and y else rows[y]
     return out
 
 

@@ -20,8 +20,6 @@ from .ranking import global_positions, hash_positions
 REAL, SYNTHETIC, TEST = "train_real", "train_synthetic", "test_fixed"
 SPLITS = (REAL, SYNTHETIC, TEST)
 SEED = 42
-MAX_INLINE_CLASSES = 64
-MAX_CLASSES = 100_000
 
 
 class DataCheckError(ValueError):
@@ -31,40 +29,30 @@ class DataCheckError(ValueError):
 # ---------------------------------------------------------------- labels
 
 
-def class_names(samples: DataFrame, split: str | None = None) -> list[str]:
-    """Sorted distinct class names (binary order), optionally of one split.
+def class_labels(samples: DataFrame, split: str | None = None) -> DataFrame:
+    """``class_name, label``: the 0-based place of each class in binary name order, optionally of one split.
 
-    The class dictionary is the one small object every job needs on the
-    driver; its size is checked before it is collected.
+    The names are numbered together, but there is one row per class, not per sample.
     """
     src = samples if split is None else samples.filter(F.col("split") == split)
     names = src.select("class_name").where(F.col("class_name").isNotNull()).distinct()
-    n = names.count()
-    if n > MAX_CLASSES:
-        raise DataCheckError(f"{n} classes exceed the supported {MAX_CLASSES}")
-    return [r[0] for r in names.orderBy("class_name").collect()]
+    place = F.row_number().over(Window.orderBy("class_name"))
+    return names.select("class_name", (place - 1).cast("int").alias("label"))
+
 
+def class_names(samples: DataFrame, split: str | None = None) -> list[str]:
+    """The class names in label order, for jobs whose K x K result needs them on the driver anyway."""
+    return [r["class_name"] for r in class_labels(samples, split).orderBy("label").collect()]
 
-def with_labels(samples: DataFrame, names: list[str], label_col: str = "label") -> DataFrame:
-    """Add the 0-based position of ``class_name`` in ``names``; other classes are dropped.
 
-    A short list is inlined as a literal array; a long one is joined as a
-    broadcast table whose size is the checked class count.
-    """
-    if len(names) <= MAX_INLINE_CLASSES:
-        arr = F.array(*[F.lit(n) for n in names])
-        pos = F.array_position(arr, F.col("class_name"))
-        return (samples.withColumn(label_col, (pos - 1).cast("int"))
-                .filter(F.col(label_col) >= 0))
-    spark = samples.sparkSession
-    table = spark.createDataFrame(list(enumerate(names)), f"{label_col} int, class_name string")
-    return samples.join(F.broadcast(table), "class_name")
+def with_labels(samples: DataFrame, labels: DataFrame) -> DataFrame:
+    """``samples`` with the ``label`` of their class last; rows of other classes are dropped."""
+    return samples.join(labels, "class_name").select(*samples.columns, "label")
 
 
 def encode_labels(features: DataFrame, class_split: str = TEST) -> DataFrame:
     """sample_id, class_name, label with classes taken from the test split."""
-    names = class_names(features, class_split)
-    return with_labels(features, names).select("sample_id", "class_name", "label")
+    return with_labels(features, class_labels(features, class_split)).select("sample_id", "class_name", "label")
 
 
 # ---------------------------------------------------------------- splits
@@ -132,10 +120,11 @@ def assert_scenario_checks(samples: DataFrame, compare_classes: bool = True) ->
     if failed:
         raise DataCheckError("failed split checks: " + ", ".join(failed))
     if compare_classes:
-        missing = class_mismatches(samples).limit(20).collect()
-        if missing:
-            pairs = ", ".join(f"{r['split']}/{r['class_name']}" for r in missing)
-            raise DataCheckError("class lists differ between splits: missing " + pairs)
+        missing = class_mismatches(samples)
+        n = missing.count()
+        if n:
+            pairs = ", ".join(f"{r['split']}/{r['class_name']}" for r in missing.orderBy("split", "class_name").limit(20).collect())
+            raise DataCheckError(f"class lists differ between splits: {n} missing, such as {pairs}")
     r = rows[0]
     return {"n_real": r["n_real"], "n_synthetic": r["n_synthetic"], "n_test": r["n_test"]}
 

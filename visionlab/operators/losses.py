@@ -88,12 +88,11 @@ def epoch_loss(batch_losses: DataFrame) -> DataFrame:
     """Training loss per run and epoch, a mean of per-batch means.
 
     A short last batch weighs as much as a full one in ``epoch_loss``;
-    ``sample_loss`` weights each batch by its rows. The log is hash-partitioned
-    once on (run, epoch); both the re-log resolution and the epoch aggregate
-    reuse that partitioning, so the job shuffles the log once.
+    ``sample_loss`` weights each batch by its rows. Re-logged batches are
+    resolved per (run, epoch, batch), which spreads even one long epoch over
+    all tasks; the epochs are then summed from partial sums.
     """
-    by_epoch = batch_losses.repartition("run_id", "epoch")
-    return epoch_loss_from_clean(clean_loss_log(by_epoch))
+    return epoch_loss_from_clean(clean_loss_log(batch_losses))
 
 
 def epoch_loss_trend(batch_losses: DataFrame) -> DataFrame:

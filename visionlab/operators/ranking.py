@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 
 from ..session import cut_lineage
 
+_BUCKET_ROWS = 4096
 _ROW_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
@@ -57,7 +58,7 @@ def global_positions(df: DataFrame, order: list, name: str = "position",
 
 
 def hash_positions(df: DataFrame, hash_col: str, tie_cols: list[str], name: str = "position",
-                   group_cols: list[str] | None = None, prefix_digits: int = 3,
+                   group_cols: list[str] | None = None,
                    limit: Column | int | None = None,
                    broadcast_offsets: bool = True) -> DataFrame:
     """1-based position within ``group_cols`` by (md5 hex ``hash_col``, ``tie_cols``).
@@ -65,10 +66,15 @@ def hash_positions(df: DataFrame, hash_col: str, tie_cols: list[str], name: str
     With ``limit`` only rows whose position is at most the limit are returned;
     whole buckets past the limit are dropped before any row is ranked.
     ``limit`` may be a column of the frame (a per-group limit).
-    The bucket table has at most 16^prefix_digits rows per group; it is
-    broadcast unless the caller has an unbounded number of groups.
+    Rows are bucketed by as many leading hex digits as keep a bucket at about
+    ``_BUCKET_ROWS`` rows, whatever the size of ``df``. The bucket table is then
+    that much smaller; it is broadcast unless the caller has an unbounded
+    number of groups.
     """
     g = list(group_cols or [])
+    rows, prefix_digits = df.count(), 1
+    while rows > _BUCKET_ROWS * 16 ** prefix_digits:
+        prefix_digits += 1
     bucket = F.substring(F.col(hash_col), 1, prefix_digits)
     b = df.withColumn("_bucket", bucket)
     counts = b.groupBy(*g, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import images
-from ..operators.datasets import REAL, TEST, scenario_membership
+from ..operators.datasets import REAL, TEST, class_labels, scenario_membership, with_labels
 from ..session import work_folder
 from ..sources import image_files as files
 from ..sources.tables import read_table
@@ -20,7 +20,7 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _encoded(spark: SparkSession, folder: str, splits=None) -> DataFrame:
     """Image files of the tree with their bytes, spread over the cores."""
-    samples = files.scan_labeled_images(_files(spark, folder), ROOT, keep_content=True)
+    samples = files.image_samples(_files(spark, folder), ROOT, extra=("content",))
     if splits:
         samples = samples.filter(F.col("split").isin(*splits))
     return images.spread(samples)
@@ -48,34 +48,28 @@ def scan_labeled_images(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_images(spark: SparkSession, folder: str) -> DataFrame:
     """Every sample decoded to RGB; undecodable files flagged with ok = false."""
-    samples = files.scan_labeled_images(_files(spark, folder), ROOT, keep_content=True)
+    samples = files.image_samples(_files(spark, folder), ROOT, extra=("content",))
     return files.decode_images(samples, mode="flag")
 
 
 def validate_image_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Classify every file as usable or rejected, writing both lists.
 
-    The rejected files go to ``<out>/quarantine`` and the usable samples to
-    ``<out>/samples`` (Parquet); the returned frame reads both back.
+    The usable samples go to ``<out>/catalog/status=ok`` and the rejected files
+    to ``<out>/catalog/status=rejected`` (Parquet); the returned frame reads both back.
     """
     out = out or work_folder(spark, "catalog")
-    catalog = files.validate_image_catalog(images.spread(_files(spark, folder), "file_id"), ROOT)
+    catalog = files.validate_image_catalog(images.spread(_files(spark, folder), key="file_id"), ROOT)
     catalog.write.mode("overwrite").partitionBy("status").parquet(f"{out}/catalog")
     stored = spark.read.parquet(f"{out}/catalog")
-    stored.filter(F.col("status") == "rejected").write.mode("overwrite").parquet(f"{out}/quarantine")
-    stored.filter(F.col("status") == "ok").write.mode("overwrite").parquet(f"{out}/samples")
-    ok = spark.read.parquet(f"{out}/samples").withColumn("status", F.lit("ok"))
-    bad = spark.read.parquet(f"{out}/quarantine").withColumn("status", F.lit("rejected"))
-    return ok.unionByName(bad).select("file_id", "sample_id", "status", "reason")
+    return stored.select("file_id", "sample_id", "status", "reason")
 
 
 def build_training_sets(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Validated E1-E4 membership with labels, built from the image tree."""
-    samples = (files.scan_labeled_images(_files(spark, folder), ROOT)
+    samples = (files.image_samples(_files(spark, folder), ROOT)
                .filter((F.col("length") > 0) & F.col("split").isin(*files.SPLITS)))
-    from ..operators.datasets import class_names, with_labels
-    names = class_names(samples)
-    labelled = with_labels(samples.drop("label"), names)
+    labelled = with_labels(samples, class_labels(samples))
     return scenario_membership(labelled, seed, extra_cols=("label",)).select(
         "experiment", "role", "sample_id", "class_name", "label")
 

@@ -22,7 +22,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType
 
 from ..functions.codecs import ImageDecodeError, decode_rgb, is_decodable
-from ..operators.datasets import SPLITS, class_names, split_counts, with_labels
+from ..operators.datasets import SPLITS, class_labels, split_counts, with_labels
 from ..session import compute_once
 
 # File suffixes the file-count check accepts.
@@ -81,21 +81,25 @@ def count_prepared_images(files: DataFrame, root: str = DEFAULT_ROOT, splits=SPL
     return split_counts(tagged, splits)
 
 
-def scan_labeled_images(files: DataFrame, root: str = DEFAULT_ROOT,
-                        suffixes=LOADER_SUFFIXES, keep_content: bool = False) -> DataFrame:
-    """sample_id, split, class_name, label, length of every image file in the tree.
+def image_samples(files: DataFrame, root: str = DEFAULT_ROOT, suffixes=LOADER_SUFFIXES,
+                  extra: tuple[str, ...] = ("length",)) -> DataFrame:
+    """sample_id, split, class_name and the ``extra`` columns of every image file in the tree.
 
-    The class is the first folder below the split, at any file depth. Labels
-    number the sorted distinct class names of all kept rows.
+    The class is the first folder below the split, at any file depth.
     """
     rel = relative_path(root)
     ok, split, cls = _tree_parts(rel)
-    extra = ["content"] if keep_content else []
-    samples = (files.filter(rel.isNotNull() & ok & has_suffix(suffixes))
-               .select(rel.alias("sample_id"), split.alias("split"), cls.alias("class_name"),
-                       "length", *extra))
-    names = class_names(samples)
-    return with_labels(samples, names).select("sample_id", "split", "class_name", "label", "length", *extra)
+    return (files.filter(rel.isNotNull() & ok & has_suffix(suffixes))
+            .select(rel.alias("sample_id"), split.alias("split"), cls.alias("class_name"), *extra))
+
+
+def scan_labeled_images(files: DataFrame, root: str = DEFAULT_ROOT, suffixes=LOADER_SUFFIXES) -> DataFrame:
+    """sample_id, split, class_name, label, length of every image file in the tree.
+
+    Labels number the sorted distinct class names of all kept rows.
+    """
+    samples = image_samples(files, root, suffixes)
+    return with_labels(samples, class_labels(samples)).select("sample_id", "split", "class_name", "label", "length")
 
 
 @pandas_udf(BooleanType())
@@ -126,16 +130,18 @@ def validate_image_catalog(files: DataFrame, root: str = DEFAULT_ROOT, splits=SP
          .when(~has_suffix(suffixes), F.lit("not_image"))
          .when(F.col("length") == 0, F.lit("empty")).alias("_early"),
         "content")
-    checked = base.withColumn(
-        "_early", F.when(F.col("_early").isNull() & ~decodable("content"), F.lit("undecodable"))
-        .otherwise(F.col("_early")))
+    # Spark runs a Python function on every row, so files rejected so far are sent without their bytes.
+    checked = base.withColumn("content", F.when(F.col("_early").isNull(), F.col("content"))).withColumn(
+        "_early", F.coalesce("_early", F.when(~decodable("content"), F.lit("undecodable"))))
     # The byte-level checks run once; both branches below read the small result.
     keyed = compute_once(
         checked.withColumn("_h", F.when(F.col("_early").isNull(), F.sha2("content", 256)))
         .drop("content"))
     first = (keyed.filter(F.col("_h").isNotNull()).groupBy("_h")
              .agg(F.min("file_id").alias("_first")))
-    joined = keyed.join(first, "_h", "left")
+    # Rejected files have no hash; a key of their own spreads them instead of gathering them at null.
+    spread = F.coalesce(F.col("_h"), F.col("file_id").cast("string"))
+    joined = keyed.withColumn("_h", spread).join(first, "_h", "left")
     reason = F.coalesce(F.col("_early"),
                         F.when(F.col("file_id") != F.col("_first"), F.lit("duplicate_content")))
     return joined.select("file_id", "sample_id",
@@ -180,10 +186,6 @@ def decode_images(samples: DataFrame, mode: str = "fail") -> DataFrame:
                                                               DECODED_SCHEMA)
 
 
-def image_array(row_data: bytes, height: int, width: int) -> np.ndarray:
-    return np.frombuffer(row_data, dtype=np.uint8).reshape(height, width, 3)
-
-
 # ------------------------------------------------- DuckDB statements of the same results
 
 FILTER_IMAGE_FILES_SQL = """
