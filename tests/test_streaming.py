@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def test_run_scores_stream_equals_batch_and_restarts_cleanly(spark, sf001, scrat
     assert same_rows([tuple(r) for r in got], [tuple(r) for r in want])
     again = incremental.streaming_run_scores(_stream(spark, src, pred.schema), state).collect()
     assert same_rows([tuple(r) for r in again], [tuple(r) for r in want])
-    assert len(incremental.versions(spark, f"{state}/cells")) >= 4
+    assert len(incremental.versions(spark, f"{state}/log")) >= 4
 
 
 def test_epoch_loss_stream_equals_batch(spark, sf001, scratch_dir):
@@ -47,6 +48,17 @@ def test_epoch_loss_stream_equals_batch(spark, sf001, scratch_dir):
     assert same_rows([tuple(r) for r in got], [tuple(r) for r in want])
 
 
+def test_an_infinite_loss_can_be_logged_again(spark, scratch_dir):
+    schema = "run_id string, epoch int, batch bigint, batch_rows int, loss double, logged_at timestamp"
+    start = datetime.datetime(2026, 2, 1)
+    for i, loss in enumerate((float("inf"), 1.0)):
+        rows = [("r", 1, 0, 10, loss, start + datetime.timedelta(hours=i)), ("r", 1, 1 + i, 10, 2.0, start)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch_dir}/log/{i}")
+    log = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/log")
+    got = incremental.streaming_epoch_loss(_stream(spark, f"{scratch_dir}/log", log.schema), f"{scratch_dir}/s").collect()
+    assert got == losses.epoch_loss(log).collect() and got[0]["epoch_loss"] == 5 / 3
+
+
 def test_split_counts_count_each_file_once(spark, sf001, scratch_dir):
     files = spark.read.parquet(f"{sf001}/image_files.parquet").drop("content")
     src = os.path.join(scratch_dir, "files")

@@ -60,6 +60,12 @@ def approx_loss_quantiles(test_logits: DataFrame, probs=(0.25, 0.5, 0.75, 0.95),
 LOSS_LOG_KEYS = ("run_id", "epoch", "batch")
 
 
+def log_order(rest: list[str]):
+    """Orders the entries of one batch: the latest, then the smaller loss; carries the other columns along."""
+    return F.struct((-F.unix_micros("logged_at")).alias("t"), F.col("loss").alias("l"),
+                    F.struct(*[F.col(c) for c in rest]).alias("row"))
+
+
 def clean_loss_log(batch_losses: DataFrame) -> DataFrame:
     """One row per (run, epoch, batch): the latest logged value, ties by smaller loss.
 
@@ -68,9 +74,7 @@ def clean_loss_log(batch_losses: DataFrame) -> DataFrame:
     """
     cols = batch_losses.columns
     rest = [c for c in cols if c not in LOSS_LOG_KEYS]
-    order = F.struct((-F.unix_micros("logged_at")).alias("t"), F.col("loss").alias("l"),
-                     F.struct(*[F.col(c) for c in rest]).alias("row"))
-    return (batch_losses.groupBy(*LOSS_LOG_KEYS).agg(F.min(order).alias("_m"))
+    return (batch_losses.groupBy(*LOSS_LOG_KEYS).agg(F.min(log_order(rest)).alias("_m"))
             .select(*[F.col(c) if c in LOSS_LOG_KEYS else F.col(f"_m.row.{c}").alias(c) for c in cols]))
 
 

@@ -21,6 +21,16 @@ def _keys(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def score_order(time_col: str = "scored_at"):
+    """Orders the scores of one sample: the latest, then the smallest prediction, nulls last."""
+    return F.struct(
+        (-F.unix_micros(F.col(time_col))).alias("t"),
+        F.col("prediction").isNull().alias("missing"),
+        F.col("prediction").alias("prediction"),
+        F.col("label").alias("label"),
+    )
+
+
 def reduce_predictions(predictions: DataFrame, keys=RUN, sample_col: str = "sample_id",
                        time_col: str = "scored_at") -> DataFrame:
     """One row per (run, sample): the latest score, then the smallest prediction.
@@ -30,14 +40,8 @@ def reduce_predictions(predictions: DataFrame, keys=RUN, sample_col: str = "samp
     ``prediction`` stays null when the kept row had none.
     """
     ks = _keys(keys)
-    order = F.struct(
-        (-F.unix_micros(F.col(time_col))).alias("t"),
-        F.col("prediction").isNull().alias("missing"),
-        F.col("prediction").alias("prediction"),
-        F.col("label").alias("label"),
-    )
     return (predictions.groupBy(*ks, sample_col)
-            .agg(F.min(order).alias("kept"), F.count(F.lit(1)).alias("n_input"))
+            .agg(F.min(score_order(time_col)).alias("kept"), F.count(F.lit(1)).alias("n_input"))
             .select(*ks, sample_col, F.col("kept.label").alias("label"),
                     F.col("kept.prediction").alias("prediction"), "n_input"))
 
@@ -204,9 +208,13 @@ def score_runs(predictions: DataFrame, keys=RUN) -> DataFrame:
     samples so a run holding a third of the log is cut into many tasks --
     and the reduced rows are scored in one pass.
     """
+    return score_reduced(reduce_predictions(predictions, keys), keys)
+
+
+def score_reduced(reduced: DataFrame, keys=RUN) -> DataFrame:
+    """``score_runs`` from one row per (run, sample) with its label, prediction and ``n_input``."""
     ks = _keys(keys)
-    reduced = reduce_predictions(predictions, ks).withColumn("n", F.lit(1))
-    scores = run_scores(reduced, ks, {"n_input": "bigint"})
+    scores = run_scores(reduced.withColumn("n", F.lit(1)), ks, {"n_input": "bigint"})
     return scores.select(*ks, "n_scored", "n_correct", "test_accuracy", "test_macro_f1",
                          (F.col("n_input") - F.col("n_scored")).cast("bigint").alias("n_dropped"))
 

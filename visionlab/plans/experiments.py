@@ -10,16 +10,17 @@ aggregated across executors.
 
 from __future__ import annotations
 
+import functools
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.names import run_id as run_id_expr
 from ..operators import analysis, classifier, datasets, grid as grid_ops
 from ..operators.metrics import confusion_from_cells, pair_cells
-from ..session import work_folder
+from ..session import cut_lineage, work_folder
 from ..sources import image_files, matrices, results
 from ..sources.tables import read_table
 
@@ -30,50 +31,49 @@ MAX_ITER = 100
 def labelled_features(features: DataFrame) -> tuple[DataFrame, list[str]]:
     """Rows with an embedding, labelled by the sorted class names of the table."""
     usable = features.filter(F.col("embedding").isNotNull())
-    names = datasets.class_names(features)
-    return datasets.with_labels(usable, names), names
+    return datasets.with_labels(usable, datasets.class_labels(features)), datasets.class_names(features)
+
+
+def training_rows(labelled: DataFrame, experiment: str, seed: int = SEED) -> DataFrame:
+    """The training rows of one scenario. E4's sample is drawn on ids; the vectors join it afterwards."""
+    splits = {"E1": (datasets.REAL, datasets.SYNTHETIC), "E2": (datasets.SYNTHETIC,), "E3": (datasets.REAL,)}
+    if experiment in splits:
+        return labelled.filter(F.col("split").isin(*splits[experiment]))
+    chosen = datasets.size_matched_sample(labelled.select("sample_id", "split", "class_name"), seed)
+    return labelled.join(chosen.select("sample_id"), "sample_id", "left_semi")
 
 
 class ScenarioFits:
-    """Classifier heads of the scenarios, fitted once each and scored on the test rows."""
+    """Classifier heads of the scenarios asked for, each fitted once and scored on the same test rows."""
 
     CONCURRENT_FITS = 4
 
-    def __init__(self, features: DataFrame, experiments, max_iter: int = MAX_ITER, seed: int = SEED):
+    def __init__(self, features: DataFrame, experiments, max_iter: int = MAX_ITER, seed: int = SEED,
+                 reg: float = classifier.DEFAULT_REG):
         labelled, self.names = labelled_features(features)
         self.k = len(self.names)
-        self.membership = datasets.scenario_membership(
-            labelled, seed, extra_cols=("label", "embedding")).persist(StorageLevel.MEMORY_AND_DISK)
-        self.membership.count()  # materialise once before the fits read it concurrently
-        exps = sorted(set(experiments))
+        self.test = labelled.filter(F.col("split") == datasets.TEST)
 
         def fit(e):
-            train = self.membership.filter((F.col("experiment") == e) & (F.col("role") == "train"))
-            return e, classifier.fit_softmax(train, self.k, max_iter)
+            train = training_rows(labelled, e, seed)
+            return e, (*classifier.fit_softmax(train, self.k, max_iter, reg), train.count())
 
         with ThreadPoolExecutor(max_workers=self.CONCURRENT_FITS) as pool:
-            fitted = dict(pool.map(fit, exps))
-        self.models = {e: m for e, (m, _) in fitted.items()}
-        self.seconds = {e: s for e, (_, s) in fitted.items()}
+            fitted = dict(pool.map(fit, sorted(set(experiments))))
+        self.models = {e: f[0] for e, f in fitted.items()}
+        self.seconds = {e: f[1] for e, f in fitted.items()}
+        self.sizes = {e: f[2] for e, f in fitted.items()}
 
     def predictions(self) -> DataFrame:
         """experiment, sample_id, label, prediction, probability of every test row."""
-        parts = []
-        for e, model in self.models.items():
-            test = self.membership.filter((F.col("experiment") == e) & (F.col("role") == "test"))
-            parts.append(classifier.score(model, test, keep=("experiment", "sample_id", "label")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def train_sizes(self) -> DataFrame:
-        return (self.membership.filter(F.col("role") == "train").groupBy("experiment")
-                .agg(F.count(F.lit(1)).alias("n_train")))
-
-    def timings(self, spark: SparkSession) -> DataFrame:
-        rows = [(e, float(s)) for e, s in self.seconds.items()]
-        return spark.createDataFrame(rows, "experiment string, train_time_sec double")
+        parts = [classifier.score(model, self.test).select(F.lit(e).alias("experiment"), "*")
+                 for e, model in self.models.items()]
+        return functools.reduce(DataFrame.unionByName, parts)
+
+    def fits(self, spark: SparkSession) -> DataFrame:
+        """experiment, n_train, train_time_sec: one row per scenario."""
+        rows = [(e, self.sizes[e], float(s)) for e, s in self.seconds.items()]
+        return spark.createDataFrame(rows, "experiment string, n_train bigint, train_time_sec double")
 
     def scores(self) -> DataFrame:
         """experiment, n, test_accuracy, test_macro_f1, confusion (K x K)."""
@@ -83,9 +83,6 @@ class ScenarioFits:
         pred = self.predictions().select("experiment", "label", "prediction")
         return confusion_from_cells(pair_cells(pred, ["experiment"]), self.k, ["experiment"])
 
-    def close(self) -> None:
-        self.membership.unpersist()
-
 
 # ---------------------------------------------------------------- single classifier
 
@@ -111,8 +108,7 @@ def extract_features(spark: SparkSession, folder: str, backbone: str = "pooled_r
     """
     from ..operators import images
 
-    samples = image_files.scan_labeled_images(read_table(spark, folder, "image_files"),
-                                              image_files.DEFAULT_ROOT, keep_content=True)
+    samples = image_files.image_samples(read_table(spark, folder, "image_files"), extra=("content",))
     return images.apply_steps(images.spread(samples), ["decode", "resize", "tensor", "normalize"],
                               ["sample_id"], 224, embed=classifier.backbone(backbone))
 
@@ -125,8 +121,7 @@ def run_experiments(spark: SparkSession, folder: str, max_iter: int = MAX_ITER)
     grid = grid_ops.experiment_grid(read_table(spark, folder, "experiment_plan"))
     exps = [r[0] for r in grid.select("experiment").distinct().collect()]
     fits = ScenarioFits(read_table(spark, folder, "features"), exps, max_iter)
-    per_exp = (fits.scores().join(fits.train_sizes(), "experiment")
-               .join(F.broadcast(fits.timings(spark)), "experiment"))
+    per_exp = fits.scores().join(F.broadcast(fits.fits(spark)), "experiment")
     return grid.join(per_exp, "experiment").select(
         "run_id", "run_ord", "model", "experiment", "augmentation", "n_train",
         "test_accuracy", "test_macro_f1", "train_time_sec")
@@ -135,59 +130,67 @@ def run_experiments(spark: SparkSession, folder: str, max_iter: int = MAX_ITER)
 RUNS_DIR, MATRICES_DIR = "runs", "matrices"
 
 
+def _finished(spark: SparkSession, runs_dir: str, matrices_dir: str) -> set[str]:
+    """Runs that have both a scored row and a matrix below the output folders."""
+    try:
+        scored = results.read_run_table(spark, runs_dir).filter(
+            F.col("test_accuracy").isNotNull() & ~F.isnan("test_accuracy")).select("run_id")
+        stored = matrices.read_matrix_folder(spark, matrices_dir).select(
+            matrices.run_id_from_path(F.col("file_path")).alias("run_id"))
+        return {r[0] for r in scored.join(stored, "run_id", "left_semi").collect()}
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return set()
+        raise
+
+
 def run_experiment_grid(spark: SparkSession, folder: str, out: str | None = None,
                         max_iter: int = MAX_ITER) -> DataFrame:
     """Run every valid planned run, keeping a restartable run table and matrices.
 
-    Runs already finished in ``out`` are skipped. Each scenario's runs are
-    written as soon as its classifier is scored: rows into ``out/runs``
-    (partitioned by run, replacing only those runs) and one matrix file per
-    run into ``out/matrices``.
+    Scenarios are fitted, scored and written one after the other. A run's
+    matrix goes to ``out/matrices`` first and its row to ``out/runs`` last, so a
+    stop at any point leaves finished runs, which a restart skips, and runs that
+    it does again. The plan is small by nature (one row per wanted run), and the
+    runs still to do are fixed before anything is written.
     """
     out = out or work_folder(spark, "grid")
     runs_dir, mats_dir = f"{out}/{RUNS_DIR}", f"{out}/{MATRICES_DIR}"
-    plan = read_table(spark, folder, "experiment_plan")
-    grid = grid_ops.experiment_grid(plan, keep_config=True)
-    try:
-        done = results.read_run_table(spark, runs_dir).filter(
-            F.col("test_accuracy").isNotNull() & ~F.isnan("test_accuracy")).select("run_id")
-        pending = grid.join(done, "run_id", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        pending = grid
-    pending = pending.persist()
-    exps = sorted(r[0] for r in pending.select("experiment").distinct().collect())
-    if exps:
-        fits = ScenarioFits(read_table(spark, folder, "features"), exps, max_iter)
-        scores = fits.scores().join(F.broadcast(fits.timings(spark)), "experiment")
-        cells = fits.confusion_cells()
-        for e in exps:
-            runs = pending.filter(F.col("experiment") == e)
-            rows = runs.join(scores.filter(F.col("experiment") == e), "experiment").select(
-                "run_id", "model", "experiment", "augmentation", "epochs", "lr", "batch_size",
-                "train_time_sec", "test_accuracy", "test_macro_f1",
-                F.concat(F.lit(MATRICES_DIR + "/run_id="), F.col("run_id")).alias("confusion_matrix_csv"),
-                F.current_timestamp().alias("finished_at"), F.lit(None).cast("string").alias("notes"))
-            results.write_results(rows, runs_dir)
-            run_cells = (runs.select("run_id", "experiment")
-                         .join(cells.filter(F.col("experiment") == e), "experiment")
-                         .select("run_id", "label", "prediction", "n"))
-            matrices.write_confusion_matrices(run_cells, fits.names, mats_dir)
-        fits.close()
-    pending.unpersist()
+    grid = grid_ops.experiment_grid(read_table(spark, folder, "experiment_plan"), keep_config=True)
+    done = _finished(spark, runs_dir, mats_dir)
+    planned = grid.select("run_id", "model", "experiment", "augmentation", "epochs", "lr", "batch_size")
+    pending = [r for r in planned.collect() if r["run_id"] not in done]
+    for e in sorted({r["experiment"] for r in pending}):
+        runs = spark.createDataFrame([r for r in pending if r["experiment"] == e], planned.schema)
+        fits = ScenarioFits(read_table(spark, folder, "features"), [e], max_iter)
+        cells = runs.select("run_id", "experiment").join(fits.confusion_cells(), "experiment")
+        matrices.write_confusion_matrices(cells.select("run_id", "label", "prediction", "n"), fits.names, mats_dir)
+        scored = fits.scores().join(F.broadcast(fits.fits(spark)), "experiment")
+        results.write_results(runs.join(scored, "experiment").select(
+            *planned.columns, "train_time_sec", "test_accuracy", "test_macro_f1",
+            F.concat(F.lit(MATRICES_DIR + "/run_id="), F.col("run_id")).alias("confusion_matrix_csv"),
+            F.current_timestamp().alias("finished_at"), F.lit(None).cast("string").alias("notes")), runs_dir)
     return results.read_run_table(spark, runs_dir).select(
         "run_id", "model", "experiment", "augmentation", "epochs", "lr", "batch_size",
         "train_time_sec", "test_accuracy", "test_macro_f1", "confusion_matrix_csv")
 
 
+def training_curve(spark: SparkSession, folder: str, max_iter: int = MAX_ITER) -> DataFrame:
+    """Mean cross-entropy of the E1 classifier on its training rows after each iteration.
+
+    The fit has no penalty here, so the solver's objective is the loss itself.
+    """
+    fits = ScenarioFits(read_table(spark, folder, "features"), ["E1"], max_iter, reg=0.0)
+    return spark.createDataFrame(list(enumerate(classifier.training_losses(fits.models["E1"]))), "iteration int, loss double")
+
+
 def _single_runs(spark: SparkSession, folder: str, model: str, experiment: str, presets,
                  epochs: int, batch_size: int, lr: float, max_iter: int) -> tuple[DataFrame, "ScenarioFits"]:
     fits = ScenarioFits(read_table(spark, folder, "features"), [experiment], max_iter)
     config = spark.createDataFrame(
         [(model, experiment, p, epochs, batch_size, lr) for p in presets],
         "model string, experiment string, augmentation string, epochs int, batch_size int, lr double")
-    rows = (config.join(fits.scores(), "experiment").join(F.broadcast(fits.timings(spark)), "experiment")
+    rows = (config.join(fits.scores(), "experiment").join(F.broadcast(fits.fits(spark)), "experiment")
             .withColumn("run_id", run_id_expr("model", "experiment", "augmentation")))
     return rows, fits
 
@@ -199,8 +202,8 @@ def run_mini_experiments(spark: SparkSession, folder: str, log: str | None = Non
     Returns the two rows this call appended; the log itself keeps growing.
     """
     rows, fits = _single_runs(spark, folder, "resnet_18", "E1", ("A1", "A2"), 5, 64, 1e-4, max_iter)
-    appended = rows.select("model", "experiment", "augmentation", "test_accuracy", "test_macro_f1",
-                           "train_time_sec").persist()
+    appended = cut_lineage(rows.select("model", "experiment", "augmentation", "test_accuracy", "test_macro_f1",
+                                       "train_time_sec"))
     results.append_results(appended, log or work_folder(spark, "mini-log"))
     out = appended.select("model", "experiment", "augmentation", F.col("test_accuracy").alias("accuracy"),
                           F.col("test_macro_f1").alias("macro_f1"), "train_time_sec")

@@ -15,7 +15,6 @@ from ..session import work_folder
 from ..sources import matrices, results
 from ..sources.tables import read_table
 
-NUM_CLASSES = 8
 
 
 def _runs(spark: SparkSession, folder: str) -> DataFrame:

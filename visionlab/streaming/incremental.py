@@ -1,33 +1,21 @@
 """Incremental reports over logs that keep growing.
 
-Pattern shared by the stateful jobs here:
-
-1. The raw stream is keyed by the identity of a logged item (a scored
-   sample of a run, a logged batch of an epoch). ``applyInPandasWithState``
-   keeps the currently winning row of each key in Spark's state store, which
-   is partitioned by key and checkpointed, so late and repeated rows are
-   resolved exactly and a restart resumes without re-counting.
-2. Whenever a key's winner changes, the state function emits a *retraction*
-   of the old winner and an *addition* of the new one.
-3. ``foreachBatch`` sums the deltas of the micro-batch into a small summary
-   table (one row per run and cell, or per run and epoch) and writes the new
-   summary as version ``batch_id``. A replayed batch rewrites the same
-   version from the same previous version, so the sink is idempotent.
-
-No step gathers a run's rows in one place: the state is per item and the
-summary is per run and cell.
+Logs repeat and correct themselves: a sample is scored again, a batch is
+logged again after a restart. Spark's own streaming aggregation keeps the row
+that counts for each logged item in its state store, checkpointed and
+partitioned by item, so late and repeated rows are resolved exactly and a
+restart resumes without counting anything twice. Each micro-batch stores the
+items that it changed, and the reports are the batch reports over the resolved
+log, so both always agree.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
 
-from ..operators.metrics import run_scores
+from ..operators import losses, metrics
 from ..sources import image_files
 
 VERSION_PREFIX = "v="
@@ -55,9 +43,9 @@ def versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def read_version(spark: SparkSession, root: str, schema: str, below: int | None = None) -> DataFrame:
-    """The newest committed version (older than ``below`` when given), or an empty frame."""
-    vs = [v for v in versions(spark, root) if below is None or v < below]
+def read_version(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The newest committed version, or an empty frame."""
+    vs = versions(spark, root)
     if not vs:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root}/{VERSION_PREFIX}{vs[-1]}")
@@ -74,161 +62,46 @@ def _run_to_end(query_builder, checkpoint: str):
         raise q.exception()
 
 
-# ---------------------------------------------------------------- run scores
-
-PRED_STATE = "t long, missing boolean, prediction int, label int"
-PRED_DELTA = "run_id string, label int, prediction int, d_pairs long, d_input long"
-CELL_SCHEMA = "run_id string, label int, prediction int, n long, n_input long"
+# ---------------------------------------------------------------- resolved logs
 
 
-def _pair_winner(key, batches, state):
-    """Resolve one (run, sample): latest scored_at, then smallest prediction, nulls last.
+def resolve_log(stream: DataFrame, keys: list[str], order: Column, state_root: str) -> DataFrame:
+    """The row of each key that comes first by ``order``, and how many rows the key has had.
 
-    Called once per key and micro-batch, so it compares plain tuples over the
-    column lists instead of building and sorting a pandas frame per key.
+    Consumes what the stream has now. Spark's state keeps the best row and the
+    count of every key; each micro-batch writes the keys that it changed to a
+    folder of its own, which a replayed batch replaces. Returns ``keys``,
+    ``kept`` (the order struct) and ``n_input``.
     """
-    run_id = key[0]
-    old = tuple(state.get) if state.exists else None
-    best = old
-    added = 0
-    for pdf in batches:
-        added += len(pdf)
-        pred = pdf["prediction"]
-        missing = pred.isna().tolist()
-        for t, miss, p, label in zip(pdf["t"].tolist(), missing, pred.tolist(), pdf["label"].tolist()):
-            row = (int(t), miss, None if miss else int(p), int(label))
-            if best is None or _order(row) < _order(best):
-                best = row
-    run, lab, prd, d_pairs, d_input = [run_id], [None], [None], [0], [added]
-    if best != old:
-        if old is not None and not old[1]:
-            run.append(run_id), lab.append(int(old[3])), prd.append(int(old[2])), d_pairs.append(-1), d_input.append(0)
-        if not best[1]:
-            run.append(run_id), lab.append(best[3]), prd.append(best[2]), d_pairs.append(1), d_input.append(0)
-        state.update(best)
-    yield pd.DataFrame({"run_id": run, "label": pd.array(lab, dtype="Int32"),
-                        "prediction": pd.array(prd, dtype="Int32"), "d_pairs": d_pairs, "d_input": d_input})
-
-
-def _order(row):
-    t, missing, p, label = row
-    return (t, missing, p if p is not None else 0, label)
-
-
-def scores_from_cells(cells: DataFrame) -> DataFrame:
-    """score_runs columns from the (run, label, prediction, n, n_input) summary.
-
-    Rows with a null prediction carry only input counts; retracted cells that
-    reached zero are skipped so they add no class to macro-F1.
-    """
-    live = cells.filter(F.col("prediction").isNull() | (F.col("n") != 0))
-    scores = run_scores(live, "run_id", {"n_input": "bigint"})
-    return scores.select(
-        "run_id", "n_scored", "n_correct", "test_accuracy", "test_macro_f1",
-        (F.col("n_input") - F.col("n_scored")).cast("bigint").alias("n_dropped"))
+    spark, log = stream.sparkSession, f"{state_root}/log"
+    best = stream.groupBy(*keys).agg(F.min(order).alias("kept"), F.count(F.lit(1)).alias("n_input"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{log}/{VERSION_PREFIX}{batch_id}")
+
+    _run_to_end(best.writeStream.outputMode("update").foreachBatch(publish), f"{state_root}/checkpoint")
+    if not versions(spark, log):
+        return spark.createDataFrame([], best.schema)
+    changes = spark.read.schema(StructType([*best.schema, StructField("v", LongType())])).parquet(log)
+    return (changes.groupBy(*keys).agg(F.max_by(F.struct("kept", "n_input"), "v").alias("last"))
+            .select(*keys, "last.kept", "last.n_input"))
 
 
 def streaming_run_scores(predictions: DataFrame, state_root: str) -> DataFrame:
     """Keep accuracy and macro-F1 of every run current while predictions stream in.
 
-    ``predictions`` is a streaming DataFrame. Runs until the available input
-    is consumed and returns the scores as of the newest summary version.
+    ``predictions`` is a streaming DataFrame. Returns the scores of all rows
+    consumed so far, late and repeated ones resolved as in the batch report.
     """
-    spark = predictions.sparkSession
-    summary = f"{state_root}/cells"
-    keyed = predictions.select("run_id", "sample_id", "label", "prediction",
-                               (-F.unix_micros("scored_at")).alias("t"))
-    deltas = keyed.groupBy("run_id", "sample_id").applyInPandasWithState(
-        _pair_winner, PRED_DELTA, PRED_STATE, "update", GroupStateTimeout.NoTimeout)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        d = batch.groupBy("run_id", "label", "prediction").agg(
-            F.sum("d_pairs").alias("n"), F.sum("d_input").alias("n_input"))
-        prev = read_version(spark, summary, CELL_SCHEMA, below=batch_id)
-        new = (prev.unionByName(d).groupBy("run_id", "label", "prediction")
-               .agg(F.sum("n").alias("n"), F.sum("n_input").alias("n_input"))
-               .filter((F.col("n") != 0) | (F.col("n_input") != 0)))
-        write_version(new, summary, batch_id)
-
-    _run_to_end(deltas.writeStream.outputMode("update").foreachBatch(merge), f"{state_root}/checkpoint")
-    return scores_from_cells(read_version(spark, summary, CELL_SCHEMA))
-
-
-# ---------------------------------------------------------------- epoch loss
-
-LOSS_STATE = "t long, loss double, batch_rows int"
-LOSS_DELTA = ("run_id string, epoch int, d_batches long, d_rows long, d_nan long, "
-              "d_loss double, d_weighted double")
-EPOCH_SCHEMA = ("run_id string, epoch int, n_batches long, n_rows long, n_nan long, "
-                "loss_sum double, weighted_sum double")
-
-
-def _loss_key(row):
-    t, loss, rows = row
-    return (t, math.inf if loss is None or (isinstance(loss, float) and math.isnan(loss)) else loss, rows)
-
-
-def _contribution(row, sign):
-    _, loss, rows = row
-    nan = loss is None or math.isnan(loss)
-    return (sign, sign * int(rows), sign * int(nan), 0.0 if nan else sign * loss,
-            0.0 if nan else sign * loss * rows)
-
-
-def _batch_winner(key, batches, state):
-    """Resolve one logged (run, epoch, batch): latest logged_at, ties by smaller loss."""
-    run_id, epoch = key[0], key[1]
-    old = tuple(state.get) if state.exists else None
-    best = old
-    for pdf in batches:
-        for t, loss, rows in zip(pdf["t"].tolist(), pdf["loss"].tolist(), pdf["batch_rows"].tolist()):
-            row = (int(t), float(loss), int(rows))
-            if best is None or _loss_key(row) < _loss_key(best):
-                best = row
-    out = []
-    if best != old:
-        if old is not None:
-            out.append(_contribution(old, -1))
-        out.append(_contribution(best, 1))
-        state.update(best)
-    cols = list(zip(*out)) if out else [[]] * 5
-    yield pd.DataFrame({"run_id": [run_id] * len(out), "epoch": pd.array([epoch] * len(out), dtype="int32"),
-                        "d_batches": pd.array(cols[0], dtype="int64"), "d_rows": pd.array(cols[1], dtype="int64"),
-                        "d_nan": pd.array(cols[2], dtype="int64"), "d_loss": pd.array(cols[3], dtype="float64"),
-                        "d_weighted": pd.array(cols[4], dtype="float64")})
-
-
-def epoch_loss_from_summary(summary: DataFrame) -> DataFrame:
-    nan = F.col("n_nan") > 0
-    return summary.filter(F.col("n_batches") > 0).select(
-        "run_id", "epoch", F.col("n_batches").cast("bigint").alias("n_batches"),
-        F.col("n_rows").cast("bigint").alias("n_rows"),
-        F.when(nan, F.lit(float("nan"))).otherwise(F.col("loss_sum") / F.col("n_batches")).alias("epoch_loss"),
-        F.when(nan, F.lit(float("nan"))).otherwise(
-            F.try_divide(F.col("weighted_sum"), F.col("n_rows"))).alias("sample_loss"))
+    resolved = resolve_log(predictions, ["run_id", "sample_id"], metrics.score_order("scored_at"), state_root)
+    return metrics.score_reduced(resolved.select("run_id", "kept.label", "kept.prediction", "n_input"))
 
 
 def streaming_epoch_loss(batch_losses: DataFrame, state_root: str) -> DataFrame:
     """Keep per-run, per-epoch training loss current as batch losses are logged."""
-    spark = batch_losses.sparkSession
-    summary = f"{state_root}/epochs"
-    keyed = batch_losses.select("run_id", "epoch", "batch", "loss", "batch_rows",
-                                (-F.unix_micros("logged_at")).alias("t"))
-    deltas = keyed.groupBy("run_id", "epoch", "batch").applyInPandasWithState(
-        _batch_winner, LOSS_DELTA, LOSS_STATE, "update", GroupStateTimeout.NoTimeout)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        d = batch.groupBy("run_id", "epoch").agg(
-            F.sum("d_batches").alias("n_batches"), F.sum("d_rows").alias("n_rows"),
-            F.sum("d_nan").alias("n_nan"), F.sum("d_loss").alias("loss_sum"),
-            F.sum("d_weighted").alias("weighted_sum"))
-        prev = read_version(spark, summary, EPOCH_SCHEMA, below=batch_id)
-        new = (prev.unionByName(d).groupBy("run_id", "epoch")
-               .agg(*[F.sum(c).alias(c) for c in ("n_batches", "n_rows", "n_nan", "loss_sum", "weighted_sum")]))
-        write_version(new, summary, batch_id)
-
-    _run_to_end(deltas.writeStream.outputMode("update").foreachBatch(merge), f"{state_root}/checkpoint")
-    return epoch_loss_from_summary(read_version(spark, summary, EPOCH_SCHEMA))
+    order = losses.log_order([c for c in batch_losses.columns if c not in losses.LOSS_LOG_KEYS])
+    resolved = resolve_log(batch_losses, list(losses.LOSS_LOG_KEYS), order, state_root)
+    return losses.epoch_loss_from_clean(resolved.select(*losses.LOSS_LOG_KEYS, "kept.row.*"))
 
 
 # ---------------------------------------------------------------- split counts
@@ -256,8 +129,15 @@ def streaming_split_counts(files: DataFrame, state_root: str, root: str = image_
                     F.max("modification_time").alias("last_modified")))
     result = f"{state_root}/counts"
 
+    written: list[int] = []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
+        """Write the whole result, then remove the version before the last one if this run wrote it."""
         write_version(batch, result, batch_id)
+        written.append(batch_id)
+        if len(written) > 2 and written[-3] < batch_id:
+            fs, old = _fs(spark, f"{result}/{VERSION_PREFIX}{written.pop(0)}")
+            fs.delete(old, True)
 
     _run_to_end(counted.writeStream.outputMode("complete").foreachBatch(publish), f"{state_root}/checkpoint")
     return read_version(spark, result, SPLIT_SCHEMA)
