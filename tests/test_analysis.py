@@ -7,6 +7,7 @@ import datetime
 import pytest
 
 from visionlab.operators import analysis
+from visionlab.plans import reports, scoring
 
 T0 = datetime.datetime(2026, 2, 1)
 MODELS = ("efficientnet_b0", "shufflenet_v2_x1_0")
@@ -98,6 +99,28 @@ def test_rank_runs_is_a_total_order(spark):
     assert ties == sorted(ties)
 
 
+def test_extreme_runs_bring_their_stored_matrices(spark):
+    cells = spark.createDataFrame([("r2", "a", "a", 4), ("r3", "a", "b", 9)], "run_id string, true_class string, predicted_class string, n bigint")
+    rows = [(f"r{i}", "m", "E1", "A1", acc, acc, 1.0, 1, T0) for i, acc in ((1, 0.1), (2, 0.9), (3, 0.5))]
+    got = analysis.extreme_run_confusion(spark.createDataFrame(rows, SCHEMA), cells).collect()
+    assert [tuple(r) for r in got] == [("best", "r2", "a", "a", 4)]
+
+
+def test_approximate_quantiles_are_close(spark, sf001):
+    runs = analysis.prepare_runs(spark.read.parquet(f"{sf001}/run_results.parquet")).where(
+        "experiment IS NOT NULL AND augmentation IS NOT NULL AND test_accuracy IS NOT NULL").collect()
+    for r in reports.approx_accuracy_quantiles(spark, sf001).collect():
+        group = sorted(x["test_accuracy"] for x in runs if (x["experiment"], x["augmentation"]) == (r["experiment"], r["augmentation"]))
+        assert r["n_runs"] == len(group) and r["q50"] in (group[(len(group) - 1) // 2], group[len(group) // 2])
+        assert group[0] <= r["q10"] <= r["q50"] <= r["q90"] <= group[-1]
+    losses = {}
+    for r in scoring.cross_entropy(spark, sf001).where("loss IS NOT NULL AND NOT isnan(loss)").collect():
+        losses.setdefault(r["run_id"], []).append(r["loss"])
+    for r in scoring.approx_loss_quantiles(spark, sf001).collect():
+        below = sum(x <= r["q75"] for x in losses[r["run_id"]]) / r["n"]
+        assert r["n"] == len(losses[r["run_id"]]) and abs(below - 0.75) <= 1 / r["n"] + 1e-3
+
+
 def test_scenario_gaps_from_stored_study_runs(spark):
     got = {(r["model"], r["augmentation"]): r for r in analysis.scenario_gaps(study_runs(spark)).collect()}
     assert len(got) == 8

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from visionlab.plans import experiments
+from visionlab.operators import datasets
+from visionlab.plans import experiments, image_jobs, preset_runs
 from visionlab.sources import results
 
 
@@ -46,6 +47,94 @@ def test_grid_restart_skips_finished_runs(spark, sf001, scratch_dir):
     assert len(mats) == n
 
 
+@pytest.fixture
+def small_plan(spark, sf001, scratch_dir):
+    """A folder with the features and a plan of four runs in two scenarios."""
+    folder = os.path.join(scratch_dir, "tables")
+    spark.read.parquet(f"{sf001}/features.parquet").write.parquet(f"{folder}/features.parquet")
+    rows = [(i, "net", e, a, 5, 64, 42, 1e-4) for i, (e, a) in enumerate((e, a) for e in ("E2", "E3") for a in ("A1", "A2"))]
+    spark.createDataFrame(rows, "plan_id bigint, model string, experiment string, augmentation string, epochs int, batch_size int, "
+                                "seed int, lr double").write.parquet(f"{folder}/experiment_plan.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("step", ["write_confusion_matrices", "write_results"])
+def test_grid_stopped_in_the_second_scenario_keeps_the_first(spark, small_plan, scratch_dir, monkeypatch, step):
+    """A stop before the matrices, or between matrices and rows, loses no finished run and no matrix."""
+    out, module = os.path.join(scratch_dir, "grid"), getattr(experiments, {"write_results": "results"}.get(step, "matrices"))
+    real, calls = getattr(module, step), []
+
+    def stop_at_second(*args):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return real(*args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(module, step, stop_at_second)
+        with pytest.raises(RuntimeError, match="stopped"):
+            experiments.run_experiment_grid(spark, small_plan, out)
+    first = {r["run_id"]: r["finished_at"] for r in results.read_run_table(spark, f"{out}/runs").collect()}
+    assert set(first) == {"net__E2__A1", "net__E2__A2"}
+    assert experiments.run_experiment_grid(spark, small_plan, out).count() == 4
+    later = {r["run_id"]: r["finished_at"] for r in results.read_run_table(spark, f"{out}/runs").collect()}
+    assert {k: later[k] for k in first} == first
+    assert {d for d in os.listdir(f"{out}/matrices") if d.startswith("run_id=")} == {f"run_id={r}" for r in later}
+
+
+def test_small_real_split_still_trains_on_everything(spark):
+    """With fewer synthetic than real images only the size-matched scenario is impossible."""
+    features = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "features.parquet"))
+    assert experiments.ScenarioFits(features, ["E1"], 5).scores().first()["n"] > 0
+    with pytest.raises(datasets.DataCheckError):
+        experiments.ScenarioFits(features, ["E4"], 5)
+
+
+def test_smoke_runs_append_and_the_sanity_run_is_consistent(spark, sf001, scratch_dir):
+    log = os.path.join(scratch_dir, "log")
+    for _ in range(2):
+        rows = experiments.run_mini_experiments(spark, sf001, log, max_iter=10).collect()
+        assert [(r["model"], r["experiment"], r["augmentation"]) for r in sorted(rows)] == [("resnet_18", "E1", a) for a in ("A1", "A2")]
+    assert results.read_log(spark, log).count() == 4
+    record = experiments.sanity_run(spark, sf001, max_iter=10).first()
+    matrix = np.array(record["confusion_matrix"])
+    assert len(record["class_names"]) == 8 and record["test_accuracy"] == pytest.approx(np.trace(matrix) / matrix.sum())
+
+
+def test_training_curve_falls(spark, sf001):
+    curve = [r["loss"] for r in experiments.training_curve(spark, sf001, 20).orderBy("iteration").collect()]
+    assert 1 < len(curve) <= 21 and curve[-1] < curve[0] and min(curve) >= 0
+
+
+def test_synthetic_share_starts_with_real_images_only(spark, sf001):
+    rows = experiments.synthetic_share_curve(spark, sf001, max_iter=10).orderBy("percent").collect()
+    assert [r["percent"] for r in rows] == [0, 25, 50, 75, 100] and rows[0]["n_synthetic"] == 0
+    assert [r["n_synthetic"] for r in rows] == [rows[-1]["n_synthetic"] * p // 100 for p in (0, 25, 50, 75, 100)]
+
+
+def test_reports_are_written_and_findings_returned(spark, sf001, scratch_dir):
+    found = experiments.analyze_results(spark, sf001, scratch_dir)
+    assert found.count() == 7 and spark.read.parquet(f"{scratch_dir}/rank_test_accuracy").count() > 0
+
+
+def test_runs_trained_from_images_follow_their_preset(spark, sf001, scratch_dir):
+    plan = spark.createDataFrame([(i, "net", "E1", a, 2, 64, 42, 1e-4) for i, a in enumerate(("A1", "A3"))],
+                                 "plan_id bigint, model string, experiment string, augmentation string, epochs int, batch_size int, seed int, lr double")
+    files = spark.read.parquet(f"{sf001}/image_files.parquet")
+    rows = preset_runs.train_from_images(plan, files, scratch_dir, {"net": "pooled_rgb_8"}, size=32).collect()
+    assert {r["augmentation"] for r in rows} == {"A1", "A3"} and all(r["test_accuracy"] > 1 / 8 for r in rows)
+    assert len({r["n_train"] for r in rows}) == 1
+    curves = {r["run_id"]: spark.read.parquet(f"{scratch_dir}/curves/run_id={r['run_id']}").orderBy("iteration").collect() for r in rows}
+    assert curves["net__E1__A1"] != curves["net__E1__A3"]
+
+
+def test_scenario_checks_of_training_sets(spark, sf001):
+    members = image_jobs.build_training_sets(spark, sf001)
+    n = {(r["experiment"], r["role"]): r["count"] for r in members.groupBy("experiment", "role").count().collect()}
+    assert n["E1", "train"] == n["E2", "train"] + n["E3", "train"] and n["E4", "train"] == n["E3", "train"]
+    assert len({n[e, "test"] for e in ("E1", "E2", "E3", "E4")}) == 1
+
+
 def test_run_experiments_train_sizes(spark, sf001):
     rows = experiments.run_experiments(spark, sf001).collect()
     size = {r["experiment"]: r["n_train"] for r in rows}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.imagebytes import encode_bmp, encode_png
 from visionlab.functions import pixels
 from visionlab.functions.codecs import ImageDecodeError, decode_rgb
-from visionlab.operators import images
+from visionlab.operators import classifier, images
 from visionlab.sources import image_files
 
 RNG = np.random.default_rng(5)
@@ -47,6 +47,56 @@ def test_pixel_formulas():
     assert np.array_equal(pixels.erase(one, 0, 0, 0, 0, 1), one)
 
 
+def test_mixed_filters_and_corrupt_headers():
+    """Any file with broken bytes is reported as undecodable, whatever breaks inside."""
+    wide = RNG.integers(0, 256, (40, 23, 4), dtype=np.uint8)
+    for kind in (3, 4):
+        assert np.array_equal(decode_rgb(encode_png(wide, kind)), wide[:, :, :3])
+    rng, png, bmp = np.random.default_rng(1), encode_png(IMG, 4), encode_bmp(IMG)
+    for i in range(600):
+        data = bytearray((png, bmp)[i % 2])
+        for at in rng.integers(0, 60, 3):
+            data[at] = rng.integers(0, 256)
+        try:
+            assert decode_rgb(bytes(data)).ndim == 3
+        except ImageDecodeError:
+            pass
+    with pytest.raises(ImageDecodeError):
+        decode_rgb(b"BM" + bytes(12) + (40).to_bytes(4, "little") + bytes(12))
+
+
+def test_rotation_is_anticlockwise():
+    img = np.zeros((3, 3, 3), np.uint8)
+    img[0, 1] = 200  # top centre goes to the left
+    assert pixels.rotate(img, 90.0)[1, 0].tolist() == [200] * 3
+
+
+def test_jitter_steps_on_known_pixels():
+    img = np.array([[[100, 0, 0], [0, 0, 200]]], np.uint8)
+    assert pixels.adjust_brightness(img, 1.5).tolist() == [[[150, 0, 0], [0, 0, 255]]]
+    gray = (0.299 * 100 + 0.114 * 200) / 2  # mean luma of both pixels
+    assert pixels.adjust_contrast(img, 0.5)[0, 0].tolist() == pytest.approx([50 + gray / 2, gray / 2, gray / 2], abs=1)
+    assert pixels.adjust_saturation(img, 0.0).tolist() == [[[30] * 3, [23] * 3]]
+    assert pixels.adjust_hue(img, 1 / 3).tolist() == [[[0, 100, 0], [200, 0, 0]]]
+    both = pixels.jitter(img, 2.0, 1.0, 0.0, 0.0, ["saturation", "brightness"])
+    assert both.tolist() == [[[60] * 3, [46] * 3]]
+
+
+def test_presets_change_the_features_of_training_images_only(spark):
+    files = _files(spark, [(ROOT + f"{s}/a/{i}.png", encode_png(RNG.integers(0, 256, (12, 12, 3), dtype=np.uint8)))
+                           for s in ("train_real", "test_fixed") for i in range(4)] + [(ROOT + "train_real/a/x.png", b"broken")])
+    rows = image_files.image_samples(files, ROOT, extra=("content",)).withColumn(
+        "role", F.when(F.col("split") == "test_fixed", "test").otherwise("train"))
+
+    def features(preset):
+        found = images.augment_images(rows, preset, 3, 16, embed=classifier.backbone("pooled_rgb_4")).collect()
+        assert len(found) == 4 * 3 + 4
+        return {(r["sample_id"], r["epoch"]): tuple(r["features"]) for r in found}
+    plain, colours = features("A1"), features("A3")
+    assert all((plain[k] == colours[k]) == (k[1] == 0) for k in plain)
+    assert len({v for k, v in plain.items()}) == 8 and len(set(colours.values())) == 16
+
+
 def test_blur_of_flat_image_is_unchanged():
     flat = np.full((5, 6, 3), 77, np.uint8)
     assert np.array_equal(pixels.blur3(flat, 0.7), flat)
@@ -118,7 +168,6 @@ def test_fused_steps_equal_step_by_step(spark):
 
 
 def test_backbone_in_pass_equals_backbone_over_tensors(spark):
-    from visionlab.operators import classifier
 
     # 20 rows with one undecodable file: more than one output chunk, and a dropped row
     rows = [(f"s{i}", bytearray(encode_png(np.roll(IMG, i)))) for i in range(19)] + [("bad", bytearray(b"xx"))]

@@ -53,8 +53,8 @@ def prepare_runs(runs: DataFrame, keep=None) -> DataFrame:
     """Latest row per run, names cleaned, NaN metrics turned into null.
 
     ``keep`` names the columns a report reads; the scan is then pruned to
-    them plus the columns that choose the latest row. Kept columns stay in
-    table order, so the tie-break picks the same row as on the whole table.
+    them plus the columns that choose the latest row. Re-runs that also share
+    time and metrics are told apart by the kept columns only.
     """
     if keep is not None:
         wanted = set(keep) | set(RESOLVE_COLUMNS)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.names import run_id as run_id_expr
 from ..operators import analysis, classifier, datasets, grid as grid_ops
 from ..operators.metrics import confusion_from_cells, pair_cells
-from ..session import cut_lineage, work_folder
+from ..session import compute_once, cut_lineage, work_folder
 from ..sources import image_files, matrices, results
 from ..sources.tables import read_table
 
@@ -184,6 +184,33 @@ def training_curve(spark: SparkSession, folder: str, max_iter: int = MAX_ITER) -
     return spark.createDataFrame(list(enumerate(classifier.training_losses(fits.models["E1"]))), "iteration int, loss double")
 
 
+def synthetic_share_curve(spark: SparkSession, folder: str, max_iter: int = MAX_ITER, seed: int = SEED) -> DataFrame:
+    """Test scores as 0, 25, 50, 75 and 100 % of the synthetic images join the real ones.
+
+    Synthetic images join in a seeded order, so each training set holds the one before.
+    """
+    labelled, names = labelled_features(read_table(spark, folder, "features"))
+    sizes = {r["split"]: r["n_images"] for r in datasets.split_counts(labelled).collect()}
+    n_real, n_synthetic, n_test = (sizes[s] for s in datasets.SPLITS)
+    if not n_real or not n_test:
+        raise datasets.DataCheckError("real training images and test images are needed")
+    order = compute_once(datasets.size_matched_sample(labelled.select("sample_id", "split"), seed, n_synthetic).select("sample_id", "position"))
+    test = labelled.filter(F.col("split") == datasets.TEST)
+
+    def fit(percent: int) -> tuple:
+        n = n_synthetic * percent // 100
+        joined = order.where(F.col("position") <= n).select("sample_id")
+        train = labelled.filter(F.col("split") == datasets.REAL).unionByName(labelled.join(joined, "sample_id", "left_semi").select(labelled.columns))
+        model, _ = classifier.fit_softmax(train, len(names), max_iter)
+        pred = classifier.score(model, test).withColumn("run_id", F.lit("r"))
+        scores = classifier.evaluate_predictions(pred, len(names)).first()
+        return percent, n_real, n, scores["n"], scores["test_accuracy"], scores["test_macro_f1"]
+
+    with ThreadPoolExecutor(max_workers=ScenarioFits.CONCURRENT_FITS) as pool:
+        rows = list(pool.map(fit, (0, 25, 50, 75, 100)))
+    return spark.createDataFrame(rows, "percent int, n_real bigint, n_synthetic bigint, n_test bigint, test_accuracy double, test_macro_f1 double")
+
+
 def _single_runs(spark: SparkSession, folder: str, model: str, experiment: str, presets,
                  epochs: int, batch_size: int, lr: float, max_iter: int) -> tuple[DataFrame, "ScenarioFits"]:
     fits = ScenarioFits(read_table(spark, folder, "features"), [experiment], max_iter)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import losses, metrics
+from ..operators import comparisons, losses, metrics
 from ..sources.tables import read_table
 
 NUM_CLASSES = 8
@@ -78,3 +78,13 @@ def epoch_loss(spark: SparkSession, folder: str) -> DataFrame:
 def epoch_loss_trend(spark: SparkSession, folder: str) -> DataFrame:
     """First, last and best epoch loss of every run's training log."""
     return losses.epoch_loss_trend(read_table(spark, folder, "batch_losses"))
+
+
+def compare_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model and preset, whether two training scenarios differ by more than chance."""
+    return comparisons.compare_scenarios(read_table(spark, folder, "predictions"))
+
+
+def image_difficulty(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each scored image is mistaken, under which scenarios, and for what."""
+    return comparisons.image_difficulty(read_table(spark, folder, "predictions"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import datasets, grid
+from ..operators import comparisons, datasets, grid
 from ..sources.tables import read_table
 
 
@@ -82,3 +82,8 @@ def pending_runs(spark: SparkSession, folder: str) -> DataFrame:
 def scenario_class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Smallest and largest class share of each scenario's training rows."""
     return datasets.scenario_class_balance(datasets.build_scenarios(_features(spark, folder)))
+
+
+def real_synthetic_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """How far synthetic, real and test images lie apart in feature space."""
+    return comparisons.real_synthetic_distance(read_table(spark, folder, "features"))
