@@ -49,8 +49,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
                                                 F.monotonically_increasing_id().alias("row")))
     ids = placed.select(F.col("_place"), "text")
     groups = fingerprints.near_duplicate_documents(ids, SHINGLE_WORDS, FINGERPRINT_RADIUS, id_col="_place")
-    first = groups.where(F.col("_place") == F.col("component_id")).select("_place")
-    return placed.join(first, "_place", "left_semi").drop("_place")
+    # usually far fewer than those that stay, so texts need not be shuffled to drop them
+    others = groups.where(F.col("_place") != F.col("component_id")).select("_place")
+    return placed.join(others, "_place", "left_anti").drop("_place")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
