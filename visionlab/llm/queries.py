@@ -17,7 +17,7 @@ SITE_RULES = [UrlRule("||org/", "allow", 1), UrlRule("||example.org/es/", "block
               UrlRule("||com/fr/", "allow", 1), UrlRule("||com/de/", "block", 1)]
 #: Names of hosts and folders that only unwanted pages have; they decide where no site rule does.
 UNWANTED = [UrlRule(p, "block") for p in (".spam-farm.", "||spam-farm.", ".link-farm.", "||link-farm.", "/casino/", ".casino.",
-                                          "||casino.", "/porn/", ".porn.", "||porn.", "/viagra/", "/doubleclick/")]
+                                          "||casino.", "/porn/", ".porn.", "||porn.", "/viagra/")]
 
 
 def _tokenizer(name: str) -> str:
