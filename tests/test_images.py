@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -212,3 +214,21 @@ def test_augment_keeps_test_rows_plain(spark):
     for i in (0, 1):
         plain = pixels.normalize(pixels.to_tensor(pixels.resize(np.roll(IMG, i), 5, 5)))
         assert np.allclose(np.array(test[f"s{i}"]["values"]), plain.reshape(-1), atol=1e-5)
+
+
+def test_jpeg_tree_is_read_by_the_image_source(spark, scratch_dir):
+    jvm = spark.sparkContext._jvm
+    picture = jvm.java.awt.image.BufferedImage(16, 8, 1)  # an RGB image
+    for x in range(16):
+        for y in range(8):
+            picture.setRGB(x, y, 0xC81E0A)
+    os.makedirs(f"{scratch_dir}/a/b")
+    jvm.javax.imageio.ImageIO.write(picture, "jpg", jvm.java.io.File(f"{scratch_dir}/a/b/red.jpeg"))
+    with open(f"{scratch_dir}/a/gray.png", "wb") as f:
+        f.write(encode_png(np.full((3, 2), 90, np.uint8)))
+    with open(f"{scratch_dir}/a/broken.jpg", "wb") as f:
+        f.write(b"no image")
+    rows = {r["path"].rsplit("/", 1)[1]: r for r in image_files.read_decoded_images(spark, scratch_dir).collect()}
+    assert set(rows) == {"red.jpeg", "gray.png"} and bytes(rows["gray.png"]["data"]) == bytes([90]) * 18
+    red = np.frombuffer(rows["red.jpeg"]["data"], np.uint8).reshape(8, 16, 3)
+    assert np.abs(red.astype(int) - [200, 30, 10]).max() < 6

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BinaryType, BooleanType
 
 from ..functions.codecs import ImageDecodeError, decode_rgb, is_decodable
 from ..operators.datasets import SPLITS, class_labels, split_counts, with_labels
@@ -42,6 +42,26 @@ def read_image_tree(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("file_id", F.xxhash64("path")))
 
 
+@pandas_udf(BinaryType())
+def _to_rgb(data: pd.Series, channels: pd.Series) -> pd.Series:
+    """Rows of blue, green, red (and alpha) or gray bytes as red, green, blue."""
+    def convert(pixels, n):
+        rows = np.frombuffer(pixels, np.uint8).reshape(-1, n)
+        return (np.repeat(rows, 3, axis=1) if n == 1 else rows[:, 2::-1]).tobytes()
+    return pd.Series([convert(p, n) for p, n in zip(data, channels)], dtype=object)
+
+
+def read_decoded_images(spark: SparkSession, folder: str) -> DataFrame:
+    """path, height, width, data (RGB bytes) of every readable image below ``folder``.
+
+    Spark's image source decodes the files, so JPEG and GIF trees work too; files
+    that it cannot read are left out.
+    """
+    images = (spark.read.format("image").option("dropInvalid", True).option("recursiveFileLookup", "true")
+              .load(folder).select("image.*"))
+    return images.select(F.col("origin").alias("path"), "height", "width", _to_rgb("data", "nChannels").alias("data"))
+
+
 def _root(root: str) -> str:
     return root if root.endswith("/") else root + "/"
 
