@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visionlab.llm import bpe, curve_packing, fingerprints, quality, secret_scan, toxicity
-from visionlab.session import compute_once
+from visionlab.session import compute_once, cut_lineage
 from visionlab.sources.tables import read_table
 
 #: A document at least this likely to be toxic is dropped.
 TOXIC = 0.5
 SHINGLE_WORDS = 3
 FINGERPRINT_RADIUS = 3
+#: Copies whose places are broadcast at most: with some 50 bytes each, 50 MB.
+BROADCAST_COPIES = 1_000_000
 
 
 def _tokenizer(name: str) -> str:
@@ -49,9 +51,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
                                                 F.monotonically_increasing_id().alias("row")))
     ids = placed.select(F.col("_place"), "text")
     groups = fingerprints.near_duplicate_documents(ids, SHINGLE_WORDS, FINGERPRINT_RADIUS, id_col="_place")
-    # usually far fewer than those that stay, so texts need not be shuffled to drop them
-    others = groups.where(F.col("_place") != F.col("component_id")).select("_place")
-    return placed.join(others, "_place", "left_anti").drop("_place")
+    others = cut_lineage(groups.where(F.col("_place") != F.col("component_id")).select("_place"))
+    # while the copies are few, their places go to the texts; otherwise texts and places meet in a shuffle
+    few = others.count() <= BROADCAST_COPIES
+    return placed.join(F.broadcast(others) if few else others, "_place", "left_anti").drop("_place")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
