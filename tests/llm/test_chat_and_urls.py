@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from visionlab.llm import chat_windows
+from visionlab.llm import chat_windows, queries
 from visionlab.llm.url_rules import UrlRule, file_rules, judge_urls
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -80,6 +80,17 @@ def test_only_whole_words_file_a_rule():
     assert {w: [r.text for r in rs] for w, rs in filed.items()} == {"org": ["org/"], "en": ["example.org/en/1"], "a": ["a.example.org/"]}
 
 
+def test_unwanted_words_block_hosts_that_hold_them_as_whole_words(spark):
+    # invented hosts
+    hosts = {"m.casino-win.example.com": "block", "free-bets.example.com": "block", "ads-track.example.net": "block", "x_adult.example.com": "block",
+             "WWW.Cheap-Pills.example.com": "block", "spam-farm.example.com": "block", "pills": "block", "loads.example.com": "allow",
+             "casinova.example.com": "allow", "alphabets.example.com": "allow", "news.example.com/my-pills/ads": "allow"}
+    urls = spark.createDataFrame([(h, f"http://{h}/en/2.html") for h in hosts], "host string, url string")
+    judged = judge_urls(urls, queries.SITE_RULES + queries.UNWANTED).collect()
+    assert {r["host"]: r["judged"]["verdict"] for r in judged} == hosts
+    assert UrlRule("cheap-pills", "block", host_word=True).words() == ["cheap", "pills"]
+
+
 def test_no_pages_and_no_rules(pages):
     assert judge_urls(pages.limit(0), RULES).count() == 0
     assert {r["judged"]["verdict"] for r in judge_urls(pages, [], default="block").collect()} == {"block"}

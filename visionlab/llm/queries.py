@@ -18,6 +18,13 @@ SITE_RULES = [UrlRule("||org/", "allow", 1), UrlRule("||example.org/es/", "block
 #: Names of hosts and folders that only unwanted pages have; they decide where no site rule does.
 UNWANTED = [UrlRule(p, "block") for p in (".spam-farm.", "||spam-farm.", ".link-farm.", "||link-farm.", "/casino/", ".casino.",
                                           "||casino.", "/porn/", ".porn.", "||porn.", "/viagra/")]
+#: Words for gambling, adult content, pills, advertising and spam, wherever they stand as whole words in a host.
+UNWANTED += [UrlRule(w, "block", host_word=True) for w in (
+    "bet bets betting bingo casino casinos gambling jackpot jackpots lottery poker roulette slots "
+    "adult adults erotic escort escorts hentai nude nudes porn porno sex sexcam sexy webcams xxx "
+    "cialis levitra pill pills tramadol viagra xanax "
+    "ad ads adserver adservice advert adverts advertising banners clickbait doubleclick popads popunder "
+    "linkfarm malware phishing scam spam spamfarm spammer warez").split()]
 
 
 def _tokenizer(name: str) -> str:

@@ -25,13 +25,16 @@ class UrlRule:
 
     ``||`` at its start means this host or a subdomain of it, followed by the
     pattern; otherwise the pattern may begin anywhere. ``*`` stands for any
-    text. ``weight`` decides between rules that fit: the greatest wins, then
-    the longer pattern, then ``allow``.
+    text. With ``host_word`` the pattern, in lower case, must stand in the host
+    as whole words: ``casino`` fits ``casino-win.com``, not ``casinova.com``.
+    ``weight`` decides between rules that fit: the greatest wins, then the
+    longer pattern, then ``allow``.
     """
 
     pattern: str
     verdict: str
     weight: int = 0
+    host_word: bool = False
 
     @property
     def text(self) -> str:
@@ -39,15 +42,17 @@ class UrlRule:
 
     @property
     def regex(self) -> str:
+        if self.host_word:
+            return r"^(?:[^/]*[^A-Za-z0-9/])?" + "[^/]*".join(map(re.escape, self.text.split("*"))) + r"(?![A-Za-z0-9])"
         body = "(?s:.*)".join(re.escape(part) for part in self.text.split("*"))
         return r"^(?:[^/]*\.)?" + body if self.pattern.startswith("||") else body
 
     def words(self) -> list[str]:
         """Words of the pattern that every fitting address has as whole words."""
-        closed = self.pattern.startswith("||")
+        closed = self.host_word or self.pattern.startswith("||")
         return [m[0] for m in WORD.finditer(self.text)
                 if (closed if m.start() == 0 else self.text[m.start() - 1] != "*")
-                and m.end() < len(self.text) and self.text[m.end()] != "*"]
+                and (self.host_word if m.end() == len(self.text) else self.text[m.end()] != "*")]
 
 
 def url_host(url: Column) -> Column:
