@@ -128,6 +128,19 @@ def test_runs_trained_from_images_follow_their_preset(spark, sf001, scratch_dir)
     assert curves["net__E1__A1"] != curves["net__E1__A3"]
 
 
+def test_runs_from_images_see_them_at_full_size(spark, sf001, scratch_dir):
+    def sized():
+        def predict(x):
+            assert x.shape[1:] == (3, 224, 224)
+            return x.mean(axis=(2, 3))
+        return predict
+
+    plan = spark.createDataFrame([(1, "net", "E1", "A1", 1, 64, 42, 1e-4)],
+                                 "plan_id bigint, model string, experiment string, augmentation string, epochs int, batch_size int, seed int, lr double")
+    files = spark.read.parquet(f"{sf001}/image_files.parquet")
+    assert preset_runs.train_from_images(plan, files, scratch_dir, {"net": sized}, max_iter=2).count() == 1
+
+
 def test_scenario_checks_of_training_sets(spark, sf001):
     members = image_jobs.build_training_sets(spark, sf001)
     n = {(r["experiment"], r["role"]): r["count"] for r in members.groupBy("experiment", "role").count().collect()}
