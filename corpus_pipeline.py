@@ -38,8 +38,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model takes for toxic."""
-    model = spark.sparkContext.broadcast(toxicity.fit(docs, read_table(spark, sf_dir, "labels")))
-    return docs.withColumn("_toxicity", toxicity.score_column(F.col("text"), model)).where(F.col("_toxicity") < TOXIC).drop("_toxicity")
+    model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
+    return toxicity.score_documents(docs, model, "_toxicity").where(F.col("_toxicity") < TOXIC).drop("_toxicity")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -49,19 +49,37 @@ def judged(docs, labels, column):
 
 def test_toxicity_on_held_out_documents(spark, corpus):
     docs, labels = corpus
-    model = spark.sparkContext.broadcast(toxicity.fit(docs, labels))
-    rows = judged(docs, labels, toxicity.score_column(F.col("text"), model))
+    model = toxicity.fit(docs, labels)
+    rows = judged(toxicity.score_documents(docs, model), labels, F.col("toxicity"))
     assert all((r["score"] >= 0.5) == bool(r["toxic"]) for r in rows)
     odd = spark.createDataFrame([(None,), ("",), ("...",), ("grubfoot " * 50000,)], "text string")
-    scores = [r[0] for r in odd.select(toxicity.score_column(F.col("text"), model)).collect()]
+    scores = [r["toxicity"] for r in toxicity.score_documents(odd, model).collect()]
     assert all(0 <= s <= 1 for s in scores) and scores[0] == scores[1] == scores[2] < 0.5 < scores[3]
 
 
+def test_each_word_has_counts_of_its_own(spark, corpus):
+    """An ordinary word whose CRC-32 ends in the same 20 bits as that of an insult takes nothing from it."""
+    docs, labels = corpus
+    mixed = docs.withColumn("text", F.when(F.col("doc_id") % 10 != 3, F.concat("text", F.lit(" plain2435259"))).otherwise(F.col("text")))
+    asked = spark.createDataFrame([(prose(40, 1) + " grubfoot",), (prose(40, 1) + " plain2435259",)], "text string")
+    insult, plain = (r["toxicity"] for r in toxicity.score_documents(asked, toxicity.fit(mixed, labels)).collect())
+    assert plain < 0.5 < insult
+
+
+@pytest.mark.parametrize("broadcast_words", [0, 20])
+def test_words_that_are_not_broadcast_score_the_same(corpus, broadcast_words):
+    docs, labels = corpus
+    model = toxicity.fit(docs, labels, broadcast_words=broadcast_words)
+    assert model.rare.count() > 0 and len(model.models.value.words) <= broadcast_words
+    scores, expected = ({r["doc_id"]: r["toxicity"] for r in toxicity.score_documents(docs, m).collect()} for m in (model, toxicity.fit(docs, labels)))
+    assert scores == pytest.approx(expected)
+
+
 def test_models_without_labels(spark, corpus):
     docs, labels = corpus
     none = labels.limit(0)
-    model = spark.sparkContext.broadcast(toxicity.fit(docs, none))
-    assert {round(r[0], 3) for r in docs.limit(5).select(toxicity.score_column(F.col("text"), model)).collect()} == {0.5}
+    model = toxicity.fit(docs, none)
+    assert {round(r["toxicity"], 3) for r in toxicity.score_documents(docs.limit(5), model).collect()} == {0.5}
     assert quality.fit_rules(docs, none) == [] and quality.fit_scores(docs.limit(0), labels).score(np.zeros((1, 13)))[0] == 0.5
 
 

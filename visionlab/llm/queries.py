@@ -84,8 +84,8 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is toxic."""
     docs = read_table(spark, folder, "documents")
-    model = spark.sparkContext.broadcast(toxicity.fit(docs, read_table(spark, folder, "labels")))
-    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.score_column(F.col("text"), model).alias("score"))
+    model = toxicity.fit(docs, read_table(spark, folder, "labels"))
+    scored = toxicity.score_documents(docs.select("doc_id", "text"), model, "score").select("doc_id", held_out().alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -12,84 +12,125 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import compute_once
 from .labelled import SAMPLE_ROWS, attach_labels, labelled_sample, training_labels
 
-#: Words are counted by hash in this many slots, which bounds both models to 8 MB.
-SLOTS = 1 << 20
+#: Frequent words whose counts are broadcast at most: with 16 bytes each, 32 MB. Texts meet the others in a join.
+BROADCAST_WORDS = 1 << 21
+#: Words of documents that a task counts before it hands the counts on.
+COUNTED_WORDS = 1 << 20
 #: Contexts of a word in a class are told apart by this many bits.
 CONTEXT_BITS = 64
-#: What counts of 0, 1, 2 and of 3 or more lose to the backoff: only a word met more often speaks for a class.
-DISCOUNTS = np.array([0.0, 1.0, 2.0, 3.0])
+#: What a count loses to the backoff at most: only a word met more often speaks for a class.
+DISCOUNT = 3
 #: Besides all words, so many of the most toxic ones are judged together.
 WORST_WORDS = (1, 3)
 
 _WORD_BYTES = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
-
-
-def word_slots(text: str | None) -> np.ndarray:
-    """Slot of each word; case, and all ASCII signs but letters and digits, are ignored."""
-    words = (text or "").lower().encode("utf-8", "replace").translate(_WORD_BYTES).split()
-    return np.fromiter(map(crc32, words), np.int64, len(words)) % SLOTS
+_BYTE_CODES = np.random.Generator(np.random.PCG64(1)).integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_POWERS = _FACTOR ** np.arange(256, dtype=np.uint64)
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """64-bit hash of each word; case, and all ASCII signs but letters and digits, are ignored."""
+    signs = np.frombuffer((text or "").lower().encode("utf-8", "replace").translate(_WORD_BYTES), np.uint8)
+    inside = signs != 32
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False]))))
+    lengths = edges[1::2] - edges[::2]
+    if not len(lengths):
+        return np.zeros(0, np.int64)
+    starts = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum()) - np.repeat(starts, lengths)
+    powers = _POWERS if lengths.max() <= len(_POWERS) else _FACTOR ** np.arange(lengths.max(), dtype=np.uint64)
+    mixed = np.add.reduceat(_BYTE_CODES[signs[inside]] * powers[place], starts)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * _FACTOR
+    return (mixed ^ (mixed >> np.uint64(29))).view(np.int64)
 
 
 def count_words(labelled: DataFrame) -> DataFrame:
-    """For each slot and ``label``, the documents with its words and the contexts these have there.
+    """``word`` (its hash) and its counts ``ordinary`` and ``toxic``: different contexts, but no more than documents."""
 
-    Returns ``slot``, ``documents0``, ``documents1`` and ``contexts0``,
-    ``contexts1``: bits set by the hashes of the words before.
-    """
+    def merge(words: list, labels: list, contexts: list) -> pa.RecordBatch:
+        order = np.argsort(word := np.concatenate(words), kind="stable")
+        word, label, bits = word[order], np.repeat(labels, [len(w) for w in words])[order], np.concatenate(contexts)[order]
+        first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
+        documents = [np.add.reduceat((label == i).astype(np.int64), first) for i in (0, 1)]
+        seen = [np.bitwise_or.reduceat(np.where(label == i, bits, np.uint64(0)), first).view(np.int64) for i in (0, 1)]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (word[first], *documents, *seen)],
+                                          ["word", "documents0", "documents1", "contexts0", "contexts1"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents, contexts = np.zeros((2, SLOTS), np.int64), np.zeros((2, SLOTS), np.uint64)
+        words, labels, contexts, held = [], [], [], 0
         for batch in batches:
             for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                slots = word_slots(text.as_py())
-                documents[label, np.unique(slots)] += 1
-                before = np.concatenate(([0], slots[:-1]))[:len(slots)] % CONTEXT_BITS
-                np.bitwise_or.at(contexts[label], slots, np.uint64(1) << before.astype(np.uint64))
-        found = np.flatnonzero(documents.any(axis=0))
-        for i in range(0, len(found), 1 << 16):
-            part = found[i:i + (1 << 16)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part), *map(pa.array, documents[:, part]), *map(pa.array, contexts[:, part].view(np.int64))],
-                ["slot", "documents0", "documents1", "contexts0", "contexts1"])
+                hashes = word_hashes(text.as_py())
+                if not len(hashes):
+                    continue
+                found, place = np.unique(hashes, return_inverse=True)
+                before = np.concatenate(([0], hashes[:-1])) % CONTEXT_BITS
+                bits = np.zeros(len(found), np.uint64)
+                np.bitwise_or.at(bits, place, np.uint64(1) << before.astype(np.uint64))
+                words.append(found), labels.append(label), contexts.append(bits)
+                held += len(found)
+                if held >= COUNTED_WORDS:
+                    yield merge(words, labels, contexts)
+                    words, labels, contexts, held = [], [], [], 0
+        if held:
+            yield merge(words, labels, contexts)
 
     parts = labelled.select("text", F.when(F.col("label") > 0, 1).otherwise(0)).mapInArrow(
-        count, "slot bigint, documents0 bigint, documents1 bigint, contexts0 bigint, contexts1 bigint")
-    return parts.groupBy("slot").agg(*[F.sum(f"documents{i}").alias(f"documents{i}") for i in (0, 1)],
-                                     *[F.bit_or(f"contexts{i}").alias(f"contexts{i}") for i in (0, 1)])
+        count, "word bigint, documents0 bigint, documents1 bigint, contexts0 bigint, contexts1 bigint")
+    whole = parts.groupBy("word").agg(*[F.sum(f"documents{i}").alias(f"documents{i}") for i in (0, 1)],
+                                      *[F.bit_or(f"contexts{i}").alias(f"contexts{i}") for i in (0, 1)])
+    return whole.select("word", *[context_count(F.col(f"documents{i}"), F.col(f"contexts{i}")).cast("int").alias(name)
+                                  for i, name in enumerate(("ordinary", "toxic"))])
 
 
-def context_counts(documents: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """Different contexts of words, estimated from the bits they set.
+def context_count(documents: Column, contexts: Column) -> Column:
+    """Different contexts of a word, estimated from the bits they set.
 
     When nearly all bits are set, the word is common and its documents count.
     """
-    bits = np.bitwise_count(contexts).astype(np.int64)
-    few = bits < CONTEXT_BITS - 4
-    estimate = np.rint(-CONTEXT_BITS * np.log1p(-np.where(few, bits, 0) / CONTEXT_BITS)).astype(np.int64)
-    return np.where(few, np.minimum(documents, estimate), documents)
+    bits = F.bit_count(contexts)
+    estimate = F.rint(-CONTEXT_BITS * F.log1p(-bits / CONTEXT_BITS)).cast("bigint")
+    return F.when(bits < CONTEXT_BITS - 4, F.least(documents, estimate)).otherwise(documents)
 
 
+@dataclass
 class WordModels:
-    """The two models over ``counts`` (ordinary, toxic) by slot."""
-
-    def __init__(self, counts: np.ndarray):
-        self.counts = counts
-        self.total = np.maximum(counts.sum(axis=1), 1)
-        self.spare = [DISCOUNTS[np.minimum(c, 3)].sum() / n if c.any() else 1.0 for c, n in zip(counts, self.total)]
+    """The two models: sums over all words, and ``counts`` (ordinary, toxic) of the frequent ``words``, which are sorted."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    total: np.ndarray
+    spare: np.ndarray
+    vocabulary: int
+
+    def find(self, hashes: np.ndarray, rare: list[dict]) -> np.ndarray:
+        """Counts of words in the two classes; those of ``rare`` words come with the text."""
+        found = np.zeros((2, len(hashes)), np.int64)
+        tables = [(self.words, self.counts)]
+        if rare:
+            rows = np.array(sorted((r["word"], r["ordinary"], r["toxic"]) for r in rare), np.int64)
+            tables.append((rows[:, 0], rows[:, 1:].T))
+        for words, counts in tables:
+            if len(words):
+                place = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+                found += np.where(words[place] == hashes, counts[:, place], 0)
+        return found
 
     def ratio(self, counts: np.ndarray) -> np.ndarray:
         """Log of toxic over ordinary probability of words with these counts in the two classes."""
-        shared = (counts.sum(axis=0) + 0.1) / (self.total.sum() + 0.1 * SLOTS)
-        ordinary, toxic = ((c - DISCOUNTS[np.minimum(c, 3)]) / n + max(spare, 1e-6) * shared
+        shared = (counts.sum(axis=0) + 0.1) / (self.total.sum() + 0.1 * self.vocabulary)
+        ordinary, toxic = ((c - np.minimum(c, DISCOUNT)) / n + max(spare, 1e-6) * shared
                            for c, n, spare in zip(counts, self.total, self.spare))
         return np.log(toxic / ordinary)
 
@@ -115,17 +156,76 @@ def fit_weights(rows: np.ndarray, label: np.ndarray, ridge: float = 1.0) -> np.n
 
 @dataclass
 class ToxicityModel:
-    """Log ratio of each slot and the weights that turn evidence into a probability."""
+    """Both word models, the counts of ``rare`` words if not all are broadcast, and the weights of the evidence."""
 
-    ratios: np.ndarray
+    models: Broadcast
+    rare: DataFrame | None
     weights: np.ndarray
 
-    def score(self, text: str | None) -> float:
-        margin = float(np.dot(evidence(self.ratios[word_slots(text)]), self.weights[:-1]) + self.weights[-1])
-        return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
+
+def build_models(counts: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> tuple[Broadcast, DataFrame | None]:
+    """The models over ``count_words``: at most ``broadcast_words`` frequent words, and a table of the others.
+
+    A word whose counts are all lost to the backoff has the same ratio as an
+    unknown one, so neither part holds it.
+    """
+    classes = ("ordinary", "toxic")
+    sums = counts.agg(F.count("*"), *[F.coalesce(F.sum(c), F.lit(0)) for c in classes],
+                      *[F.coalesce(F.sum(F.least(c, F.lit(DISCOUNT))), F.lit(0)) for c in classes]).first()
+    telling = counts.where(F.greatest(*classes) > DISCOUNT)
+    size = F.floor(F.log2(F.col("ordinary") + F.col("toxic"))).cast("int")
+    sizes = dict(telling.groupBy(size).count().collect())  # one row per power of two
+    least, held = max(sizes, default=0) + 1, 0
+    while least > 0 and held + sizes.get(least - 1, 0) <= broadcast_words:
+        least -= 1
+        held += sizes.get(least, 0)
+    table = telling.where(size >= least).toArrow()  # at most broadcast_words rows
+    words = table["word"].to_numpy()
+    order = np.argsort(words)
+    total = np.array(sums[1:3], np.int64)
+    models = WordModels(words[order], np.stack([table[c].to_numpy()[order] for c in classes]), np.maximum(total, 1),
+                        np.where(total > 0, np.array(sums[3:5]) / np.maximum(total, 1), 1.0), sums[0] + 1)
+    return counts.sparkSession.sparkContext.broadcast(models), telling.where(size < least) if least > 0 else None
+
+
+def _with_rare_words(docs: DataFrame, models: Broadcast, rare: DataFrame | None) -> DataFrame:
+    """``docs`` with ``_rare``: the counts of those of its words that are not broadcast.
+
+    Texts are told apart by their hash, so copies of a text are looked up once.
+    """
+    if rare is None:
+        return docs.withColumn("_rare", F.lit(None).cast("array<struct<word:bigint,ordinary:int,toxic:int>>"))
+
+    @F.arrow_udf("array<bigint>")
+    def others(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            asked = (np.unique(word_hashes(t.as_py())) for t in batch)
+            yield pa.array([words[~models.value.find(words, []).any(axis=0)] for words in asked], pa.list_(pa.int64()))
+
+    text = F.xxhash64("text").alias("_text")
+    asked = docs.select(text, F.explode(others(F.col("text"))).alias("word")).distinct()
+    found = asked.join(rare, "word").groupBy("_text").agg(F.collect_list(F.struct("word", "ordinary", "toxic")).alias("_rare"))
+    return docs.withColumn("_text", text).join(found, "_text", "left").drop("_text")
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+def _evidence(models: Broadcast, label: Column) -> Column:
+    """Evidence of each text; with a ``label``, its own words are taken out of the counts of that class."""
+
+    @F.arrow_udf("array<double>")
+    def judge(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in rows:
+            found = []
+            for text, rare, own in zip(batch.field(0), batch.field(1), batch.field(2).to_pylist()):
+                counts = models.value.find(word_hashes(text.as_py()), rare.as_py())
+                if own is not None:
+                    counts[int(own > 0)] = np.maximum(counts[int(own > 0)] - 1, 0)
+                found.append(evidence(models.value.ratio(counts)))
+            yield pa.array(found, pa.list_(pa.float64()))
+
+    return judge.asNondeterministic()(F.struct("text", "_rare", label.cast("int").alias("label")))
+
+
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, broadcast_words: int = BROADCAST_WORDS) -> ToxicityModel:
     """Count the words of all labelled training documents, then weigh the evidence on at most ``sample_rows``.
 
     A document's own words are taken out of the counts before its evidence is
@@ -133,38 +233,15 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
     Without labelled documents every text scores one half.
     """
     known = attach_labels(docs.select("doc_id", "text"), training_labels(labels, "toxic"))
-    table = count_words(known).toArrow()  # one row per slot at most
-    documents, contexts = (np.stack([table[f"{c}{i}"].to_numpy() for i in (0, 1)]) for c in ("documents", "contexts"))
-    counts = np.zeros((2, SLOTS), np.int32)
-    counts[:, table["slot"].to_numpy()] = context_counts(documents, contexts.view(np.uint64))
-    models = WordModels(counts)
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                slots = word_slots(text.as_py())
-                others = shared.value.counts[:, slots].copy()
-                others[int(label > 0)] = np.maximum(others[int(label > 0)] - 1, 0)
-                found.append(evidence(shared.value.ratio(others)))
-            yield pa.RecordBatch.from_pydict({"evidence": pa.array(found, pa.list_(pa.float64())),
-                                              "label": batch.column(1).cast(pa.int64())})
-
+    models, rare = build_models(compute_once(count_words(known)), broadcast_words)
     sample = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", sample_rows).select("text", "label")
-    seen = sample.mapInArrow(weigh, "evidence array<double>, label bigint").toArrow()
+    seen = _with_rare_words(sample, models, rare).select(_evidence(models, F.col("label")).alias("evidence"), "label").toArrow()
     rows = np.array(seen["evidence"].to_pylist(), float).reshape(-1, len(WORST_WORDS) + 1)
-    weights = fit_weights(rows, (seen["label"].to_numpy() > 0).astype(float))
-    shared.unpersist()
-    return ToxicityModel(models.ratio(counts).astype(np.float32), weights)
+    return ToxicityModel(models, rare, fit_weights(rows, (seen["label"].to_numpy() > 0).astype(float)))
 
 
-def score_column(text, model):
-    """Toxicity of each text from 0 to 1; null counts as empty. ``model`` is a broadcast ``ToxicityModel``."""
-
-    @F.arrow_udf("double")
-    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in texts:
-            yield pa.array([model.value.score(t.as_py()) for t in batch], pa.float64())
-
-    return score.asNondeterministic()(text)
+def score_documents(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
+    """``docs`` with the toxicity of each ``text`` from 0 to 1 in the column ``name``; null counts as empty."""
+    judged = _with_rare_words(docs, model.models, model.rare).withColumn("_evidence", _evidence(model.models, F.lit(None)))
+    margin = sum((F.get("_evidence", F.lit(i)) * float(w) for i, w in enumerate(model.weights[:-1])), F.lit(float(model.weights[-1])))
+    return judged.withColumn(name, 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), margin))))).drop("_evidence", "_rare")
