@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, chat_windows, curve_packing, fingerprints, quality, secret_scan, toxicity, vector_duplicates
+from . import (bpe, chat_windows, curve_packing, fingerprints, periodic_runs, quality, secret_scan, token_counts, toxicity,
+               vector_duplicates, whitening)
 from .labelled import held_out
 from .url_rules import UrlRule, judge_urls
 
@@ -126,3 +127,28 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's number of near duplicates, and whether it is the one of its group to keep."""
     found = vector_duplicates.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
     return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of each vector along the four components of largest variance, scaled to variance one."""
+    return whitening.whiten_vectors(read_table(spark, folder, "embeddings"), components=4)
+
+
+def count_tokens(spark: SparkSession, folder: str, limit: int = 512) -> DataFrame:
+    """Tokens of each document, whether they exceed a limit, and how many characters fit into it."""
+    definition = bpe.broadcast_definition(spark, _tokenizer("byte_bpe_50k.json"))
+    counted = read_table(spark, folder, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        token_counts.count_column(F.col("text"), definition, [limit]).alias("counted"))
+    return counted.select("doc_id", "n_bytes", "counted.n_tokens", (F.col("counted.n_tokens") > limit).alias("over_limit"),
+                          F.col("counted.fits")[0].alias("fitting_chars"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Passages that repeat at once, three times or more: their number, the strongest, and digests of all and of the text without them."""
+    found = documents.select("doc_id", periodic_runs.runs_column(F.col("text")).alias("found")).select("doc_id", "found.*")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    exponent = F.expr("(1000 * strongest.length) div strongest.period")
+    return found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), "strongest.start", "strongest.length", "strongest.period",
+                        exponent.alias("exponent_milli"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                        F.sha2("collapsed", 256).alias("collapsed_sha256"))
