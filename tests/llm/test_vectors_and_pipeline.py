@@ -20,7 +20,7 @@ def plain(rows, cosine):
         return x if parent[x] == x else root(parent[x])
     for i, (a, x, la) in enumerate(rows):
         for b, y, lb in rows[i + 1:]:
-            if la is None or la != lb or x is None or y is None or None in x or None in y or len(x) != 16 or len(y) != 16:
+            if la is None or la != lb or x is None or y is None or None in x or None in y or not x or len(x) != len(y):
                 continue
             u, v = np.array(x, np.float32).astype(float), np.array(y, np.float32).astype(float)
             if np.isfinite(u).all() and np.isfinite(v).all() and u.any() and v.any() and u @ v / np.linalg.norm(u) / np.linalg.norm(v) >= cosine:
@@ -37,12 +37,43 @@ def test_links_equal_all_pairs(spark):
         for noise in (0.0, 0.0, 0.02, 0.05, 0.1):
             rows.append((len(rows), (centre + noise * rng.standard_normal(16)).tolist(), group % 3))
     base = rows[0][1]
-    odd = [None, [0.0] * 16, [float("nan")] * 16, [float("inf")] + [1.0] * 15, [None] + [1.0] * 15, base[:5], [], [x * 1e25 for x in base]]
+    odd = [None, [0.0] * 16, [float("nan")] * 16, [float("inf")] + [1.0] * 15, [None] + [1.0] * 15, base[:5], base[:5], base[:3], [x * 2 for x in base[:3]], [], [x * 1e25 for x in base]]
     rows += [(len(rows) + i, v, 0) for i, v in enumerate(odd)] + [(900, base, None), (901, base, 1)]
     found = vector_duplicates.near_duplicate_vectors(spark.createDataFrame(rows, VECTORS).repartition(4), 0.93, tile_rows=3).collect()
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == plain(rows, 0.93)
 
 
+def pairs_at(cosine: float, count: int, size: int = 64) -> np.ndarray:
+    """``count`` vectors and as many partners at exactly this cosine, one after the other."""
+    rng = np.random.default_rng(8)
+    x, y = rng.standard_normal((2, count, size))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    return np.stack((x, cosine * x + (1 - cosine**2) ** 0.5 * y), axis=1).reshape(-1, size)
+
+
+@pytest.mark.parametrize("cosine, least", [(0.931, 0.98), (0.95, 0.99)])
+def test_recall_near_the_threshold(spark, cosine, least):
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(pairs_at(cosine, 2000))]
+    found = vector_duplicates.near_duplicate_vectors(spark.createDataFrame(rows, VECTORS), 0.93)
+    assert found.where("n_links = 1").count() >= least * len(rows)
+    assert found.where("component_id != vec_id - vec_id % 2 and n_links > 0").count() == 0
+
+
+def test_chance_meetings_stay_level_as_vectors_grow(spark):
+    """Vectors without near duplicates: ten times as many meet hardly more others each."""
+    rng, met = np.random.default_rng(9), []
+    for count in (1000, 10_000):
+        vectors = rng.standard_normal((count, 64)).astype(np.float32)
+        tables = vector_duplicates.plan_tables(count, 0.93)
+        rotation = vector_duplicates.learn_rotation(vectors[:1000], tables.bits)
+        signs = rotation.signs(vectors)[:, :tables.count * tables.width].reshape(count, tables.count, tables.width)
+        places = signs @ (1 << np.arange(tables.width))
+        met.append(sum((np.unique(p, return_counts=True)[1] ** 2).sum() - count for p in places.T) / count)
+    assert met[1] < 2 * met[0] and met[1] < 60
+
+
 def test_no_usable_vectors(spark):
     none = spark.createDataFrame([(1, None, 1)], VECTORS)
     assert [tuple(r) for r in vector_duplicates.near_duplicate_vectors(none).collect()] == [(1, 0, 1)]

@@ -53,14 +53,19 @@ class PrefixCounter:
         codes = {c: b for b, c in byte_alphabet().items()}
         specials = {t["content"] for t in spec["added_tokens"]}
         vocab = spec["model"]["vocab"]
-        self.tokens = {bytes(codes[c] for c in t): i for t, i in vocab.items() if t not in specials}
-        # every start of a token, -1 for those that are no tokens themselves
-        self.starts = {t[:n]: -1 for t in self.tokens for n in range(1, len(t))} | self.tokens
+        tokens = {bytes(codes[c] for c in t): i for t, i in vocab.items() if t not in specials}
+        # tokens by their bytes, one level for each; -1 holds the token that ends there
+        self.tree: dict = {}
+        for token, number in tokens.items():
+            node = self.tree
+            for byte in token:
+                node = node.setdefault(byte, {})
+            node[-1] = number
         merges = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         ranked = [(vocab[a], vocab[b], vocab[a + b]) for a, b in merges]
         self.rank = {(a, b): rank for rank, (a, b, _) in enumerate(ranked)}
         # rank of the merge that makes a token, and its two parts; single bytes are there from the start
-        self.made = dict.fromkeys(self.tokens.values(), (-1, -1, -1)) | {t: (rank, a, b) for rank, (a, b, t) in enumerate(ranked)}
+        self.made = dict.fromkeys(tokens.values(), (-1, -1, -1)) | {t: (rank, a, b) for rank, (a, b, t) in enumerate(ranked)}
         self.special = regex.compile("|".join(map(regex.escape, sorted(specials, key=len, reverse=True))) or r"(?!)")
         self.pieces = regex.compile(PATTERN)
         self.stay_apart = lru_cache(CACHED_PAIRS)(self._stay_apart)
@@ -90,16 +95,15 @@ class PrefixCounter:
     def _byte_counts(self, piece: bytes) -> list[int]:
         """Tokens of the first 0, 1, 2 ... bytes of a piece that is merged as a whole."""
         size = len(piece)
-        last, counts = [-1] * (size + 1), [0] * (size + 1)
-        find, stay_apart = self.starts.get, self.stay_apart
+        last, counts, stay_apart = [-1] * (size + 1), [0] * (size + 1), self.stay_apart
         for start in range(size):
-            before, count = last[start], counts[start] + 1
-            for end in range(start + 1, size + 1):
-                token = find(piece[start:end])
-                if token is None:
+            node, before, count = self.tree, last[start], counts[start] + 1
+            for end in range(start, size):
+                node = node.get(piece[end])
+                if node is None:
                     break
-                if token >= 0 and not counts[end] and (start == 0 or stay_apart(before, token)):
-                    last[end], counts[end] = token, count
+                if not counts[end + 1] and -1 in node and (start == 0 or stay_apart(before, node[-1])):
+                    last[end + 1], counts[end + 1] = node[-1], count
         return counts
 
     def _piece_counts(self, piece: str) -> list[int]:
@@ -117,6 +121,8 @@ class PrefixCounter:
 
         White space is one piece as long as nothing follows; then it gives its last sign to the word.
         """
+        if word[word[0] == " ":].isalpha():  # one piece, as most words are
+            return array("i", self.known_pieces(word) if len(word) <= CACHED_CHARS else self._piece_counts(word)).tobytes()
         space = _LEADING_SPACE.match(word).end()
         counts = [1] if word[:space] == " " else self._piece_counts(word[:space])
         done = total = 0
