@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
@@ -25,17 +27,26 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 #: Hex digits of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 digests.
 DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
 UUID = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
+#: How web pages and lock files write the digest of a file.
+CHECKSUM = re.compile(r"sha(1|256|384|512)-[A-Za-z0-9+/_-]+=*")
+#: A random string has an unbroken part at least this long; paths, dates, ISBNs and build names do not.
+PART_CHARS = 16
 #: Random letters and digits give 1.3 to 1.9 characters a token, names and words more than 2.
 MOST_CHARS_PER_TOKEN = 2.0
 
 
 def looks_random(text: str, vocabulary: tiktoken.Encoding, most_chars_per_token: float) -> bool:
-    """Whether ``text`` costs unusually many tokens and is no digest, UUID, number or plain word."""
-    if not re.search("[0-9]", text) or not re.search("[A-Za-z]", text) or UUID.fullmatch(text):
+    """Whether ``text`` costs unusually many tokens and is no digest, UUID, number or name.
+
+    Its longest part without signs decides. A part of letters only counts if
+    capitals follow small letters, since long plain words are rare words too.
+    """
+    if UUID.fullmatch(text) or CHECKSUM.fullmatch(text) or (len(text) in DIGEST_LENGTHS and re.fullmatch("[0-9a-f]+|[0-9A-F]+", text)):
         return False
-    if len(text) in DIGEST_LENGTHS and re.fullmatch("[0-9a-f]+|[0-9A-F]+", text):
+    part = max(re.split("[^A-Za-z0-9]+", text), key=len)
+    if len(part) < PART_CHARS or part.isdigit() or not re.search("[0-9]|[a-z][A-Z]", part):
         return False
-    return len(text) <= most_chars_per_token * len(vocabulary.encode_ordinary(text))
+    return len(part) <= most_chars_per_token * len(vocabulary.encode_ordinary(part))
 
 
 def secret_spans(text: str, vocabulary: tiktoken.Encoding,
@@ -48,10 +59,12 @@ def secret_spans(text: str, vocabulary: tiktoken.Encoding,
     spans = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[1]) >= ASSIGNED_CHARS]
     spans += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX_STRING.finditer(text)]
-    known = list(spans)
+    known = sorted((a, b) for _, a, b in spans)
+    starts, ends = [a for a, _ in known], [0, *accumulate((b for _, b in known), max)]
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if not any(a < end and start < b for _, a, b in known) and looks_random(m[0], vocabulary, most_chars_per_token):
+        # of the known spans that start before this one ends, none may end after its start
+        if ends[bisect_left(starts, end)] <= start and looks_random(m[0], vocabulary, most_chars_per_token):
             spans.append(("random", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -73,21 +86,23 @@ def spans_column(text, ranks, most_chars_per_token: float = MOST_CHARS_PER_TOKEN
     return scan.asNondeterministic()(text)
 
 
-def mask_column(text, spans):
-    """``text`` with each span replaced by ``[kind]``; of overlapping spans the first names the gap.
+def mask(text: str, spans: list[dict]) -> str:
+    """``text`` with each span replaced by ``[kind]``; of overlapping spans the first names the gap."""
+    parts, done = [], 0
+    for s in spans:
+        if s["start"] >= done:
+            parts += [text[done:s["start"]], f"[{s['kind']}]"]
+        done = max(done, s["end"])
+    return "".join([*parts, text[done:]])
 
-    Built from Spark functions: the text before each span and after the last
-    one is kept, and a span inside an earlier one adds nothing.
-    """
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def step(done, span):
-        keep = F.substring(text, (done["at"] + 1).cast("int"), F.greatest(F.lit(0), span["start"] - done["at"]).cast("int"))
-        label = F.when(span["start"] >= done["at"], F.concat(keep, F.lit("["), span["kind"], F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.concat(done["parts"], F.array(label)).alias("parts"))
+def mask_column(text, spans):
+    """Each text with its spans masked; null stays null."""
 
-    def join(done):
-        return F.concat(F.array_join(done["parts"], ""), F.substring(text, (done["at"] + 1).cast("int"), F.lit(2**31 - 1)))
+    @F.arrow_udf("string")
+    def cover(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in rows:
+            yield pa.array([t.as_py() if not t.is_valid or not len(s) else mask(t.as_py(), s.as_py())
+                            for t, s in zip(batch.field(0), batch.field(1))], pa.string())
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, join)).otherwise(text)
+    return cover(F.struct(text.alias("text"), spans.alias("spans")))
