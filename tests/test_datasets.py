@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
-from visionlab.operators import datasets, grid
+from visionlab.operators import datasets, grid, ranking
 from visionlab.functions.names import clean_level_value
 
 SCHEMA = "sample_id string, split string, class_name string"
@@ -88,3 +90,30 @@ def test_run_id_and_name_cleaning(spark):
     assert clean_level_value(" e1 ", ("E1", "E2"), "scenario") == "E1"
     with pytest.raises(ValueError):
         clean_level_value("E5", ("E1", "E2", "E3", "E4"), "scenario")
+
+
+def test_labels_and_splits_of_a_small_table(spark):
+    rows = [("r1", "train_real", "b"), ("r1", "train_real", "b"), ("s1", "train_synthetic", "a"), ("t1", "test_fixed", "b"),
+            ("t2", "test_fixed", "B"), ("x", "scratch", "a"), ("n", "train_real", None)]
+    samples = spark.createDataFrame(rows, SCHEMA)
+    # classes of the test split only, capitals first; 'a' is none of them
+    assert sorted(tuple(r) for r in datasets.encode_labels(samples).collect()) == [
+        ("r1", "b", 1), ("r1", "b", 1), ("t1", "b", 1), ("t2", "B", 0)]
+    assert [r["sample_id"] for r in datasets.select_split(samples, "train_synthetic").collect()] == ["s1"]
+    with pytest.raises(ValueError, match="scratch"):
+        datasets.select_split(samples, "scratch")
+    assert sorted(r["sample_id"] for r in datasets.union_splits(samples).collect()) == ["n", "r1", "r1", "s1"]
+
+
+@pytest.mark.parametrize("bucket_rows", [1, 50, 4096])
+def test_positions_do_not_depend_on_the_depth_of_buckets(spark, monkeypatch, bucket_rows):
+    monkeypatch.setattr(ranking, "_BUCKET_ROWS", bucket_rows)
+    keys = [(g, hashlib.md5(f"{g}{i}".encode()).hexdigest(), i) for g in "ab" for i in range(2500)] + [("a", "0" * 32, 1), ("a", "0" * 32, 0)]
+    frame = spark.createDataFrame(keys, "g string, h string, i int")
+    got = ranking.hash_positions(frame, "h", ["i"], group_cols=["g"])
+    wanted = {k: n for g in "ab" for n, k in enumerate(sorted(k for k in keys if k[0] == g), 1)}
+    assert {(r["g"], r["h"], r["i"]): r["position"] for r in got.collect()} == wanted
+    first = ranking.hash_positions(frame, "h", ["i"], limit=700).orderBy("position").collect()
+    assert [(r["h"], r["i"]) for r in first] == sorted(k[1:] for k in keys)[:700]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" not in plan

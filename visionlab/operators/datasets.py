@@ -166,7 +166,6 @@ def epoch_batches(samples: DataFrame, epochs: int = 20, batch_size: int = 128,
     train = (samples.filter(F.col("split").isin(REAL, SYNTHETIC)).select("sample_id")
              .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
              .withColumn("_h", seeded_md5(seed, F.col("sample_id"), F.col("epoch"), "shuffle")))
-    # epochs is a parameter, so the per-epoch bucket-offset table stays small
     train_pos = hash_positions(train, "_h", ["sample_id"], "_p", group_cols=["epoch"])
     test = samples.filter(F.col("split") == TEST).select("sample_id", "class_name")
     test_pos = global_positions(test, ["class_name", "sample_id"], "_p").withColumn("epoch", F.lit(0))
