@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from visionlab.operators import datasets
+from visionlab.operators import classifier, datasets, images
 from visionlab.plans import experiments, image_jobs, preset_runs
-from visionlab.sources import results
+from visionlab.sources import image_files, results
 
 
 def test_classifier_probabilities_and_accuracy(spark, sf001):
@@ -141,6 +141,35 @@ def test_runs_from_images_see_them_at_full_size(spark, sf001, scratch_dir):
     assert preset_runs.train_from_images(plan, files, scratch_dir, {"net": sized}, max_iter=2).count() == 1
 
 
+def test_own_steps_shape_the_features_and_finished_runs_stay(spark, sf001, scratch_dir):
+    plan = spark.createDataFrame([(i, m, "E3", "A1", 1, 64, 42, 1e-4) for i, m in enumerate(("small", "large"))],
+                                 "plan_id bigint, model string, experiment string, augmentation string, epochs int, batch_size int, seed int, lr double")
+    files = spark.read.parquet(f"{sf001}/image_files.parquet")
+
+    def darken(image, random):
+        assert image.dtype == np.uint8 and 0 <= random.random() < 1
+        return image // 200
+
+    chain = {"A1": [darken, "tensor"]}
+    own = {"small": "pooled_rgb_4", "large": "pooled_rgb_8"}
+    first = {r["model"]: r for r in preset_runs.train_from_images(plan, files, scratch_dir, own, chain, size=16).collect()}
+    # nearly black training images teach nothing about the bright test images
+    plain = preset_runs.train_from_images(plan.where("model = 'large'"), files, f"{scratch_dir}/plain", own, size=16).first()
+    assert first["large"]["test_accuracy"] < plain["test_accuracy"]
+    again = {r["model"]: r for r in preset_runs.train_from_images(plan, files, scratch_dir, own, size=16).collect()}
+    assert again == first  # fits and their times are those of the first call
+
+
+def test_images_go_to_python_once_for_all_epochs_and_backbones(spark, sf001):
+    files = spark.read.parquet(f"{sf001}/image_files.parquet").where("path like '%train_real/%'").limit(5)
+    rows = image_files.image_samples(files, extra=("content",)).withColumn("role", F.lit("train"))
+    both = {name: classifier.backbone(name) for name in ("pooled_rgb_4", "pooled_rgb_8")}
+    found = images.augment_images(rows, "A2", 3, 16, embed=both)
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    sizes = {(r["backbone"], len(r["features"]), r["epoch"]) for r in found.collect()}
+    assert sizes == {(n, s, e) for n, s in (("pooled_rgb_4", 48), ("pooled_rgb_8", 192)) for e in (1, 2, 3)}
+
+
 def test_scenario_checks_of_training_sets(spark, sf001):
     members = image_jobs.build_training_sets(spark, sf001)
     n = {(r["experiment"], r["role"]): r["count"] for r in members.groupBy("experiment", "role").count().collect()}

@@ -161,7 +161,7 @@ def test_flip_job_is_seeded_and_involutive(spark):
 
 
 def test_fused_steps_equal_step_by_step(spark):
-    df = images.rotate_params(images.flip_params(_decoded(spark).withColumn("epoch", F.lit(1))))
+    df = images.with_draws(_decoded(spark).withColumn("epoch", F.lit(1)), "flip", "rotate")
     fused = {r["sample_id"]: bytes(r["data"]) for r in images.apply_steps(df, ["flip", "rotate"]).collect()}
     for r in df.collect():
         x = np.frombuffer(bytes(r["data"]), np.uint8).reshape(r["height"], r["width"], 3)

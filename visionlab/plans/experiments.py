@@ -130,7 +130,7 @@ def run_experiments(spark: SparkSession, folder: str, max_iter: int = MAX_ITER)
 RUNS_DIR, MATRICES_DIR = "runs", "matrices"
 
 
-def _finished(spark: SparkSession, runs_dir: str, matrices_dir: str) -> set[str]:
+def finished_runs(spark: SparkSession, runs_dir: str, matrices_dir: str) -> set[str]:
     """Runs that have both a scored row and a matrix below the output folders."""
     try:
         scored = results.read_run_table(spark, runs_dir).filter(
@@ -157,7 +157,7 @@ def run_experiment_grid(spark: SparkSession, folder: str, out: str | None = None
     out = out or work_folder(spark, "grid")
     runs_dir, mats_dir = f"{out}/{RUNS_DIR}", f"{out}/{MATRICES_DIR}"
     grid = grid_ops.experiment_grid(read_table(spark, folder, "experiment_plan"), keep_config=True)
-    done = _finished(spark, runs_dir, mats_dir)
+    done = finished_runs(spark, runs_dir, mats_dir)
     planned = grid.select("run_id", "model", "experiment", "augmentation", "epochs", "lr", "batch_size")
     pending = [r for r in planned.collect() if r["run_id"] not in done]
     for e in sorted({r["experiment"] for r in pending}):

@@ -76,35 +76,35 @@ def build_training_sets(spark: SparkSession, folder: str, seed: int = 42) -> Dat
 
 def flip_images(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded horizontal flips of every decodable image (epoch 1)."""
-    x = images.flip_params(_encoded(spark, folder).withColumn("epoch", F.lit(1)))
+    x = images.with_draws(_encoded(spark, folder).withColumn("epoch", F.lit(1)), "flip")
     return images.apply_steps(x, ["decode", "flip"], ["sample_id", "flipped"]).select(
         "sample_id", "flipped", "height", "width", "data")
 
 
 def rotate_images(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded rotations of every decodable image (epoch 1)."""
-    x = images.rotate_params(_encoded(spark, folder).withColumn("epoch", F.lit(1)))
+    x = images.with_draws(_encoded(spark, folder).withColumn("epoch", F.lit(1)), "rotate")
     return images.apply_steps(x, ["decode", "rotate"], ["sample_id", "angle"]).select(
         "sample_id", "angle", "height", "width", "data")
 
 
 def jitter_colors(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded colour jitter of every decodable image (epoch 1)."""
-    x = images.jitter_params(_encoded(spark, folder).withColumn("epoch", F.lit(1)))
+    x = images.with_draws(_encoded(spark, folder).withColumn("epoch", F.lit(1)), "jitter")
     keep = ["sample_id", "brightness", "contrast", "saturation", "hue"]
     return images.apply_steps(x, ["decode", "jitter"], keep).select(*keep, "data")
 
 
 def blur_images(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded Gaussian blur of every decodable image (epoch 1)."""
-    x = images.blur_params(_encoded(spark, folder).withColumn("epoch", F.lit(1)))
+    x = images.with_draws(_encoded(spark, folder).withColumn("epoch", F.lit(1)), "blur")
     return images.apply_steps(x, ["decode", "blur"], ["sample_id", "sigma"]).select(
         "sample_id", "sigma", "height", "width", "data")
 
 
 def grayscale_images(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded random grayscale of every decodable image (epoch 1)."""
-    x = images.gray_params(_encoded(spark, folder).withColumn("epoch", F.lit(1)))
+    x = images.with_draws(_encoded(spark, folder).withColumn("epoch", F.lit(1)), "gray")
     return images.apply_steps(x, ["decode", "gray"], ["sample_id", "gray"]).select(
         "sample_id", "gray", "height", "width", "data")
 

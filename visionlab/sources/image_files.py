@@ -13,9 +13,14 @@ does not change any seeded draw.
 from __future__ import annotations
 
 import functools
+import os
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -62,6 +67,40 @@ def read_decoded_images(spark: SparkSession, folder: str) -> DataFrame:
     return images.select(F.col("origin").alias("path"), "height", "width", _to_rgb("data", "nChannels").alias("data"))
 
 
+def decode_stored_images(files: DataFrame, key: str, folder: str) -> DataFrame:
+    """``key``, height, width, data (RGB bytes) of images whose file bytes lie in the column ``content``.
+
+    Each file is written below the new ``folder`` and read back by Spark's image
+    source, so JPEG and GIF work too; the line break that ends a written file
+    does not matter to image formats. Files that are no readable image keep a
+    row with null fields. ``key`` must be a number and unique.
+    """
+    kind = files.schema[key].dataType
+    files.select(key, F.col("content").cast("string")).write.partitionBy(key).text(folder)
+    images = files.sparkSession.read.format("image").load(folder).where(F.col("image.height") > 0)
+    decoded = images.select(F.col(key).cast(kind).alias(key), "image.height", "image.width", _to_rgb("image.data", "image.nChannels").alias("data"))
+    return files.select(key).join(decoded, key, "left")
+
+
+def write_image_files(files: DataFrame, root: str) -> DataFrame:
+    """Write ``content`` to ``root`` + ``path`` for each row of ``files(path, content)``; returns the paths written.
+
+    Tasks write the files themselves, so ``root`` must be a folder or address
+    that all of them reach. A repeated task writes the same files again.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", root))
+        for batch in batches:
+            for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                target = f"{base.rstrip('/')}/{path}"
+                system.create_dir(os.path.dirname(target), recursive=True)
+                with system.open_output_stream(target) as out:
+                    out.write(content.as_buffer())
+            yield batch.select(["path"])
+
+    return compute_once(files.select("path", "content").mapInArrow(write, "path string"))
+
+
 def _root(root: str) -> str:
     return root if root.endswith("/") else root + "/"
 
