@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import analysis
+from ..operators import analysis, uncertainty
 from ..sources.tables import read_table
 
 
@@ -55,3 +55,8 @@ def findings(spark: SparkSession, folder: str) -> DataFrame:
 def approx_accuracy_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate accuracy quantiles per scenario and preset."""
     return analysis.approx_accuracy_quantiles(_runs(spark, folder))
+
+
+def factor_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much model, scenario and augmentation each explain of the test scores."""
+    return uncertainty.factor_importance(read_table(spark, folder, "run_results"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import comparisons, losses, metrics
+from ..operators import comparisons, losses, metrics, uncertainty
+from ..session import work_folder
 from ..sources.tables import read_table
 
 NUM_CLASSES = 8
@@ -88,3 +89,15 @@ def compare_scenarios(spark: SparkSession, folder: str) -> DataFrame:
 def image_difficulty(spark: SparkSession, folder: str) -> DataFrame:
     """How often each scored image is mistaken, under which scenarios, and for what."""
     return comparisons.image_difficulty(read_table(spark, folder, "predictions"))
+
+
+def score_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy and macro-F1 of every run with 95 % intervals."""
+    return uncertainty.score_intervals(read_table(spark, folder, "predictions"))
+
+
+def calibrate_runs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each run's confidence and loss before and after the best scale; the reliability table goes to ``<out>/reliability``."""
+    runs, table = uncertainty.calibrate_runs(read_table(spark, folder, "test_logits"))
+    table.write.mode("overwrite").parquet(f"{out or work_folder(spark, 'calibration')}/reliability")
+    return runs
