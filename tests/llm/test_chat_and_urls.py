@@ -44,6 +44,25 @@ def test_windows_keep_to_the_budget(spark):
     assert windows.agg(F.max(tokens)).first()[0] <= 150
 
 
+def test_history_goes_on_where_turns_are_summed_anew(spark):
+    rows = [(1, i, ("user", "assistant")[i % 2], f"turn {i}") for i in range(1000, 1060)] + [(1, 5000, "user", "much later")]
+    for w in read_back(spark.createDataFrame(rows, TURNS), max_tokens=200, history_tokens=60)[1:]:
+        repeated, new = (re.findall(r"<turn>\w+\n(.*)</turn>", t) for t in (w["text"][:w["new_from"]], w["text"][w["new_from"]:]))
+        said = [r[3] for r in rows]
+        assert repeated and said[said.index(new[0]) - len(repeated):said.index(new[0])] == repeated
+
+
+def test_windows_of_any_script_fit_the_vocabulary(spark, tokenizer_file):
+    from tokenizers import Tokenizer
+
+    # made-up turns: prose, odd words, Chinese, Thai, emoji and figures
+    texts = ["a plain sentence of words. ", "Thlyouble éeuxaile ciónjaez ", "汉字没有空格也要计算", "ภาษาไทยไม่มีช่องว่าง", "🙂🙃 ", "3.14159 2653;58979\n\n"]
+    rows = [(c, i, ("user", "assistant")[i % 2], t * (i % 5 + 1)) for c, t in enumerate(texts) for i in range(80)]
+    vocabulary = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    windows = chat_windows.format_windows(spark.createDataFrame(rows, TURNS), max_tokens=1024, history_tokens=200).collect()
+    assert len(windows) >= 12 and max(len(vocabulary.encode(w["text"]).ids) for w in windows) <= 1024
+
+
 def test_no_conversations(spark):
     assert chat_windows.format_windows(spark.createDataFrame([], TURNS)).count() == 0
 

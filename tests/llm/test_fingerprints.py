@@ -5,7 +5,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from visionlab.llm import fingerprints
-from visionlab.llm.links import LinkForest, connected_components
+from visionlab.llm.links import LinkForest
+from visionlab.operators.links import connected_components
 
 from .conftest import prose
 

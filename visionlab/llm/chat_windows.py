@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 OPEN, CLOSE = "<turn>", "</turn>\n"
-#: About one token of a usual vocabulary: up to six letters or digits, or one other sign.
-TOKEN = r"[\p{L}\p{M}\p{N}]{1,6}|[^\s\p{L}\p{M}\p{N}]"
+#: What costs at most about one token of a usual vocabulary: two ASCII letters, or one other sign but a space.
+#: Every further byte of a character counts as well. Odd words need as many tokens, plain English half as many.
+TOKEN = r"[A-Za-z]{1,2}|[^A-Za-z ]| {2,}"
 #: Tokens that the marks and the role of a turn take.
-MARK_TOKENS = 8
-#: A conversation with more turns is laid out in parts of so many turn numbers, each starting without history.
+MARK_TOKENS = 12
+#: The turns of a conversation are summed up in parts of so many turn numbers, so that a very long one is spread over tasks.
 PART_TURNS = 1024
 _LAST = 2**63 - 1
 
@@ -72,31 +73,43 @@ def format_windows(conversations: DataFrame, max_tokens: int = 1024, history_tok
     """
     number = F.coalesce(F.col("turn"), F.lit(_LAST))
     role, text = (F.coalesce(F.col(c), F.lit("")) for c in ("role", "text"))
+    cost = F.regexp_count("text", F.lit(TOKEN)) + F.octet_length("text") - F.length("text") + MARK_TOKENS
     turns = (conversations.select("conv_id", number.alias("turn"), role.alias("role"), text.alias("text"))
-             .withColumn("part", F.floor(F.col("turn") / PART_TURNS))
-             .withColumn("tokens", F.regexp_count("text", F.lit(TOKEN)) + MARK_TOKENS))
+             .withColumn("part", F.floor(F.col("turn") / PART_TURNS)).withColumn("tokens", cost))
     first_system = F.min(F.when(F.col("role") == system_role, F.struct("turn", "role", "text", "tokens")))
-    heads = (turns.groupBy("conv_id", "part").agg(first_system.alias("system"))
-             .withColumn("system", F.min("system").over(Window.partitionBy("conv_id"))))
+    by_part = Window.partitionBy("conv_id").orderBy("part")
+    heads = (turns.groupBy("conv_id", "part").agg(first_system.alias("system"), F.sum("tokens").alias("part_tokens"))
+             .withColumn("system", F.min("system").over(Window.partitionBy("conv_id")))
+             .withColumn("part_before", F.lag("part").over(by_part)).withColumn("tokens_before", F.lag("part_tokens").over(by_part)))
+
+    def with_heads(rows: DataFrame, *columns: Column) -> DataFrame:
+        own = heads.select(F.col("conv_id").alias("_conv"), F.col("part").alias("_part"), *columns)
+        return rows.join(own, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("part") == F.col("_part")), "left").drop("_conv", "_part")
 
     part = Window.partitionBy("conv_id", "part")
     ordered = part.orderBy("turn", "role", "text")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     # half of the room for small turns: those that begin in the same half fill no more than all of it
-    half = F.greatest(F.lit(max_tokens - history_tokens) - F.coalesce(F.col("system.tokens"), F.lit(0)),
+    half = F.greatest(F.lit(max_tokens - history_tokens) - F.coalesce(F.col("system_tokens"), F.lit(0)),
                       F.lit(max_tokens // 4)) / 2
-    placed = (turns.join(heads, (turns["conv_id"].eqNullSafe(heads["conv_id"])) & (turns["part"] == heads["part"]))
-              .select(turns["*"], "system")
+    placed = (with_heads(turns, F.col("system.tokens").alias("system_tokens"))
               .withColumn("place", F.row_number().over(ordered))
               .withColumn("begin", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
               .withColumn("long", (F.col("tokens") > half).cast("int"))
               .withColumn("run", 2 * F.sum("long").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("long"))
               .withColumn("cell", F.when(F.col("long") == 1, F.lit(0)).otherwise(F.floor(F.col("begin") / half))))
     windows = (placed.groupBy("conv_id", "part", "run", "cell")
-               .agg(F.sort_array(F.collect_list(F.struct("place", "turn", "role", "text", "begin"))).alias("new"),
-                    F.first("system").alias("system")))
-    last = F.lag("new").over(part.orderBy("run", "cell"))
-    earlier = windows.withColumn("last", F.coalesce(last, F.slice("new", 1, 0)))
+               .agg(F.sort_array(F.collect_list(F.struct("place", "turn", "role", "text", "begin"))).alias("new")))
+
+    # the last turns of a part are the history of the next one, where its sum of tokens starts anew
+    ends = windows.groupBy("conv_id", "part").agg(F.max_by("new", F.struct("run", "cell")).alias("end")).select(
+        F.col("conv_id").alias("_of"), F.col("part").alias("_before"), "end")
+    known = with_heads(windows, F.col("system"), F.col("part_before"), F.col("tokens_before"))
+    lag = F.lag("new").over(part.orderBy("run", "cell"))
+    followed = known.withColumn("last", lag).withColumn("_link", F.when(F.col("last").isNull(), F.col("part_before")))
+    carried = F.transform("end", lambda t: t.withField("begin", t["begin"] - F.col("tokens_before")))
+    earlier = (followed.join(ends, F.col("conv_id").eqNullSafe(F.col("_of")) & (F.col("_link") == F.col("_before")), "left")
+               .withColumn("last", F.coalesce("last", carried, F.slice("new", 1, 0))))
 
     start, system = F.col("new")[0], F.col("system")
 

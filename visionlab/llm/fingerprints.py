@@ -19,8 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.links import connected_components
 from ..session import compute_once
-from .links import LinkForest, connected_components
+from .links import LinkForest
 
 PARTS = 4
 PART_BITS = 16

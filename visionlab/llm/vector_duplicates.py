@@ -22,8 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.links import connected_components
 from ..session import compute_once
-from .links import LinkForest, connected_components
+from .links import LinkForest
 
 #: Vectors that the rotation is learned from at most.
 SAMPLE_ROWS = 10_000
