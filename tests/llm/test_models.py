@@ -57,6 +57,24 @@ def test_toxicity_on_held_out_documents(spark, corpus):
     assert all(0 <= s <= 1 for s in scores) and scores[0] == scores[1] == scores[2] < 0.5 < scores[3]
 
 
+def test_words_count_once_for_each_word_before_them(spark):
+    """Made-up texts; more than 64 contexts are told apart like few."""
+    ordinary = [f"w{i} stone" for i in range(300)] + ["copy stone"] * 50 + ["a stone b stone c stone"]
+    rows = [(t, 0) for t in ordinary] + [("w1 stone", 1), ("", 1), (None, 0)]
+    counts = toxicity.count_words(spark.createDataFrame(rows, "text string, label int").repartition(5))
+    stone = int(toxicity.word_hashes("stone")[0])
+    assert [tuple(r) for r in counts.where(F.col("word") == stone).collect()] == [(stone, 304, 1)]
+    few = toxicity.count_words(spark.createDataFrame([("a stone b stone c stone", 0)], "text string, label int"))
+    assert few.agg(F.max("ordinary")).first()[0] == 1  # one document
+
+
+def test_own_columns_survive_scoring(corpus):
+    docs, labels = corpus
+    own = docs.limit(3).withColumn("_rare", F.lit(1)).withColumn("_evidence", F.lit(2)).withColumn("doc", F.lit(3))
+    scored = toxicity.score_documents(own, toxicity.fit(docs, labels))
+    assert scored.columns == [*own.columns, "toxicity"] and {tuple(r)[-4:-1] for r in scored.collect()} == {(1, 2, 3)}
+
+
 def test_each_word_has_counts_of_its_own(spark, corpus):
     """An ordinary word whose CRC-32 ends in the same 20 bits as that of an insult takes nothing from it."""
     docs, labels = corpus

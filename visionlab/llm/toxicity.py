@@ -1,7 +1,7 @@
 """Toxic texts by two Kneser-Ney word models, one of toxic and one of ordinary documents.
 
-Words are counted by the different contexts they occur in, so that a passage
-copied into many documents counts once. Both models discount their counts and
+Words are counted by the different words they follow, so that a passage copied
+into many documents counts once. Both models discount their counts and
 give the discounted share to one backoff distribution that they have in common,
 the counts of both classes together. A rare word therefore speaks for neither
 class. A text is judged by log-likelihood ratios per word, over the whole text
@@ -24,10 +24,8 @@ from .labelled import SAMPLE_ROWS, attach_labels, labelled_sample, training_labe
 
 #: Frequent words whose counts are broadcast at most: with 16 bytes each, 32 MB. Texts meet the others in a join.
 BROADCAST_WORDS = 1 << 21
-#: Words of documents that a task counts before it hands the counts on.
-COUNTED_WORDS = 1 << 20
-#: Contexts of a word in a class are told apart by this many bits.
-CONTEXT_BITS = 64
+#: Pairs of words that a task counts before it hands the counts on.
+COUNTED_PAIRS = 1 << 20
 #: What a count loses to the backoff at most: only a word met more often speaks for a class.
 DISCOUNT = 3
 #: Besides all words, so many of the most toxic ones are judged together.
@@ -55,53 +53,57 @@ def word_hashes(text: str | None) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(29))).view(np.int64)
 
 
+def document_pairs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each different pair of a word and the one before it, and whether the word occurs there for the first time."""
+    word = word_hashes(text)
+    if not len(word):
+        return word, word, np.zeros(0, bool)
+    before = np.concatenate(([0], word[:-1]))
+    order = np.lexsort((np.arange(len(word)), before, word))
+    word, before, place = word[order], before[order], order
+    new_word = np.concatenate(([True], word[1:] != word[:-1]))
+    new_pair = new_word | np.concatenate(([True], before[1:] != before[:-1]))
+    start = np.flatnonzero(new_word)
+    first = place == np.repeat(np.minimum.reduceat(place, start), np.diff(np.append(start, len(word))))
+    return word[new_pair], before[new_pair], np.logical_or.reduceat(first, np.flatnonzero(new_pair))
+
+
 def count_words(labelled: DataFrame) -> DataFrame:
-    """``word`` (its hash) and its counts ``ordinary`` and ``toxic``: different contexts, but no more than documents."""
+    """``word`` (its hash) and its counts ``ordinary`` and ``toxic``: different words before it, but no more than documents.
 
-    def merge(words: list, labels: list, contexts: list) -> pa.RecordBatch:
-        order = np.argsort(word := np.concatenate(words), kind="stable")
-        word, label, bits = word[order], np.repeat(labels, [len(w) for w in words])[order], np.concatenate(contexts)[order]
-        first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
-        documents = [np.add.reduceat((label == i).astype(np.int64), first) for i in (0, 1)]
-        seen = [np.bitwise_or.reduceat(np.where(label == i, bits, np.uint64(0)), first).view(np.int64) for i in (0, 1)]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (word[first], *documents, *seen)],
-                                          ["word", "documents0", "documents1", "contexts0", "contexts1"])
+    A word counts its document where it first occurs there, so one table of
+    pairs of neighbours gives both numbers.
+    """
+
+    def merge(held: list[tuple]) -> pa.RecordBatch:
+        word, before, first, label = (np.concatenate(c) for c in zip(*held))
+        order = np.lexsort((before, word))
+        word, before = word[order], before[order]
+        start = np.flatnonzero(np.concatenate(([True], (word[1:] != word[:-1]) | (before[1:] != before[:-1]))))
+        documents = [np.add.reduceat((first & (label == i))[order].astype(np.int32), start).astype(np.int32) for i in (0, 1)]
+        seen = [np.logical_or.reduceat((label == i)[order], start) for i in (0, 1)]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (word[start], before[start], *documents, *seen)],
+                                          ["word", "before", "documents0", "documents1", "seen0", "seen1"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, labels, contexts, held = [], [], [], 0
+        held, size = [], 0
         for batch in batches:
             for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                hashes = word_hashes(text.as_py())
-                if not len(hashes):
-                    continue
-                found, place = np.unique(hashes, return_inverse=True)
-                before = np.concatenate(([0], hashes[:-1])) % CONTEXT_BITS
-                bits = np.zeros(len(found), np.uint64)
-                np.bitwise_or.at(bits, place, np.uint64(1) << before.astype(np.uint64))
-                words.append(found), labels.append(label), contexts.append(bits)
-                held += len(found)
-                if held >= COUNTED_WORDS:
-                    yield merge(words, labels, contexts)
-                    words, labels, contexts, held = [], [], [], 0
-        if held:
-            yield merge(words, labels, contexts)
+                pairs = document_pairs(text.as_py())
+                held.append((*pairs, np.full(len(pairs[0]), label, np.int8)))
+                size += len(pairs[0])
+                if size >= COUNTED_PAIRS:
+                    yield merge(held)
+                    held, size = [], 0
+        if size:
+            yield merge(held)
 
     parts = labelled.select("text", F.when(F.col("label") > 0, 1).otherwise(0)).mapInArrow(
-        count, "word bigint, documents0 bigint, documents1 bigint, contexts0 bigint, contexts1 bigint")
-    whole = parts.groupBy("word").agg(*[F.sum(f"documents{i}").alias(f"documents{i}") for i in (0, 1)],
-                                      *[F.bit_or(f"contexts{i}").alias(f"contexts{i}") for i in (0, 1)])
-    return whole.select("word", *[context_count(F.col(f"documents{i}"), F.col(f"contexts{i}")).cast("int").alias(name)
-                                  for i, name in enumerate(("ordinary", "toxic"))])
-
-
-def context_count(documents: Column, contexts: Column) -> Column:
-    """Different contexts of a word, estimated from the bits they set.
-
-    When nearly all bits are set, the word is common and its documents count.
-    """
-    bits = F.bit_count(contexts)
-    estimate = F.rint(-CONTEXT_BITS * F.log1p(-bits / CONTEXT_BITS)).cast("bigint")
-    return F.when(bits < CONTEXT_BITS - 4, F.least(documents, estimate)).otherwise(documents)
+        count, "word bigint, before bigint, documents0 int, documents1 int, seen0 boolean, seen1 boolean")
+    pairs = parts.groupBy("word", "before").agg(*[F.sum(f"documents{i}").alias(f"documents{i}") for i in (0, 1)],
+                                                *[F.bool_or(f"seen{i}").alias(f"seen{i}") for i in (0, 1)])
+    return pairs.groupBy("word").agg(*[F.least(F.sum(f"documents{i}"), F.count_if(f"seen{i}")).cast("int").alias(name)
+                                       for i, name in enumerate(("ordinary", "toxic"))])
 
 
 @dataclass
@@ -241,7 +243,11 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, broa
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
-    """``docs`` with the toxicity of each ``text`` from 0 to 1 in the column ``name``; null counts as empty."""
-    judged = _with_rare_words(docs, model.models, model.rare).withColumn("_evidence", _evidence(model.models, F.lit(None)))
-    margin = sum((F.get("_evidence", F.lit(i)) * float(w) for i, w in enumerate(model.weights[:-1])), F.lit(float(model.weights[-1])))
-    return judged.withColumn(name, 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), margin))))).drop("_evidence", "_rare")
+    """``docs`` with the toxicity of each ``text`` from 0 to 1 in the column ``name``; null counts as empty.
+
+    A column that already has this name is replaced; all others stay as they are.
+    """
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != name]).alias("doc"), "text")
+    judged = _with_rare_words(rows, model.models, model.rare).select("doc", _evidence(model.models, F.lit(None)).alias("found"))
+    margin = sum((F.get("found", F.lit(i)) * float(w) for i, w in enumerate(model.weights[:-1])), F.lit(float(model.weights[-1])))
+    return judged.select("doc.*", (1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), margin))))).alias(name))
