@@ -29,17 +29,26 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has such a column of its own."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the fixed or the learned rules of form."""
     rules = quality.fit_rules(docs, read_table(spark, sf_dir, "labels"))
-    judged = quality.judge_documents(docs, rules, name="_quality")
-    return judged.where("_quality.kept").drop("_quality")
+    name = _free_name(docs, "quality")
+    return quality.judge_documents(docs, rules, name=name).where(F.col(name)["kept"]).drop(name)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model takes for toxic."""
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_documents(docs, model, "_toxicity").where(F.col("_toxicity") < TOXIC).drop("_toxicity")
+    name = _free_name(docs, "toxicity")
+    return toxicity.score_documents(docs, model, name).where(F.col(name) < TOXIC).drop(name)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,22 +56,21 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows that repeat an id are told apart by their place, so one row stays.
     """
-    placed = docs.withColumn("_place", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
-                                                F.monotonically_increasing_id().alias("row")))
-    ids = placed.select(F.col("_place"), "text")
-    groups = fingerprints.near_duplicate_documents(ids, SHINGLE_WORDS, FINGERPRINT_RADIUS, id_col="_place")
-    others = cut_lineage(groups.where(F.col("_place") != F.col("component_id")).select("_place"))
+    place = _free_name(docs, "place")
+    placed = docs.withColumn(place, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                                             F.monotonically_increasing_id().alias("row")))
+    groups = fingerprints.near_duplicate_documents(placed.select(place, "text"), SHINGLE_WORDS, FINGERPRINT_RADIUS, id_col=place)
+    others = cut_lineage(groups.where(F.col(place) != F.col("component_id")).select(place))
     # while the copies are few, their places go to the texts; otherwise texts and places meet in a shuffle
     few = others.count() <= BROADCAST_COPIES
-    return placed.join(F.broadcast(others) if few else others, "_place", "left_anti").drop("_place")
+    return placed.join(F.broadcast(others) if few else others, place, "left_anti").drop(place)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by the name of its kind; ``n_chars`` follows the new text."""
     ranks = bpe.broadcast_definition(spark, _tokenizer("byte_bpe_50k.tiktoken"))
-    spotted = docs.withColumn("_spans", secret_scan.spans_column(F.col("text"), ranks))
-    masked = spotted.withColumn("text", secret_scan.mask_column(F.col("text"), F.col("_spans")))
-    return masked.withColumn("n_chars", F.length("text").cast("bigint")).drop("_spans")
+    masked = docs.withColumn("text", secret_scan.mask_column(F.col("text"), secret_scan.spans_column(F.col("text"), ranks)))
+    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
