@@ -97,7 +97,8 @@ def folder(spark, tmp_path_factory):
 
 def test_pipeline_stages(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    kept = {}
+    # columns of the caller's own, named like those that the stages work with
+    docs, kept = docs.select("*", *[F.lit(1).alias(c) for c in ("quality", "toxicity", "place", "_rare", "_spans")]), {}
     for name, stage in pipeline.STAGES[:-1]:
         after = pipeline.compute_once(stage(spark, docs, folder))
         assert after.columns == docs.columns

@@ -247,7 +247,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel, name: str = "toxicity
 
     A column that already has this name is replaced; all others stay as they are.
     """
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != name]).alias("doc"), "text")
+    rows = docs.select(F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in docs.columns if c != name]).alias("doc"), "text")
     judged = _with_rare_words(rows, model.models, model.rare).select("doc", _evidence(model.models, F.lit(None)).alias("found"))
     margin = sum((F.get("found", F.lit(i)) * float(w) for i, w in enumerate(model.weights[:-1])), F.lit(float(model.weights[-1])))
     return judged.select("doc.*", (1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), margin))))).alias(name))
