@@ -45,7 +45,7 @@ def test_windows_keep_to_the_budget(spark):
 
 
 def test_history_goes_on_where_turns_are_summed_anew(spark):
-    rows = [(1, i, ("user", "assistant")[i % 2], f"turn {i}") for i in range(1000, 1060)] + [(1, 5000, "user", "much later")]
+    rows = [(1, i, ("user", "assistant")[i % 2], f"turn {i}") for i in range(1000, 1060)]
     for w in read_back(spark.createDataFrame(rows, TURNS), max_tokens=200, history_tokens=60)[1:]:
         repeated, new = (re.findall(r"<turn>\w+\n(.*)</turn>", t) for t in (w["text"][:w["new_from"]], w["text"][w["new_from"]:]))
         said = [r[3] for r in rows]

@@ -23,7 +23,8 @@ OPEN, CLOSE = "<turn>", "</turn>\n"
 TOKEN = r"[A-Za-z]{1,2}|[^A-Za-z ]| {2,}"
 #: Tokens that the marks and the role of a turn take.
 MARK_TOKENS = 12
-#: The turns of a conversation are summed up in parts of so many turn numbers, so that a very long one is spread over tasks.
+#: The turns of a conversation are laid out in parts of so many turn numbers, so that a very long one is spread over tasks.
+#: The last turns before a part are read with it, as its history.
 PART_TURNS = 1024
 _LAST = 2**63 - 1
 
@@ -70,21 +71,25 @@ def format_windows(conversations: DataFrame, max_tokens: int = 1024, history_tok
     text; equal rows are separate turns. Null roles and texts are empty. A
     window stays within ``max_tokens`` unless the system turn or a single turn
     is too long for that; such a turn is kept whole, in a window of its own.
+    History ends where turn numbers leave a gap of about a thousand.
     """
     number = F.coalesce(F.col("turn"), F.lit(_LAST))
     role, text = (F.coalesce(F.col(c), F.lit("")) for c in ("role", "text"))
     cost = F.regexp_count("text", F.lit(TOKEN)) + F.octet_length("text") - F.length("text") + MARK_TOKENS
+    # no more turns than this fit into the history
+    reach = min(history_tokens // MARK_TOKENS + 1, PART_TURNS)
+    own = F.floor(F.col("turn") / PART_TURNS)
+    parts = F.array(F.struct(own.alias("part"), F.lit(False).alias("past")), F.struct((own + 1).alias("part"), F.lit(True).alias("past")))
+    near_end = F.col("turn") % PART_TURNS >= PART_TURNS - reach
     turns = (conversations.select("conv_id", number.alias("turn"), role.alias("role"), text.alias("text"))
-             .withColumn("part", F.floor(F.col("turn") / PART_TURNS)).withColumn("tokens", cost))
+             .select("*", F.inline(F.slice(parts, F.lit(1), F.when(near_end, 2).otherwise(1)))).withColumn("tokens", cost))
     first_system = F.min(F.when(F.col("role") == system_role, F.struct("turn", "role", "text", "tokens")))
-    by_part = Window.partitionBy("conv_id").orderBy("part")
-    heads = (turns.groupBy("conv_id", "part").agg(first_system.alias("system"), F.sum("tokens").alias("part_tokens"))
-             .withColumn("system", F.min("system").over(Window.partitionBy("conv_id")))
-             .withColumn("part_before", F.lag("part").over(by_part)).withColumn("tokens_before", F.lag("part_tokens").over(by_part)))
+    heads = (turns.groupBy("conv_id", "part").agg(first_system.alias("system"))
+             .withColumn("system", F.min("system").over(Window.partitionBy("conv_id"))))
 
-    def with_heads(rows: DataFrame, *columns: Column) -> DataFrame:
-        own = heads.select(F.col("conv_id").alias("_conv"), F.col("part").alias("_part"), *columns)
-        return rows.join(own, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("part") == F.col("_part")), "left").drop("_conv", "_part")
+    def with_heads(rows: DataFrame, column: Column) -> DataFrame:
+        of_part = heads.select(F.col("conv_id").alias("_conv"), F.col("part").alias("_part"), column)
+        return rows.join(of_part, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("part") == F.col("_part"))).drop("_conv", "_part")
 
     part = Window.partitionBy("conv_id", "part")
     ordered = part.orderBy("turn", "role", "text")
@@ -95,21 +100,15 @@ def format_windows(conversations: DataFrame, max_tokens: int = 1024, history_tok
     placed = (with_heads(turns, F.col("system.tokens").alias("system_tokens"))
               .withColumn("place", F.row_number().over(ordered))
               .withColumn("begin", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
-              .withColumn("long", (F.col("tokens") > half).cast("int"))
+              .withColumn("long", (~F.col("past") & (F.col("tokens") > half)).cast("int"))
               .withColumn("run", 2 * F.sum("long").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("long"))
-              .withColumn("cell", F.when(F.col("long") == 1, F.lit(0)).otherwise(F.floor(F.col("begin") / half))))
+              .withColumn("run", F.when(F.col("past"), -1).otherwise(F.col("run")))
+              .withColumn("cell", F.when(F.col("past") | (F.col("long") == 1), F.lit(0)).otherwise(F.floor(F.col("begin") / half))))
     windows = (placed.groupBy("conv_id", "part", "run", "cell")
                .agg(F.sort_array(F.collect_list(F.struct("place", "turn", "role", "text", "begin"))).alias("new")))
 
-    # the last turns of a part are the history of the next one, where its sum of tokens starts anew
-    ends = windows.groupBy("conv_id", "part").agg(F.max_by("new", F.struct("run", "cell")).alias("end")).select(
-        F.col("conv_id").alias("_of"), F.col("part").alias("_before"), "end")
-    known = with_heads(windows, F.col("system"), F.col("part_before"), F.col("tokens_before"))
-    lag = F.lag("new").over(part.orderBy("run", "cell"))
-    followed = known.withColumn("last", lag).withColumn("_link", F.when(F.col("last").isNull(), F.col("part_before")))
-    carried = F.transform("end", lambda t: t.withField("begin", t["begin"] - F.col("tokens_before")))
-    earlier = (followed.join(ends, F.col("conv_id").eqNullSafe(F.col("_of")) & (F.col("_link") == F.col("_before")), "left")
-               .withColumn("last", F.coalesce("last", carried, F.slice("new", 1, 0))))
+    last = F.lag("new").over(part.orderBy("run", "cell"))
+    earlier = with_heads(windows.withColumn("last", F.coalesce(last, F.slice("new", 1, 0))).where("run >= 0"), F.col("system"))
 
     start, system = F.col("new")[0], F.col("system")
 
