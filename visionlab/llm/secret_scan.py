@@ -106,3 +106,18 @@ def mask_column(text, spans):
                             for t, s in zip(batch.field(0), batch.field(1))], pa.string())
 
     return cover(F.struct(text.alias("text"), spans.alias("spans")))
+
+
+def masked_column(text, ranks, most_chars_per_token: float = MOST_CHARS_PER_TOKEN):
+    """Each text with its secrets masked, found and replaced in one pass; null stays null."""
+
+    @F.arrow_udf("string")
+    def cover(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = encoding(ranks.value)
+        for batch in texts:
+            yield pa.array([cover_text(t.as_py(), vocabulary) if t.is_valid else None for t in batch], pa.string())
+
+    def cover_text(text: str, vocabulary: tiktoken.Encoding) -> str:
+        return mask(text, [dict(zip(("kind", "start", "end"), s)) for s in secret_spans(text, vocabulary, most_chars_per_token)])
+
+    return cover.asNondeterministic()(text)

@@ -25,7 +25,7 @@ from .labelled import SAMPLE_ROWS, attach_labels, labelled_sample, training_labe
 #: Frequent words whose counts are broadcast at most: with 16 bytes each, 32 MB. Texts meet the others in a join.
 BROADCAST_WORDS = 1 << 21
 #: Pairs of words that a task counts before it hands the counts on.
-COUNTED_PAIRS = 1 << 20
+COUNTED_PAIRS = 1 << 18
 #: What a count loses to the backoff at most: only a word met more often speaks for a class.
 DISCOUNT = 3
 #: Besides all words, so many of the most toxic ones are judged together.
