@@ -69,7 +69,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by the name of its kind; ``n_chars`` follows the new text."""
     ranks = bpe.broadcast_definition(spark, _tokenizer("byte_bpe_50k.tiktoken"))
-    masked = docs.withColumn("text", secret_scan.mask_column(F.col("text"), secret_scan.spans_column(F.col("text"), ranks)))
+    masked = docs.withColumn("text", secret_scan.masked_column(F.col("text"), ranks))
     return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
