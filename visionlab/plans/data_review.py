@@ -8,7 +8,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import classifier, datasets, near_images
@@ -107,12 +107,25 @@ def nearest_training_images(features: DataFrame, neighbours: int = 5) -> DataFra
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.float64() if i == 2 else pa.string()) for i, c in enumerate(columns)],
                                                  [f.split()[0] for f in found.split(", ")])
 
-    best = pairs.mapInArrow(compare, found).groupBy("sample_id", "class_name").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct("distance", "neighbour_id", "neighbour_split", "neighbour_class"))), 1, neighbours).alias("near"))
-    return best.select("sample_id", "class_name", F.posexplode("near").alias("place", "n")).select(
-        "sample_id", (F.col("place") + 1).cast("int").alias("rank"), "class_name", "n.neighbour_id", "n.neighbour_split", "n.neighbour_class", "n.distance")
+    # Spark keeps only the first rows of each window in every task before it shuffles them
+    nearest = Window.partitionBy("sample_id", "class_name").orderBy("distance", "neighbour_id")
+    return pairs.mapInArrow(compare, found).withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= neighbours).select(
+        "sample_id", "rank", "class_name", "neighbour_id", "neighbour_split", "neighbour_class", "distance")
 
 
 def nearest_images(spark: SparkSession, folder: str) -> DataFrame:
     """For each test image the five training images it resembles most."""
     return nearest_training_images(read_table(spark, folder, "features"))
+
+
+NEAREST_IMAGES_SQL = """
+WITH f AS (SELECT sample_id, split, class_name, embedding::DOUBLE[] AS v FROM features WHERE embedding IS NOT NULL),
+pairs AS (
+  SELECT a.sample_id, a.class_name, b.sample_id AS neighbour_id, b.split AS neighbour_split, b.class_name AS neighbour_class,
+         list_distance(a.v, b.v) AS distance
+  FROM f a, f b WHERE a.split = 'test_fixed' AND b.split IN ('train_real', 'train_synthetic')
+)
+SELECT sample_id, (row_number() OVER (PARTITION BY sample_id ORDER BY distance, neighbour_id))::INT AS rank, class_name,
+       neighbour_id, neighbour_split, neighbour_class, distance
+FROM pairs QUALIFY rank <= 5
+"""
