@@ -27,6 +27,8 @@ CURVE_DIMENSIONS = 3
 GRID_BITS = 16
 #: Documents whose tokens are laid out together in a task.
 STEP_ROWS = 1024
+#: Tokens that one range of the curve holds on average at most, in bytes; larger tables are cut into more ranges.
+RANGE_BYTES = 256 << 20
 #: Each document ends with this token.
 END_TOKEN = 0
 
@@ -139,8 +141,19 @@ class _Packer:
         return pieces
 
 
+def _order_by_curve(coded: DataFrame, range_bytes: int) -> DataFrame:
+    """Documents in ranges along the curve: as many as the session shuffles into, or more if those would grow too large."""
+    # equal documents share a key; their place in the table spreads a large group over ranges
+    order = ["curve_key", "place"]
+    needed = (coded.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0) // range_bytes + 1
+    usual = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = coded.withColumn("place", F.monotonically_increasing_id())
+    ranged = placed.repartitionByRange(needed, *order) if needed > usual else placed.repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*order)
+
+
 def pack_documents(docs: DataFrame, definition, sequence_tokens: int = SEQUENCE_TOKENS, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Pieces of documents laid into sequences of ``sequence_tokens`` (a power of two).
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's tokens
@@ -150,10 +163,7 @@ def pack_documents(docs: DataFrame, definition, sequence_tokens: int = SEQUENCE_
     Rows with equal or null ids are separate documents.
     """
     coded = compute_once(tokenize(docs, definition, id_col, text_col))
-    # equal documents share a key; their place in the table spreads a large group over ranges
-    order = ["curve_key", "place"]
-    ranged = (coded.withColumn("place", F.monotonically_increasing_id()).repartitionByRange(*order)
-              .sortWithinPartitions(*order).select("doc_id", "tokens"))
+    ranged = _order_by_curve(coded, range_bytes).select("doc_id", "tokens")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = _Packer(sequence_tokens, TaskContext.get().partitionId() << 32)
