@@ -73,6 +73,34 @@ def test_factors_of_a_balanced_table(spark):
     assert all(r["metric"] == "test_accuracy" and r["n_runs"] == 8 for r in found.values())
 
 
+def test_factors_of_many_models_are_fitted_from_few_cells(spark, monkeypatch):
+    """An unbalanced table with 60 models: as plain least squares over its rows, but no model reaches the local fit."""
+    draw, rows, now = np.random.default_rng(5), [], datetime.datetime(2026, 1, 1)
+    for i in range(400):
+        m, e, a = int(draw.integers(0, 60)), int(draw.integers(0, 3)), int(draw.integers(0, 2))
+        rows.append((f"r{i}", f"m{m}", f"E{e + 1}", f"A{a + 1}", float(0.5 + 0.002 * m + 0.02 * e + 0.01 * a + 0.05 * draw.standard_normal()), None, now))
+    sizes, fit = [], uncertainty._fit
+    monkeypatch.setattr(uncertainty, "_fit", lambda cells, factors: sizes.append(len(cells)) or fit(cells, factors))
+    table = spark.createDataFrame(rows, "run_id string, model string, experiment string, augmentation string, test_accuracy double, "
+                                        "test_macro_f1 double, finished_at timestamp")
+    found = {r["factor"]: r for r in uncertainty.factor_importance(table).collect()}
+    assert max(sizes) <= 6
+
+    y = np.array([r[4] for r in rows])
+
+    def plain(columns):
+        x = np.column_stack([np.ones(len(y)), *((np.array([r[c] for r in rows])[:, None] == sorted({r[c] for r in rows})) for c in columns)]).astype(float)
+        effects, _, rank, _ = np.linalg.lstsq(x, y, rcond=None)
+        return ((y - x @ effects) ** 2).sum(), rank
+
+    rest, effects = plain((1, 2, 3))
+    for column, factor in enumerate(("model", "experiment", "augmentation"), 1):
+        without, fewer = plain([c for c in (1, 2, 3) if c != column])
+        assert found[factor]["df"] == effects - fewer
+        assert found[factor]["explained"] == pytest.approx((without - rest) / ((y - y.mean()) ** 2).sum())
+        assert found[factor]["f_value"] == pytest.approx((without - rest) / (effects - fewer) / (rest / (len(y) - effects)))
+
+
 def test_share_of_the_f_distribution():
     # tabled 5 % points of F with (2, 10), (5, 20) and (1, 4) degrees
     for f, a, b in ((4.1028, 2, 10), (2.7109, 5, 20), (7.7086, 1, 4)):

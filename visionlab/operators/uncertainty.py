@@ -9,7 +9,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.logits import cross_entropy, predicted_label
@@ -167,24 +167,75 @@ def _fit(cells: pd.DataFrame, factors: list[str]) -> tuple[float, int]:
     return float(((y - x @ effects) ** 2 * weight**2).sum()), int(rank)
 
 
+def _explained(counts: np.ndarray, sums: np.ndarray) -> tuple[float, int]:
+    """Sum of squares that effects with these normal equations explain, and how many of them are independent."""
+    if not len(sums):
+        return 0.0, 0
+    size, direction = np.linalg.eigh(counts)
+    kept = size > _SMALL * max(1.0, size[-1])
+    return float(((sums @ direction[:, kept]) ** 2 / size[kept]).sum()), int(kept.sum())
+
+
+def _within(scores: DataFrame, wide: str, narrow: list[str]) -> tuple[dict, dict, dict]:
+    """What is left to explain for each metric once every level of ``wide`` has its own mean.
+
+    Returns, by metric, the sum of squares about these means with the number of
+    levels, and the normal equations of the levels of the ``narrow`` factors:
+    sums by level, and counts by two levels. Only these go to the driver.
+    """
+    group = Window.partitionBy("metric", wide)
+    about = compute_once(scores.groupBy("metric", wide, *narrow).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean"), F.var_pop("score").alias("spread"))
+        .withColumn("size", F.sum("n").over(group))
+        .withColumn("away", F.col("mean") - F.sum(F.col("n") * F.col("mean")).over(group) / F.col("size")))
+    left = {r["metric"]: (r["left"], r["levels"]) for r in about.groupBy("metric").agg(
+        F.sum(F.col("n") * (F.col("spread") + F.col("away") ** 2)).alias("left"), F.countDistinct(wide).alias("levels")).collect()}
+    levels = F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).alias("level")) for f in narrow])
+    own = about.withColumn("a", F.explode(levels)).groupBy("metric", wide, "size", "a").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("away")).alias("sum"))
+    sums = {(r["metric"], *r["a"]): r["sum"] for r in own.groupBy("metric", "a").agg(F.sum("sum").alias("sum")).collect()}
+    other = own.select("metric", wide, F.col("a").alias("b"), F.col("n").alias("m"))
+    shared = own.join(other, ["metric", wide]).select("metric", "a", "b", (-F.col("n") * F.col("m") / F.col("size")).alias("n"))
+    met = about.select("metric", "n", F.explode(levels).alias("a"), levels.alias("bs")).select("metric", "a", F.explode("bs").alias("b"), F.col("n").cast("double"))
+    counts = {(r["metric"], *r["a"], *r["b"]): r["n"] for r in met.unionByName(shared).groupBy("metric", "a", "b").agg(F.sum("n").alias("n")).collect()}
+    return left, sums, counts
+
+
 def factor_importance(runs: DataFrame) -> DataFrame:
     """How much each factor explains of each metric beyond the other two, with an F test.
 
-    Least squares need only the number, mean and spread of the runs of each
-    combination of levels, which Spark adds up; the fit on these few rows is local.
+    The factor with the most levels, as a rule the model, may have any number of
+    them: Spark takes its effects out by centring its levels. The least squares
+    that remain, over the few levels of the other two, are solved locally.
     """
-    prepared, found = prepare_runs(runs, (*FACTORS, *METRICS)).dropna(subset=list(FACTORS)), []
-    for metric in METRICS:
-        cells = prepared.where(F.col(metric).isNotNull()).groupBy(*FACTORS).agg(
-            F.count(F.lit(1)).alias("n"), F.avg(metric).alias("mean"), F.var_pop(metric).alias("spread")).orderBy(*FACTORS).toPandas()
-        if cells.empty:
-            continue
-        within, n = float((cells["n"] * cells["spread"]).sum()), int(cells["n"].sum())
-        whole, effects = _fit(cells, list(FACTORS))
-        total, rest = within + _fit(cells, [])[0], within + whole
+    prepared = prepare_runs(runs, (*FACTORS, *METRICS)).dropna(subset=list(FACTORS))
+    scores = compute_once(prepared.unpivot(list(FACTORS), list(METRICS), "metric", "score").where(F.col("score").isNotNull()))
+    numbers = scores.agg(*[F.countDistinct(f).alias(f) for f in FACTORS]).first()
+    wide = max(FACTORS, key=lambda f: numbers[f])
+    narrow, found = [f for f in FACTORS if f != wide], []
+    left, sums, counts = _within(scores, wide, narrow)
+    totals = {r["metric"]: r for r in scores.groupBy("metric").agg(F.count(F.lit(1)).alias("n"), F.var_pop("score").alias("spread")).collect()}
+    without_wide = scores.groupBy("metric", *narrow).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean"), F.var_pop("score").alias("spread")).orderBy("metric", *narrow).toPandas()
+
+    for metric in (m for m in METRICS if m in totals):
+        n, total = totals[metric]["n"], totals[metric]["n"] * totals[metric]["spread"]
+
+        def fit(factors: list[str]) -> tuple[float, int]:
+            """Residual sum of squares of all runs, and independent effects."""
+            if wide not in factors:
+                cells = without_wide[without_wide["metric"] == metric]
+                rest, effects = _fit(cells, factors)
+                return float((cells["n"] * cells["spread"]).sum()) + rest, effects
+            rest, effects = left[metric]
+            used = sorted(k[1:] for k in sums if k[0] == metric and k[1] in factors)
+            gain, more = _explained(np.array([[counts.get((metric, *a, *b), 0.0) for b in used] for a in used]), np.array([sums[metric, *a] for a in used]))
+            return max(rest - gain, 0.0), effects + more
+
+        rest, effects = fit(list(FACTORS))
         for factor in FACTORS:
-            without, fewer = _fit(cells, [f for f in FACTORS if f != factor])
-            df, gain = effects - fewer, max(without - whole, 0.0)
+            without, fewer = fit([f for f in FACTORS if f != factor])
+            df, gain = effects - fewer, max(without - rest, 0.0)
             noise = rest / (n - effects) if n > effects else 0.0
             f_value = gain / df / noise if df and noise >= _SMALL else None
             p_value = None if f_value is None else beta_share((n - effects) / (n - effects + df * f_value), (n - effects) / 2, df / 2)
