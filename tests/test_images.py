@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -232,3 +233,21 @@ def test_jpeg_tree_is_read_by_the_image_source(spark, scratch_dir):
     assert set(rows) == {"red.jpeg", "gray.png"} and bytes(rows["gray.png"]["data"]) == bytes([90]) * 18
     red = np.frombuffer(rows["red.jpeg"]["data"], np.uint8).reshape(8, 16, 3)
     assert np.abs(red.astype(int) - [200, 30, 10]).max() < 6
+
+
+def test_images_are_changed_only_as_often_as_draws_differ(spark, monkeypatch):
+    """The plain preset draws nothing, so an image made up for the test is scaled once for all its epochs."""
+    calls, scale = [], images.pixels.to_normalized_tensor
+    monkeypatch.setattr(images.pixels, "to_normalized_tensor", lambda x: calls.append(1) or scale(x))
+    picture = np.arange(48, dtype=np.uint8).reshape(4, 4, 3)
+    schema = pa.schema([("sample_id", pa.string()), ("data", pa.binary()), ("height", pa.int32()), ("width", pa.int32()),
+                        ("draws", pa.list_(pa.struct([("epoch", pa.int32()), ("flipped", pa.bool_())])))])
+    draws = [{"epoch": e, "flipped": e == 2} for e in (1, 2, 3)]
+    rows = pa.RecordBatch.from_pylist([{"sample_id": "a", "data": picture.tobytes(), "height": 4, "width": 4, "draws": draws}], schema)
+    for steps, times in ((["tensor", "normalize"], 1), (["flip", "tensor", "normalize"], 3)):
+        calls.clear()
+        out = pa.Table.from_batches(images._runner(steps, ["sample_id", "epoch"], 4, True, True)(iter([rows]))).to_pylist()
+        assert len(calls) == times and [r["epoch"] for r in out] == [1, 2, 3]
+        for r in out:
+            seen = picture[:, ::-1] if "flip" in steps and r["epoch"] == 2 else picture
+            assert np.array_equal(np.float32(r["values"]).reshape(3, 4, 4), images.pixels.normalize(images.pixels.to_tensor(seen)))
