@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import same_rows
 from visionlab.operators import losses, metrics
+from visionlab.plans import streams
 from visionlab.streaming import incremental
 
 
@@ -69,3 +70,11 @@ def test_split_counts_count_each_file_once(spark, sf001, scratch_dir):
     from visionlab.sources import image_files
     expected = image_files.count_prepared_images(files).filter("split IS NULL").first()["n_images"]
     assert total == expected
+
+
+def test_small_files_share_a_batch(spark, sf001, scratch_dir):
+    for name, run in (("predictions", streams.streaming_run_scores),):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(4).write.parquet(f"{scratch_dir}/{name}.parquet")
+        run(spark, scratch_dir, f"{scratch_dir}/{name}-state")
+        folder = "counts" if name == "image_files" else "log"
+        assert incremental.versions(spark, f"{scratch_dir}/{name}-state/{folder}") == [0]

@@ -14,13 +14,21 @@ from ..session import work_folder
 from ..streaming import incremental
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table of ``folder`` as a stream of its Parquet files."""
+#: Bytes of new files that one micro-batch takes in.
+BATCH_BYTES = 1 << 30
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A table of ``folder`` as a stream of its Parquet files.
+
+    Every micro-batch has a fixed cost and stores its state anew, so batches
+    are cut by bytes: a log of many small files needs no more of them.
+    """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
     # A glob path lets the table be a single file as well as a folder of parts.
     glob = f"{folder.rstrip('/')}/{name}.parque[t]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(glob)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(glob)
 
 
 def streaming_run_scores(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
