@@ -73,7 +73,8 @@ def test_split_counts_count_each_file_once(spark, sf001, scratch_dir):
 
 
 def test_small_files_share_a_batch(spark, sf001, scratch_dir):
-    for name, run in (("predictions", streams.streaming_run_scores), ("image_files", streams.streaming_split_counts)):
+    for name, run in (("predictions", streams.streaming_run_scores), ("batch_losses", streams.streaming_epoch_loss),
+                      ("image_files", streams.streaming_split_counts)):
         spark.read.parquet(f"{sf001}/{name}.parquet").repartition(4).write.parquet(f"{scratch_dir}/{name}.parquet")
         run(spark, scratch_dir, f"{scratch_dir}/{name}-state")
         folder = "counts" if name == "image_files" else "log"
