@@ -96,3 +96,9 @@ def test_scenario_is_chosen_without_the_test_images(spark, sf001, scratch_dir):
     assert [e for e, r in rows.items() if r["test_accuracy"] is not None] == [chosen[0]["experiment"]]
     assert rows["E1"]["n_train"] == rows["E2"]["n_train"] + rows["E3"]["n_train"] and rows["E4"]["n_train"] == rows["E3"]["n_train"]
     assert LogisticRegressionModel.load(f"{scratch_dir}/one/classifier").numClasses == 8
+
+
+def test_pairs_meet_once_and_without_their_bytes(spark):
+    rows = [(1, t, 5, b"x") for t in range(3)] + [(2, t, 5, b"y") for t in range(3)] + [(3, 0, 6, b"z"), (4, 1, 6, b"z")]
+    found = near_images.shared_places(spark.createDataFrame(rows, "node bigint, table int, place bigint, data binary"))
+    assert [r.asDict() for r in found.collect()] == [{"a": 1, "b": 2}]

@@ -60,6 +60,16 @@ def mean_difference(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(np.abs(_bytes(a) - _bytes(b)).mean(axis=1).astype(float) if len(a) else [], pa.float64())
 
 
+def shared_places(filed: DataFrame) -> DataFrame:
+    """Each pair ``a < b`` of nodes that share a place in a table of ``filed(node, table, place)``, once.
+
+    Only numbers are shuffled here; a pair is joined with its bytes afterwards,
+    however many places it shares.
+    """
+    left, right = (filed.select(F.col("node").alias(n), "table", "place") for n in "ab")
+    return left.join(right, ["table", "place"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
+
+
 def near_duplicate_images(samples: DataFrame, distance: float = DISTANCE) -> DataFrame:
     """Groups of near copies among ``samples(file_id, sample_id, split, content)``.
 
@@ -71,9 +81,10 @@ def near_duplicate_images(samples: DataFrame, distance: float = DISTANCE) -> Dat
     small = compute_once(images.apply_steps(images.spread(samples), ["decode", "resize"], ["file_id", "sample_id", "split"], SIDE)
                          .drop("height", "width"))
     versions = compute_once(small.groupBy("data").agg(F.min("file_id").alias("node")))
-    filed = compute_once(file_places(versions, versions.count())).select("node", "data", F.posexplode("places").alias("table", "place"))
-    left, right = (filed.select(F.col("node").alias(n), F.col("data").alias(f"data_{n}"), "table", "place") for n in "ab")
-    met = left.join(right, ["table", "place"]).where(F.col("a") < F.col("b")).dropDuplicates(["a", "b"])
+    filed = compute_once(file_places(versions, versions.count())).select("node", F.posexplode("places").alias("table", "place"))
+    met = shared_places(filed)
+    for n in "ab":
+        met = met.join(versions.select(F.col("node").alias(n), F.col("data").alias(f"data_{n}")), n)
     links = met.where(mean_difference("data_a", "data_b") <= distance).select("a", "b")
     groups = versions.join(connected_components(links), "node", "left").select("data", F.coalesce("component", "node").alias("group_id"))
     placed = compute_once(small.join(groups, "data").drop("data"))
