@@ -98,6 +98,19 @@ def test_scenario_is_chosen_without_the_test_images(spark, sf001, scratch_dir):
     assert LogisticRegressionModel.load(f"{scratch_dir}/one/classifier").numClasses == 8
 
 
+def test_nearest_rows_are_exact_despite_estimates():
+    """Ties keep their order, equal vectors are at distance 0, and a large common offset does not hide near rows."""
+    draw = np.random.default_rng(2)
+    y = np.round(draw.standard_normal((300, 4)), 1) + 1e6
+    x = np.concatenate((y[:40], np.round(draw.standard_normal((200, 4)), 1) + 1e6))
+    found = list(data_review._nearest(x, y, 5))
+    want = []
+    for i, vector in enumerate(x):
+        far = np.sqrt(((y - vector) ** 2).sum(axis=1))
+        want += [(i, j, far[j]) for j in np.argsort(far, kind="stable")[:5]]
+    assert found == want
+
+
 def test_pairs_meet_once_and_without_their_bytes(spark):
     rows = [(1, t, 5, b"x") for t in range(3)] + [(2, t, 5, b"y") for t in range(3)] + [(3, 0, 6, b"z"), (4, 1, 6, b"z")]
     found = near_images.shared_places(spark.createDataFrame(rows, "node bigint, table int, place bigint, data binary"))

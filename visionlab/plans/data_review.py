@@ -8,6 +8,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,56 +61,71 @@ def find_label_errors(spark: SparkSession, folder: str, folds: int = FOLDS, max_
 
 # ---------------------------------------------------------------- nearest training images
 
-#: Images that are compared with each other at once.
-TILE_ROWS = 2048
+#: Test images, and training images, that one task compares with each other.
+TILE_ROWS = 8192
+#: Test images whose distances to a block are estimated at once.
+STRIP_ROWS = 128
 
 
-def _tiles(rows: DataFrame, fields: list[str]) -> DataFrame:
-    """``rows`` packed into arrays of at most ``TILE_ROWS``, with their vectors side by side."""
-    schema = "ids array<string>, " + ", ".join(f"`{f}` array<string>" for f in fields) + ", vectors array<double>"
+def _nearest(x: np.ndarray, y: np.ndarray, count: int) -> Iterator[tuple[int, int, float]]:
+    """For each row of ``x`` the ``count`` nearest rows of ``y``, ties in their order: both places and the distance.
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, TILE_ROWS):
-                part = batch.slice(start, TILE_ROWS)
-                texts = [pa.array([part.column(i).to_pylist()], pa.list_(pa.string())) for i in range(1 + len(fields))]
-                flat = part.column(1 + len(fields)).flatten()
-                yield pa.RecordBatch.from_arrays([*texts, pa.array([flat.to_numpy(zero_copy_only=False)], pa.list_(pa.float64()))], ["ids", *fields, "vectors"])
-
-    return rows.select("sample_id", *fields, F.col("embedding").cast("array<double>")).mapInArrow(pack, schema)
+    Products estimate all distances; those that rounding leaves in the running
+    are then computed from differences, so that equal vectors are at distance 0.
+    """
+    squares = (y**2).sum(axis=1)
+    count = min(count, len(y))
+    for start in range(0, len(x), STRIP_ROWS):
+        strip = x[start:start + STRIP_ROWS]
+        own = (strip**2).sum(axis=1)
+        about = squares - 2 * strip @ y.T  # the square of the distance, less that of the row itself
+        slack = 8 * np.finfo(float).eps * (x.shape[1] + 4) * (own + squares.max())
+        limit = np.partition(about, count - 1, axis=1)[:, count - 1] + slack
+        for i, vector in enumerate(strip):
+            near = np.flatnonzero(~(about[i] > limit[i]))  # keeps what is not a number
+            far = np.sqrt(((y[near] - vector) ** 2).sum(axis=1))
+            for j in np.argsort(far, kind="stable")[:count]:
+                yield start + i, near[j], float(far[j])
 
 
 def nearest_training_images(features: DataFrame, neighbours: int = 5) -> DataFrame:
     """The training images nearest to each test image by Euclidean distance; ties go to the smaller id.
 
-    Every test image is compared with every training image, tile by tile; a pair
-    of tiles hands on only the nearest ones it found.
+    Every test image is compared with every training image. Both are dealt into
+    blocks of about ``TILE_ROWS``, and a task holds one block of each, whatever the
+    size of the tables; it hands on only the nearest ones it found.
     """
-    usable = features.where(F.col("embedding").isNotNull())
-    train = compute_once(_tiles(usable.where(F.col("split").isin(datasets.REAL, datasets.SYNTHETIC)), ["split", "class_name"]))
-    test = compute_once(_tiles(usable.where(F.col("split") == datasets.TEST), ["class_name"]))
-    pairs = test.select(F.struct("*").alias("a")).crossJoin(train.select(F.struct("*").alias("b")))
+    usable = features.where(F.col("embedding").isNotNull()).withColumn("embedding", F.col("embedding").cast("array<double>"))
+    sides = [usable.where(F.col("split") == datasets.TEST), usable.where(F.col("split").isin(datasets.REAL, datasets.SYNTHETIC))]
+    blocks = [max(1, -(-side.count() // TILE_ROWS)) for side in sides]
+
+    def dealt(side: int) -> DataFrame:
+        """Each row with the number of its block, once for every block of the other side."""
+        numbers = [F.pmod(F.xxhash64("sample_id", "embedding"), F.lit(blocks[side])), F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks[1 - side] - 1).cast("bigint")))]
+        test, train = numbers if side == 0 else numbers[::-1]
+        return sides[side].select("sample_id", "split", "class_name", "embedding", test.alias("test"), train.alias("train"))
+
     found = "sample_id string, class_name string, distance double, neighbour_id string, neighbour_split string, neighbour_class string"
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in zip(*(batch.column(i).to_pylist() for i in (0, 1))):
-                x, y = (np.array(side["vectors"]).reshape(len(side["ids"]), -1) for side in (a, b))
-                order = np.argsort(np.array(b["ids"], dtype=object), kind="stable")
-                columns: list[list] = [[] for _ in range(6)]
-                for i, vector in enumerate(x):
-                    # differences, not products, so that equal vectors are at distance 0
-                    far = np.sqrt(((y[order] - vector) ** 2).sum(axis=1))
-                    for j in np.argsort(far, kind="stable")[:neighbours]:
-                        k = order[j]
-                        for column, value in zip(columns, (a["ids"][i], a["class_name"][i], float(far[j]), b["ids"][k], b["split"][k], b["class_name"][k])):
-                            column.append(value)
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.float64() if i == 2 else pa.string()) for i, c in enumerate(columns)],
-                                                 [f.split()[0] for f in found.split(", ")])
+    def compare(rows: pa.Table) -> pa.Table:
+        own_side = pc.equal(rows["split"], datasets.TEST)
+        a, b = rows.filter(own_side), rows.filter(pc.invert(own_side))
+        columns = [f.split()[0] for f in found.split(", ")]
+        types = [pa.float64() if c == "distance" else pa.string() for c in columns]
+        pairs = []
+        if a.num_rows and b.num_rows:
+            b = b.sort_by("sample_id")
+            x, y = (t.column("embedding").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(t.num_rows, -1) for t in (a, b))
+            pairs = list(_nearest(x, y, neighbours))
+        i, j, far = ([p[k] for p in pairs] for k in range(3))
+        own, other = a.take(pa.array(i, pa.int64())), b.take(pa.array(j, pa.int64()))
+        values = [own["sample_id"], own["class_name"], pa.array(far, pa.float64()), other["sample_id"], other["split"], other["class_name"]]
+        return pa.table([v.cast(t) for v, t in zip(values, types)], columns)
 
     # Spark keeps only the first rows of each window in every task before it shuffles them
     nearest = Window.partitionBy("sample_id", "class_name").orderBy("distance", "neighbour_id")
-    return pairs.mapInArrow(compare, found).withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= neighbours).select(
+    both = dealt(0).unionByName(dealt(1)).repartition(blocks[0] * blocks[1], "test", "train")
+    return both.groupBy("test", "train").applyInArrow(compare, found).withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= neighbours).select(
         "sample_id", "rank", "class_name", "neighbour_id", "neighbour_split", "neighbour_class", "distance")
 
 
