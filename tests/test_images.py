@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import colorsys
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +52,27 @@ def test_pixel_formulas():
     assert np.array_equal(pixels.erase(one, 0, 0, 0, 0, 1), one)
 
 
+def test_hue_turns_every_kind_of_colour():
+    levels = np.array([0, 1, 77, 128, 254, 255], np.uint8)
+    colours = np.stack(np.meshgrid(levels, levels, levels), axis=-1).reshape(12, 18, 3)
+    for shift in (0.0, 0.02, -0.02, 0.4):
+        turned = pixels.adjust_hue(colours, shift)
+        for colour, got in zip(colours.reshape(-1, 3), turned.reshape(-1, 3)):
+            h, s, v = colorsys.rgb_to_hsv(*(colour / 255.0))
+            want = np.array(colorsys.hsv_to_rgb((h + shift) % 1.0, s, v)) * 255
+            assert np.abs(got - want).max() <= 0.5 + 1e-6, (colour, shift)
+
+
+def test_colour_steps_hold_few_wide_copies_of_an_image():
+    """Wide copies of all channels are what makes these steps slow."""
+    image = RNG.integers(0, 256, (224, 224, 3), dtype=np.uint8)
+    tracemalloc.start()
+    pixels.jitter(image, 1.1, 0.9, 1.2, 0.01, list(pixels.JITTER_STEPS))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32 * image.nbytes
+
+
 def test_mixed_filters_and_corrupt_headers():
     """Any file with broken bytes is reported as undecodable, whatever breaks inside."""
     wide = RNG.integers(0, 256, (40, 23, 4), dtype=np.uint8)
@@ -251,3 +274,15 @@ def test_images_are_changed_only_as_often_as_draws_differ(spark, monkeypatch):
         for r in out:
             seen = picture[:, ::-1] if "flip" in steps and r["epoch"] == 2 else picture
             assert np.array_equal(np.float32(r["values"]).reshape(3, 4, 4), images.pixels.normalize(images.pixels.to_tensor(seen)))
+
+
+def test_unchanged_images_go_through_a_model_once(spark):
+    """The made-up model returns how many images came with this one."""
+    def counting():
+        return lambda tensors: np.full((len(tensors), 1), len(tensors), np.float32)
+
+    picture = spark.createDataFrame([("a", bytearray(encode_png(IMG)), "train")], "sample_id string, content binary, role string")
+    rows = images.augment_images(picture, "A1", epochs=5, size=8, embed=counting).collect()
+    assert sorted((r["epoch"], r["features"]) for r in rows) == [(e, [1.0]) for e in range(1, 6)]
+    changed = images.augment_images(picture, "A2", epochs=5, size=8, embed=counting).collect()
+    assert [r["features"] for r in changed] == [[5.0]] * 5
