@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.imagebytes import encode_png
 from visionlab.plans import photo_jobs
+from visionlab.sources import image_files
 
 
 def test_photos_are_scored_and_unreadable_ones_kept(spark, sf001, scratch_dir):
@@ -27,6 +28,19 @@ def test_photos_are_scored_and_unreadable_ones_kept(spark, sf001, scratch_dir):
     assert len(os.listdir(f"{scratch_dir}/out/matrices")) > 0
 
 
+def test_stored_images_are_decoded_side_by_side(spark, scratch_dir):
+    """Files made up for the test: two images, broken bytes, no bytes and an empty file."""
+    pictures = {-3: np.full((4, 5, 3), 9, np.uint8), 12: np.full((2, 3, 3), 200, np.uint8)}
+    rows = [(i, bytearray(encode_png(p))) for i, p in pictures.items()] + [(1, bytearray(b"<html>")), (2, None), (4, bytearray())]
+    files = spark.createDataFrame(rows, "photo_id bigint, content binary")
+    found = {r["photo_id"]: r for r in image_files.decode_stored_images(files, "photo_id", f"{scratch_dir}/files").collect()}
+    assert found.keys() == {-3, 12, 1, 2, 4} and all(found[i]["data"] is None for i in (1, 2, 4))
+    assert all((found[i]["height"], found[i]["width"], bytes(found[i]["data"])) == (*p.shape[:2], p.tobytes()) for i, p in pictures.items())
+    assert not [e.name for e in os.scandir(f"{scratch_dir}/files") if e.is_dir()]
+    # a table without any file to write
+    assert image_files.decode_stored_images(files.where("content IS NULL"), "photo_id", f"{scratch_dir}/none").first()["data"] is None
+
+
 def test_accepted_photos_join_the_tree_once(spark, sf001, scratch_dir):
     rows = photo_jobs.extend_prepared_tree(spark, sf001, f"{scratch_dir}/out").collect()
     table = spark.read.parquet(f"{sf001}/photo_files.parquet")
