@@ -181,3 +181,21 @@ def test_run_experiments_train_sizes(spark, sf001):
     rows = experiments.run_experiments(spark, sf001).collect()
     size = {r["experiment"]: r["n_train"] for r in rows}
     assert size["E1"] == size["E2"] + size["E3"] and size["E4"] == size["E3"]
+
+
+def test_images_of_all_epochs_are_changed_on_every_core(spark, sf001, scratch_dir, monkeypatch):
+    """The image table fits in one partition, but its training and its test images each make several tasks for every core."""
+    class Stop(Exception):
+        pass
+
+    def look(table):
+        if "features" in table.columns:
+            raise Stop(table.rdd.getNumPartitions())
+        return compute_once(table)
+
+    compute_once = preset_runs.compute_once
+    monkeypatch.setattr(preset_runs, "compute_once", look)
+    plan, files = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("experiment_plan", "image_files"))
+    with pytest.raises(Stop) as stopped:
+        preset_runs.train_from_images(plan, files, scratch_dir)
+    assert stopped.value.args[0] == 2 * 4 * spark.sparkContext.defaultParallelism

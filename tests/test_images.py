@@ -286,3 +286,10 @@ def test_unchanged_images_go_through_a_model_once(spark):
     assert sorted((r["epoch"], r["features"]) for r in rows) == [(e, [1.0]) for e in range(1, 6)]
     changed = images.augment_images(picture, "A2", epochs=5, size=8, embed=counting).collect()
     assert [r["features"] for r in changed] == [[5.0]] * 5
+
+
+def test_steps_leave_each_channel_in_one_piece():
+    """The next step of a chain then need not rearrange the image's memory, which took as long as the step itself."""
+    image = np.random.default_rng(3).integers(0, 256, (20, 30, 3), dtype=np.uint8)
+    for changed in (pixels.hflip(image), pixels.rotate(image, 9.0), pixels.jitter(image, 1.1, 0.9, 1.2, 0.01, list(pixels.JITTER_STEPS)), pixels.blur3(image, 0.7)):
+        assert changed.shape == image.shape and changed.transpose(2, 0, 1).flags.c_contiguous
